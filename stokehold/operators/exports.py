@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stokehold.operators import sheets as S
+from stokehold.session import ship_package
 from stokehold.sources.writers import filesystem, folder_name, write_wide_part
 
 CHUNK_ROWS = 100_000
@@ -57,6 +58,7 @@ def _named_schema_parts(batches, root: str):
 
 def export_named_tables(catalog: DataFrame, rows: DataFrame, root: str) -> DataFrame:
     """Write each catalog table to ``<root>/<quoted name>/``; report rows per table."""
+    ship_package(catalog.sparkSession)
     cat = catalog.select("table_name", "headers")
     schema_written = cat.mapInArrow(partial(_named_schema_parts, root=root),
                                     "table_name string")
@@ -90,6 +92,7 @@ def export_typed_sheets(headers: DataFrame, rows: DataFrame, root: str) -> DataF
     also get the ``date`` column (text, empty) when they lack one. Reports
     file_id, column_count and row_count per sheet.
     """
+    ship_package(headers.sparkSession)
     meta = S.sheet_meta(headers, rows)
     tmeta = S._typed_meta(rows, meta)
     dated = S.ensure_date_column(meta).select("file_id", F.col("headers").alias("date_names"), "added")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stokehold.functions.vectorized import is_workbook
 from stokehold.operators import files as FO
-from stokehold.session import fresh_dir, read_table
+from stokehold.session import fresh_dir, read_table, ship_package
 from stokehold.sources import documents, writers, xlsx
 from stokehold.sources.store import materialize, open_table, write_version
 
@@ -84,6 +84,7 @@ def file_problems(files: DataFrame) -> DataFrame:
         F.when(F.col("file_data").isNull(), F.lit("null_payload"))
         .when(F.length("file_data") == 0, F.lit("empty_payload"))
         .when(pdf_bad, F.lit("not_pdf")))
+    ship_package(files.sparkSession)
     books = base.where(F.col("reason").isNull()
                        & F.col("collection").isin(*FO.WORKBOOK_COLLECTIONS))
     checked = books.select("collection", "id", is_workbook("file_data").alias("ok"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stokehold.operators import exports
 from stokehold.operators import sheets as S
-from stokehold.session import fresh_dir, read_table
+from stokehold.session import fresh_dir, read_table, ship_package
 from stokehold.sources import documents, writers
 from stokehold.sources.store import materialize, write_version
 
@@ -99,6 +99,7 @@ def write_edited_sheets(headers: DataFrame, rows: DataFrame, edits: DataFrame,
     limits of the format. With ``root`` the files are written to
     ``<root>/<file_id>/<file name>``.
     """
+    ship_package(headers.sparkSession)
     meta = S.sheet_meta(headers, rows)
     dated = S.ensure_date_column(meta).select("file_id", F.col("headers").alias("date_names"), "added")
     meta2 = (meta.join(dated, "file_id", "left")

@@ -75,3 +75,30 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str):
     """Read one Parquet table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by the Python workers of a local session.
+
+    Cluster deployments ship the package with ``--py-files`` (or install
+    it); a local session started from a script gets a zip of the package
+    added once, written under the checkpoint folder.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = f"{fresh_dir(spark, 'pyfiles')}/stokehold.zip"
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from stokehold.session import ship_package
 from stokehold.sources import xlsx
 
 
@@ -73,6 +74,7 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
 
     Lazy: the files are written when the returned report is computed.
     """
+    ship_package(files.sparkSession)
     fn = partial(_export_files_batches, root=root)
     return files.select("collection", "id", "file_name", "file_data").mapInArrow(fn, FILE_REPORT)
 
