@@ -187,48 +187,90 @@ def edit_changes(edits: DataFrame, meta: DataFrame) -> DataFrame:
                     F.col("names").isNotNull().alias("good_sheet")))
 
 
-def apply_edits(rows: DataFrame, meta: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply cell edits, inserts and deletes. Returns (rows after, ignored edits).
+def edit_events(edits: DataFrame) -> DataFrame:
+    """Edits as order-free events: one per cell change, one marker per edit.
 
-    Per cell the change with the highest seq wins (within one edit, the last
-    change of a column); a delete of a row at any seq removes it; changes of
-    unknown columns and updates of rows that do not exist are ignored.
+    ``column_name`` is NULL for the row markers, which carry the insert and
+    delete flags; cell events carry (seq, change_idx, kind, value).
     """
-    edits = distinct_edits(edits)
-    changes = edit_changes(edits, meta)
+    op = F.lower("op")
+    markers = edits.select("file_id", "row_idx", F.lit(None).cast("string").alias("column_name"),
+                           (op == "insert").alias("is_insert"), (op == "delete").alias("is_delete"),
+                           F.lit(None).cast("struct<seq:bigint,change_idx:int,kind:string,value:string>")
+                           .alias("change"))
+    cells = (edits.where(op.isin("insert", "update"))
+             .select("file_id", "row_idx", "seq", F.posexplode("changes").alias("change_idx", "c"))
+             .select("file_id", "row_idx", F.col("c.column").alias("column_name"),
+                     F.lit(False).alias("is_insert"), F.lit(False).alias("is_delete"),
+                     F.struct("seq", F.col("change_idx").cast("int").alias("change_idx"),
+                              F.col("c.kind").alias("kind"), F.col("c.value").alias("value"))
+                     .alias("change")))
+    return markers.unionByName(cells)
+
+
+def edit_state(events: DataFrame) -> DataFrame:
+    """Per (file_id, row_idx, column_name): the latest change and the row flags.
+
+    Every aggregate is a max, so repeated and late events give the same state
+    in any order; the same expression runs as a streaming aggregation.
+    """
+    return events.groupBy("file_id", "row_idx", "column_name").agg(
+        F.max("change").alias("latest"), F.max("is_insert").alias("inserted"),
+        F.max("is_delete").alias("deleted"))
+
+
+def apply_edit_state(rows: DataFrame, meta: DataFrame, state: DataFrame) -> DataFrame:
+    """Surviving rows of every good sheet after the edit state is applied."""
     base = kept_rows(rows, meta).select("file_id", "row_idx", "cells")
-    inserted = (edits.where(F.col("op") == "insert").select("file_id", "row_idx").distinct()
+    markers = state.where(F.col("column_name").isNull())
+    inserted = (markers.where("inserted").select("file_id", "row_idx")
                 .join(meta.select("file_id"), "file_id", "left_semi"))
-    existing = (base.join(inserted, ["file_id", "row_idx"], "full")
-                .select("file_id", "row_idx", "cells"))
-    deleted = edits.where(F.col("op") == "delete").select("file_id", "row_idx").distinct()
-    applicable = (changes.where(F.col("position") >= 0)
-                  .join(existing.select("file_id", "row_idx"), ["file_id", "row_idx"], "left_semi"))
-    winners = (applicable.groupBy("file_id", "row_idx", "position")
-               .agg(F.max(F.struct("seq", "change_idx", "kind", "value")).alias("w"))
-               .groupBy("file_id", "row_idx")
-               .agg(F.map_from_entries(F.collect_list(F.struct(
-                   "position", F.struct(F.col("w.kind").alias("kind"),
-                                        F.col("w.value").alias("value"))))).alias("won")))
+    deleted = markers.where("deleted").select("file_id", "row_idx")
+    existing = base.join(inserted, ["file_id", "row_idx"], "full").select("file_id", "row_idx", "cells")
+    cells = (state.where(F.col("column_name").isNotNull() & F.col("latest").isNotNull())
+             .join(meta.select("file_id", "names"), "file_id")
+             .withColumn("position", (F.array_position("names", F.col("column_name")) - 1).cast("int"))
+             .where(F.col("position") >= 0)
+             .groupBy("file_id", "row_idx")
+             .agg(F.map_from_entries(F.collect_list(F.struct(
+                 "position", F.struct(F.col("latest.kind").alias("kind"),
+                                      F.col("latest.value").alias("value"))))).alias("won")))
     after = (existing.join(deleted, ["file_id", "row_idx"], "left_anti")
-             .join(winners, ["file_id", "row_idx"], "left")
+             .join(cells, ["file_id", "row_idx"], "left")
              .join(meta.select("file_id", "n"), "file_id"))
-    cells = F.transform(
+    filled = F.transform(
         F.sequence(F.lit(0), F.col("n") - 1),
         lambda i: F.coalesce(F.element_at(F.col("won"), i), F.get(F.col("cells"), i), blank_cell()))
-    after = after.select("file_id", "row_idx",
-                         F.when(F.col("n") > 0, cells).otherwise(
-                             F.array().cast("array<struct<kind:string,value:string>>")).alias("cells"))
-    ignored_changes = (changes.join(existing.select("file_id", "row_idx", F.lit(True).alias("row_exists")),
-                                    ["file_id", "row_idx"], "left")
-                       .select("file_id", "row_idx", "seq", "column_name",
-                               F.when(~F.col("good_sheet"), F.lit("unknown_sheet"))
-                               .when(F.col("position").isNull() | (F.col("position") < 0),
-                                     F.lit("unknown_column"))
-                               .when(F.col("row_exists").isNull(), F.lit("missing_row"))
-                               .alias("reason"))
-                       .where(F.col("reason").isNotNull()))
-    return after, ignored_changes
+    return after.select("file_id", "row_idx",
+                        F.when(F.col("n") > 0, filled).otherwise(
+                            F.array().cast("array<struct<kind:string,value:string>>")).alias("cells"))
+
+
+def ignored_edits(rows: DataFrame, meta: DataFrame, edits: DataFrame) -> DataFrame:
+    """Changes that do nothing: unknown sheet, unknown column, missing row."""
+    changes = edit_changes(edits, meta)
+    base = kept_rows(rows, meta).select("file_id", "row_idx")
+    inserted = edits.where(F.col("op") == "insert").select("file_id", "row_idx")
+    existing = base.unionByName(inserted).distinct().withColumn("row_exists", F.lit(True))
+    return (changes.join(existing, ["file_id", "row_idx"], "left")
+            .select("file_id", "row_idx", "seq", "column_name",
+                    F.when(~F.col("good_sheet"), F.lit("unknown_sheet"))
+                    .when(F.col("position").isNull() | (F.col("position") < 0), F.lit("unknown_column"))
+                    .when(F.col("row_exists").isNull(), F.lit("missing_row"))
+                    .alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def apply_edits(rows: DataFrame, meta: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply cell edits, inserts and deletes. Returns (rows after, ignored edits).
+
+    Per cell the change with the highest seq wins (within one edit, the last
+    change of a column); a delete of a row at any seq removes it; changes of
+    unknown columns and updates of rows that do not exist are ignored.
+    """
+    edits = distinct_edits(edits)
+    state = edit_state(edit_events(edits))
+    return apply_edit_state(rows, meta, state), ignored_edits(rows, meta, edits)
 
 
 def edit_conflicts(meta: DataFrame, edits: DataFrame) -> DataFrame:

@@ -186,37 +186,49 @@ def header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                     outcome.alias("outcome"))
 
 
-def replay_loads(grids: DataFrame, catalog: DataFrame, stored: DataFrame,
-                 load_col: str = "file_id") -> tuple[L.LoadPlan, DataFrame]:
+def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
+                 load_col: str = "file_id", last_load: int | None = None
+                 ) -> tuple[L.LoadPlan, DataFrame, DataFrame]:
     """Apply each load (a value of ``load_col``) in order as its own full refresh.
 
     Every refresh empties the tables, so a load's rows are de-duplicated only
     within that load, and the catalog after all loads equals one registration
     over all grids in order (first definition wins either way). The id counter
-    of a table before load k is its stored maximum plus the rows loads 1..k-1
+    of a table before load k is its last id plus the rows loads 1..k-1
     inserted, so the sequential result is computed in parallel: de-duplicate
     per (load, table), count per (load, table), prefix-sum the counts.
-    Returns the plan and the rows inserted by the last load.
+
+    ``last_load`` defaults to the largest load in ``grids``; a last load
+    without grid rows (an unreadable file) inserts nothing. Returns the plan,
+    the rows inserted by the last load and the counters after all loads.
     """
     plan = L.plan_load(grids, catalog)
     incoming = plan.incoming.withColumn("load", F.col(load_col))
     kept = L.new_rows(incoming, None, ["load", "table_name"])
-    last_load = grids.select(F.max(load_col)).scalar()
+    if last_load is None:
+        last_load = grids.select(F.max(load_col)).scalar()
     per_load = kept.groupBy("table_name", "load").agg(F.count(F.lit(1)).alias("n"))
     before = (per_load.where(F.col("load") < last_load).groupBy("table_name")
               .agg(F.sum("n").alias("earlier")))
-    counters = (L.id_counters(stored).join(before, "table_name", "full")
-                .select("table_name", (F.coalesce("last_id", F.lit(0))
-                                       + F.coalesce("earlier", F.lit(0))).alias("last_id")))
+    start = (counters.join(before, "table_name", "full")
+             .select("table_name", (F.coalesce("last_id", F.lit(0))
+                                    + F.coalesce("earlier", F.lit(0))).cast("long").alias("last_id")))
     last = kept.where(F.col("load") == last_load)
     ranked = number_rows(last, ["table_name"], "file_id", L.POSITION, "rank")
-    return plan, continue_ids(ranked, counters, ["table_name"]).select(*L.ROW_COLUMNS)
+    rows = continue_ids(ranked, start, ["table_name"]).select(*L.ROW_COLUMNS)
+    total = per_load.groupBy("table_name").agg(F.sum("n").alias("added"))
+    after = (counters.join(total, "table_name", "full")
+             .select("table_name", (F.coalesce("last_id", F.lit(0))
+                                    + F.coalesce("added", F.lit(0))).cast("long").alias("last_id")))
+    return plan, rows, after
 
 
 def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as its own full refresh, in file_id order; the final state."""
     grids, catalog, stored = _state(spark, folder)
-    _, out = replay_loads(grids, catalog, stored)
+    plan, out, counters = replay_loads(grids, catalog, L.id_counters(stored))
+    out = materialize(spark, out, "replay-rows")
+    _write_state(spark, plan.catalog_after, out, "replay", L.rejects(plan), counters)
     return out
 
 
