@@ -71,17 +71,18 @@ def stripped_rows(grids: DataFrame) -> DataFrame:
 def table_shapes(grids: DataFrame) -> DataFrame:
     """One row per extracted table: row count, title, unique headers, title key.
 
-    Expects de-duplicated grids. ``title`` is the stripped first cell of row 0,
-    ``headers`` the stripped cells of row 1 with repeats renamed ``name_n``.
+    Repeated records count once. The row count reads only the key columns
+    (``countDistinct`` de-duplicates map-side before the shuffle); title and
+    headers come from rows 0 and 1 alone. Both aggregations are keyed by the
+    source table, so their join needs no further shuffle.
     """
-    agg = grids.groupBy(*TABLE).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    counts = grids.groupBy(*TABLE).agg(F.count_distinct("row_idx").alias("n_rows"))
+    heads = (grids.where(F.col("row_idx") <= 1).groupBy(*TABLE).agg(
         F.max(F.when(F.col("row_idx") == 0, F.get(F.col("cells"), 0))).alias("raw_title"),
-        F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("raw_headers"),
-    )
+        F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("raw_headers")))
     title = strip_text(F.coalesce(F.col("raw_title"), F.lit("")))
-    return agg.select(
-        *TABLE, "n_rows",
+    return counts.join(heads, TABLE, "left").select(
+        *TABLE, F.col("n_rows").cast("long").alias("n_rows"),
         title.alias("title"),
         lower_ascii(title).alias("title_key"),
         unique_headers(strip_cells("raw_headers")).alias("headers"),
@@ -114,21 +115,47 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 class LoadPlan:
     """The frames of one load, shared by the reports that explain it."""
 
-    rows: DataFrame          # de-duplicated grids, partitioned by table
-    shapes: DataFrame        # per table: shape, reason, target table
+    shapes: DataFrame        # per source table: shape, reason, target table, mapping
     schemas: DataFrame       # per title key: table_name, schema_headers, is_new
     catalog_after: DataFrame  # catalog plus the tables this load creates
     data_rows: DataFrame     # stripped data rows of candidate tables, with ragged flag
-    incoming: DataFrame      # accepted rows aligned to their table
+    incoming: DataFrame      # accepted rows aligned to their table (copies possible)
 
+    def distinct_incoming_rows(self) -> DataFrame:
+        """Accepted rows, each (file_id, table_idx, row_idx) once."""
+        return self.incoming.dropDuplicates(POSITION)
 
-def plan_load(grids: DataFrame, catalog: DataFrame) -> LoadPlan:
-    rows = dedupe_grids(grids)
-    shapes = table_shapes(rows).withColumn("reason", intrinsic_reason())
-    return _finish_plan(rows, shapes, catalog)
+    def distinct_data_rows(self) -> DataFrame:
+        return self.data_rows.dropDuplicates(POSITION)
+
+    def masks(self, per_load: bool = False) -> DataFrame:
+        """Distinct supplied-column masks per target table (per load as well).
+
+        Read from the small per-table frame, never from the rows.
+        """
+        cand = self.shapes.where((F.col("n_rows") >= 3) & F.col("reason").isNull())
+        cols = (["load"] if per_load else []) + ["table_name"]
+        return cand.select(F.col("file_id").alias("load"), "table_name",
+                           F.col("mask").alias("m")).select(*cols, "m").distinct()
 
 
-def _finish_plan(rows: DataFrame, shapes: DataFrame, catalog: DataFrame) -> LoadPlan:
+def _cut(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a small derived frame once and read it back (ends its lineage)."""
+    from stokehold.sources.store import materialize
+    return materialize(df.sparkSession, df, purpose)
+
+
+def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPlan:
+    """Shape, check and align one load of grids against a catalog.
+
+    The per-table and per-title frames are small (one row per source table
+    or title) but feed every branch of the load, so with ``cut`` they are
+    computed once and written under the checkpoint folder; the row-level
+    frames stay lazy and are read in one pass.
+    """
+    shapes = table_shapes(grids).withColumn("reason", intrinsic_reason())
+    if cut:
+        shapes = _cut(shapes, "load-table-shapes")
     known = catalog_keys(catalog)
     first_valid = (shapes.where((F.col("n_rows") >= 3) & F.col("reason").isNull())
                    .groupBy("title_key")
@@ -147,6 +174,8 @@ def _finish_plan(rows: DataFrame, shapes: DataFrame, catalog: DataFrame) -> Load
     schemas = (known.withColumn("is_new", F.lit(False))
                .unionByName(new_tables.select("title_key", "table_name", "schema_headers",
                                               "table_ord", F.lit(True).alias("is_new"))))
+    if cut:
+        schemas = _cut(schemas, "load-schemas")
     catalog_after = schemas.select("table_name", "table_ord",
                                    F.col("schema_headers").alias("headers"))
 
@@ -165,9 +194,11 @@ def _finish_plan(rows: DataFrame, shapes: DataFrame, catalog: DataFrame) -> Load
     checked = checked.withColumn(
         "mask", F.filter(F.transform("mapping", lambda m, i: F.when(m >= 0, i)),
                          lambda x: x.isNotNull()))
+    if cut:
+        checked = _cut(checked, "load-checked-tables")
 
     candidates = checked.where((F.col("n_rows") >= 3) & F.col("reason").isNull())
-    data_rows = (rows.where(F.col("row_idx") >= 2)
+    data_rows = (grids.where(F.col("row_idx") >= 2).select(*POSITION, "cells")
                  .join(candidates.select(*TABLE, "title", "headers", "table_name",
                                          "mapping", "mask"), TABLE)
                  .withColumn("cells", strip_cells("cells"))
@@ -176,14 +207,15 @@ def _finish_plan(rows: DataFrame, shapes: DataFrame, catalog: DataFrame) -> Load
                 .select(*POSITION, "table_name", "mask",
                         F.transform("mapping", lambda m: F.when(m >= 0, F.get(F.col("cells"), m)))
                         .alias("aligned")))
-    return LoadPlan(rows, checked, schemas, catalog_after, data_rows, incoming)
+    return LoadPlan(checked, schemas, catalog_after, data_rows, incoming)
 
 
 def rejects(plan: LoadPlan) -> DataFrame:
     """Refused tables (row_idx NULL) and refused ragged rows, with reasons."""
     tables = plan.shapes.where(F.col("reason").isNotNull()).select(
         *TABLE, F.lit(None).cast("int").alias("row_idx"), "reason")
-    ragged = plan.data_rows.where("ragged").select(*POSITION, F.lit("ragged_row").alias("reason"))
+    ragged = (plan.data_rows.where("ragged").select(*POSITION, F.lit("ragged_row").alias("reason"))
+              .dropDuplicates(POSITION))
     return tables.unionByName(ragged)
 
 
@@ -206,9 +238,9 @@ def id_counters(stored: DataFrame) -> DataFrame:
     return stored.groupBy("table_name").agg(F.max("id").alias("last_id"))
 
 
-def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str]) -> DataFrame:
+def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str],
+                 masks: DataFrame) -> DataFrame:
     """Project rows onto every supplied-column mask of their table they cover."""
-    masks = incoming.select(*scope, F.col("mask").alias("m")).distinct()
     inc = (incoming.join(masks, scope)
            .where(F.forall("m", lambda i: F.get(F.col("aligned"), i).isNotNull()))
            .select(*scope, "m",
@@ -226,16 +258,19 @@ def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str]
     return inc.unionByName(sto)
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame | None,
+def new_rows(incoming: DataFrame, stored: DataFrame | None, masks: DataFrame,
              scope: list[str] | None = None) -> DataFrame:
     """The incoming rows that no stored or earlier row of their table equals.
 
     ``scope`` lists the columns that delimit one table's de-duplication
-    (``table_name``, plus a load number when loads are replayed). Returns
-    ``scope`` columns, the position and the aligned cells of inserted rows.
+    (``table_name``, plus a load number when loads are replayed); ``masks``
+    holds the distinct supplied-column masks ``m`` per scope. Repeated
+    records contribute identical values to the aggregation, so they need no
+    de-duplication first. Returns ``scope`` columns, the position and the
+    aligned cells of inserted rows.
     """
     scope = scope or ["table_name"]
-    groups = (_projections(incoming, stored, scope)
+    groups = (_projections(incoming, stored, scope, masks)
               .groupBy(*scope, "m", "key")
               .agg(F.min("first").alias("first"), F.max("stored").alias("any_stored")))
     return groups.where(~F.col("any_stored") & F.col("first.own")).select(
@@ -251,9 +286,8 @@ def distinct_incoming(incoming: DataFrame) -> DataFrame:
                     *[F.col(f"first.{c}").alias(c) for c in POSITION]))
 
 
-def count_matches(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def count_matches(incoming: DataFrame, stored: DataFrame, masks: DataFrame) -> DataFrame:
     """Per incoming row, the stored rows equal to it on its supplied columns."""
-    masks = incoming.select("table_name", F.col("mask").alias("m")).distinct()
     counts = (stored.join(masks, "table_name")
               .select("table_name", "m",
                       F.transform("m", lambda i: F.get(F.col("cells"), i)).alias("key"))
@@ -275,7 +309,7 @@ def assign_ids(rows: DataFrame, counters: DataFrame, scope: list[str] | None = N
 
 def insert_rows(plan: LoadPlan, stored: DataFrame | None, counters: DataFrame) -> DataFrame:
     """Inserted rows with ids: table_name, id, cells and their source position."""
-    inserted = new_rows(plan.incoming, stored)
+    inserted = new_rows(plan.incoming, stored, plan.masks())
     return assign_ids(inserted, counters)
 
 

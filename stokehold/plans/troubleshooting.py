@@ -43,8 +43,7 @@ def strip_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def unique_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Per extracted table with a header row: the stripped, de-duplicated headers."""
-    rows = L.dedupe_grids(read_table(spark, folder, "word_grids"))
-    return (L.table_shapes(rows).where(F.col("headers").isNotNull())
+    return (L.table_shapes(read_table(spark, folder, "word_grids")).where(F.col("headers").isNotNull())
             .select("file_id", "table_idx", "headers"))
 
 
@@ -76,14 +75,14 @@ def count_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Per incoming row, the stored rows equal to it on its supplied columns."""
     grids, catalog, stored = _state(spark, folder)
     plan = L.plan_load(grids, catalog)
-    return L.count_matches(plan.incoming, L.known_rows(stored, catalog))
+    return L.count_matches(plan.distinct_incoming_rows(), L.known_rows(stored, catalog), plan.masks())
 
 
 def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every incoming row numbered per table after the table's last stored id."""
     grids, catalog, stored = _state(spark, folder)
     plan = L.plan_load(grids, catalog)
-    ids = L.assign_ids(plan.incoming, L.id_counters(stored))
+    ids = L.assign_ids(plan.distinct_incoming_rows(), L.id_counters(stored))
     return ids.select(*L.POSITION, "table_name", "id")
 
 
@@ -140,7 +139,7 @@ def load_summary_per_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per table after a full refresh: rows offered, rejected, stored, duplicates."""
     grids, catalog, stored = _state(spark, folder)
     plan, inserted = L.load(grids, catalog, stored, clear_first=True)
-    offered = plan.data_rows.groupBy("table_name").agg(
+    offered = plan.distinct_data_rows().groupBy("table_name").agg(
         F.count(F.lit(1)).alias("offered"), F.count_if("ragged").alias("rejected"))
     kept = inserted.groupBy("table_name").agg(F.count(F.lit(1)).alias("stored"))
     s = (plan.schemas.select("table_name", "is_new")
@@ -155,7 +154,7 @@ def load_summary_per_table(spark: SparkSession, folder: str) -> DataFrame:
 def title_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Title spellings that differ only in ASCII case or surrounding space."""
     grids, catalog, _ = _state(spark, folder)
-    shapes = L.table_shapes(L.dedupe_grids(grids))
+    shapes = L.table_shapes(grids)
     spell = shapes.groupBy("title_key", F.col("title").alias("spelling")).agg(
         F.count(F.lit(1)).alias("tables"), F.min(F.struct("file_id", "table_idx")).alias("first"))
     named = catalog.select(lower_ascii("table_name").alias("title_key"),
@@ -204,7 +203,7 @@ def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
     """
     plan = L.plan_load(grids, catalog)
     incoming = plan.incoming.withColumn("load", F.col(load_col))
-    kept = L.new_rows(incoming, None, ["load", "table_name"])
+    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
     if last_load is None:
         last_load = grids.select(F.max(load_col)).scalar()
     per_load = kept.groupBy("table_name", "load").agg(F.count(F.lit(1)).alias("n"))
