@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from stokehold.sources import xlsx
 
 
-@F.pandas_udf("boolean")
-def _workbook_check(payloads: pd.Series) -> pd.Series:
+def _workbook_flags(payloads: pd.Series) -> pd.Series:
     return payloads.map(xlsx.is_workbook).astype(bool)
 
 
-def is_workbook(c: Column | str) -> Column:
+_UDFS = {}
+
+
+def is_workbook(c) -> Column:
     """True when the bytes are a readable workbook archive with a sheet."""
-    return _workbook_check(F.col(c) if isinstance(c, str) else c)
+    if "workbook" not in _UDFS:
+        _UDFS["workbook"] = F.pandas_udf(_workbook_flags, "boolean")
+    return _UDFS["workbook"](F.col(c) if isinstance(c, str) else c)
