@@ -249,3 +249,34 @@ def dedupe_uploads(uploads: DataFrame) -> DataFrame:
                  F.count_distinct("landed_at").alias("landings"))
             .select("path", "content_sha256", F.col("length").cast("long"),
                     "first_landed_at", F.col("landings").cast("long")))
+
+
+def landing_issues(uploads: DataFrame, late_after_hours: int = 24) -> DataFrame:
+    """Landings an operator should look at, one row per landing and issue.
+
+    Issues: ``unknown_folder`` and ``wrong_extension`` (no collection takes
+    the file), ``lock_file_name`` (an editor's '.~lock.' leftover),
+    ``hidden_name`` (other names starting with '_' or '.'), ``empty_file``
+    and ``late`` (modified more than ``late_after_hours`` before landing).
+    Word guides under ``troubleshooting/`` are consumed by the named-table
+    reloads and count as taken. ``stored`` tells whether ingest stores it.
+    """
+    landed = route_uploads(distinct_landings(uploads).select(
+        "path", "landed_at", "modification_time", "length"))
+    folder = F.lower(F.get(F.split(F.col("path"), "/"), 2))
+    name = base_name("path")
+    word_guide = (folder == "troubleshooting") & extension_is(name, "docx")
+    known = folder.isin(*[r[0] for r in ROUTES])
+    late = (F.unix_timestamp("landed_at") - F.unix_timestamp("modification_time")) > late_after_hours * 3600
+    taken = F.col("collection").isNotNull() | word_guide
+    issues = F.array(
+        F.when(~taken & ~known & ~word_guide, F.lit("unknown_folder")),
+        F.when(~taken & known, F.lit("wrong_extension")),
+        F.when(name.startswith(".~lock."), F.lit("lock_file_name")),
+        F.when(~name.startswith(".~lock.") & (name.startswith("_") | name.startswith(".")),
+               F.lit("hidden_name")),
+        F.when(F.col("length") == 0, F.lit("empty_file")),
+        F.when(late, F.lit("late")))
+    return (landed.select("path", "landed_at", folder.alias("folder"), name.alias("file_name"),
+                          "length", F.col("collection").isNotNull().alias("stored"),
+                          F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("issue")))

@@ -193,3 +193,8 @@ def derive_id_counters(spark: SparkSession, folder: str) -> DataFrame:
     colls = FO.collection_counters(_files(spark, folder)).select(
         F.lit("collection").alias("kind"), F.col("collection").alias("scope"), "last_id")
     return materialize(spark, tables.unionByName(colls), "id-counters")
+
+
+def landing_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Landings with issues (not stored, leftover names, empty, late), per issue."""
+    return FO.landing_issues(read_table(spark, folder, "uploads"))

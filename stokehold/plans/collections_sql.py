@@ -95,6 +95,27 @@ FROM table_catalog c LEFT JOIN table_rows r USING (table_name) GROUP BY c.table_
 UNION ALL
 SELECT 'collection', collection, max(id) FROM file_store GROUP BY collection"""
 
+LANDING_ISSUES = f"""
+WITH u AS (SELECT DISTINCT path, landed_at, modification_time, length FROM uploads),
+r AS (SELECT *, lower(split_part(path, '/', 3)) AS folder, {_BASE} AS file_name FROM u),
+f AS (
+  SELECT *, (folder IN ('manuals', 'inspection') AND lower(file_name) LIKE '%.pdf')
+            OR (folder IN ('inventory', 'checklists') AND lower(file_name) LIKE '%.xlsx') AS stored,
+            folder = 'troubleshooting' AND lower(file_name) LIKE '%.docx' AS word_guide,
+            folder IN ('manuals', 'inspection', 'inventory', 'checklists') AS known
+  FROM r),
+i AS (
+  SELECT *, unnest([
+    CASE WHEN NOT stored AND NOT word_guide AND NOT known THEN 'unknown_folder' END,
+    CASE WHEN NOT stored AND known THEN 'wrong_extension' END,
+    CASE WHEN starts_with(file_name, '.~lock.') THEN 'lock_file_name' END,
+    CASE WHEN NOT starts_with(file_name, '.~lock.')
+              AND (starts_with(file_name, '_') OR starts_with(file_name, '.')) THEN 'hidden_name' END,
+    CASE WHEN length = 0 THEN 'empty_file' END,
+    CASE WHEN epoch(landed_at) - epoch(modification_time) > 86400 THEN 'late' END]) AS issue
+  FROM f)
+SELECT path, landed_at, folder, file_name, length, stored, issue FROM i WHERE issue IS NOT NULL"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "open_collection": STORED_COLLECTIONS,
@@ -115,4 +136,5 @@ ORACLES = {
     "reset_collection": STORE_WITHOUT_MANUALS,
     "export_files": EXPORTED_FILES,
     "derive_id_counters": ID_COUNTERS,
+    "landing_issues": LANDING_ISSUES,
 }

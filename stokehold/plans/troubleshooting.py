@@ -339,3 +339,15 @@ def export_named_tables(spark: SparkSession, folder: str) -> DataFrame:
     report = export(read_table(spark, folder, "table_catalog"),
                     read_table(spark, folder, "table_rows"), root)
     return materialize(spark, report, "named-tables-export-report")
+
+
+# A fault question a boiler operator asks; the job ranks stored rows for it.
+DEFAULT_QUESTION = "급수펌프 소음 발생 원인과 조치"
+
+
+def rag_troubleshooting_search(spark: SparkSession, folder: str,
+                               question: str = DEFAULT_QUESTION, k: int = 10) -> DataFrame:
+    """The stored troubleshooting rows most relevant to a free-text fault question."""
+    from stokehold.operators.search import search_rows
+    return search_rows(read_table(spark, folder, "table_catalog"),
+                       read_table(spark, folder, "table_rows"), question, k)
