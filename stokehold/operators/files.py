@@ -213,19 +213,25 @@ def distinct_landings(uploads: DataFrame) -> DataFrame:
     return uploads.dropDuplicates(["path", "landed_at"])
 
 
-def ingest_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
+def ingest_uploads(uploads: DataFrame, files: DataFrame,
+                   counters: DataFrame | None = None) -> DataFrame:
     """New stored rows for every landing routed to a collection.
 
-    Ids continue each collection's largest id, in order of landed_at then
-    path; numbering happens per landing day first, so a busy collection is
+    Ids continue after each collection's last issued id, in order of
+    landed_at then path. ``counters(collection, last_id)`` keeps ids of
+    deleted files from being issued again; without it the largest stored id
+    counts. Numbering happens per landing day first, so a busy collection is
     never one window task.
     """
     landed = route_uploads(distinct_landings(uploads).select("path", "landed_at", "content"))
     landed = landed.where(F.col("collection").isNotNull()).withColumn(
         "day", F.to_date("landed_at"))
     ranked = number_rows(landed, ["collection"], "day", ["landed_at", "path"], "rank")
-    counters = collection_counters(files)
-    return (continue_ids(ranked, counters, ["collection"])
+    issued = collection_counters(files)
+    if counters is not None:
+        issued = (issued.unionByName(counters.select("collection", "last_id"))
+                  .groupBy("collection").agg(F.max("last_id").alias("last_id")))
+    return (continue_ids(ranked, issued, ["collection"])
             .select("collection", "id", base_name("path").alias("file_name"),
                     F.col("content").alias("file_data")))
 

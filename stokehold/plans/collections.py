@@ -138,6 +138,7 @@ def delete_files(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder)
     keys = files.where(F.col("file_data").isNull() | (F.length("file_data") == 0)).select(*FO.KEY)
     root = fresh_dir(spark, "delete-files")
+    write_version(FO.collection_counters(files), f"{root}/id_counters")
     write_version(FO.delete_files(files, keys), f"{root}/file_store", ["collection"])
     return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
 
