@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stokehold.functions.text import (
@@ -71,17 +71,20 @@ def stripped_rows(grids: DataFrame) -> DataFrame:
 def table_shapes(grids: DataFrame) -> DataFrame:
     """One row per extracted table: row count, title, unique headers, title key.
 
-    Repeated records count once. The row count reads only the key columns
-    (``countDistinct`` de-duplicates map-side before the shuffle); title and
-    headers come from rows 0 and 1 alone. Both aggregations are keyed by the
-    source table, so their join needs no further shuffle.
+    Repeated records count once. Rows are hash-partitioned by source table
+    once, carrying only the keys and the cells of rows 0 and 1; the
+    per-row de-duplication and the per-table aggregation then run in place.
+    A partition key is one table of one document, never a hot title.
     """
-    counts = grids.groupBy(*TABLE).agg(F.count_distinct("row_idx").alias("n_rows"))
-    heads = (grids.where(F.col("row_idx") <= 1).groupBy(*TABLE).agg(
-        F.max(F.when(F.col("row_idx") == 0, F.get(F.col("cells"), 0))).alias("raw_title"),
-        F.max(F.when(F.col("row_idx") == 1, F.col("cells"))).alias("raw_headers")))
+    keyed = (grids.select(*POSITION, F.when(F.col("row_idx") <= 1, F.col("cells")).alias("head"))
+             .repartition(*TABLE))
+    per_row = keyed.groupBy(*POSITION).agg(F.max("head").alias("head"))
+    agg = per_row.groupBy(*TABLE).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.max(F.when(F.col("row_idx") == 0, F.get(F.col("head"), 0))).alias("raw_title"),
+        F.max(F.when(F.col("row_idx") == 1, F.col("head"))).alias("raw_headers"))
     title = strip_text(F.coalesce(F.col("raw_title"), F.lit("")))
-    return counts.join(heads, TABLE, "left").select(
+    return agg.select(
         *TABLE, F.col("n_rows").cast("long").alias("n_rows"),
         title.alias("title"),
         lower_ascii(title).alias("title_key"),
@@ -166,11 +169,12 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
                           F.col("first.headers").alias("schema_headers"),
                           F.col("first.file_id").alias("first_file_id"),
                           F.col("first.table_idx").alias("first_table_idx")))
+    # One row per new title: ordinals come from one ordered window over that
+    # list, which is bounded by the distinct titles of a load, not its rows.
     base_ord = catalog.select(F.coalesce(F.max("table_ord"), F.lit(0))).scalar()
-    new_tables = (number_rows(new_tables.withColumn("_all", F.lit(1)), ["_all"],
-                              "first_file_id", ["first_file_id", "first_table_idx"], "new_rank")
-                  .withColumn("table_ord", (base_ord + F.col("new_rank")).cast("long"))
-                  .drop("_all", "new_rank"))
+    first = Window.orderBy("first_file_id", "first_table_idx")
+    new_tables = new_tables.withColumn(
+        "table_ord", (base_ord + F.row_number().over(first)).cast("long"))
     schemas = (known.withColumn("is_new", F.lit(False))
                .unionByName(new_tables.select("title_key", "table_name", "schema_headers",
                                               "table_ord", F.lit(True).alias("is_new"))))

@@ -99,11 +99,14 @@ def insert_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _write_state(spark: SparkSession, catalog: DataFrame, rows: DataFrame, purpose: str,
-                 quarantine: DataFrame | None = None, counters: DataFrame | None = None) -> str:
-    root = fresh_dir(spark, f"named-tables-{purpose}")
+def _write_state(spark: SparkSession, catalog: DataFrame, rows: DataFrame | None, purpose: str,
+                 quarantine: DataFrame | None = None, counters: DataFrame | None = None,
+                 root: str | None = None) -> str:
+    """Write a new version of the named-table state (catalog, rows, counters)."""
+    root = root or fresh_dir(spark, f"named-tables-{purpose}")
     write_version(catalog, f"{root}/table_catalog")
-    write_version(rows, f"{root}/table_rows")
+    if rows is not None:
+        write_version(rows, f"{root}/table_rows")
     issued = counters if counters is not None else N.clear_tables(catalog, rows)[1]
     write_version(issued, f"{root}/id_counters")
     if quarantine is not None:
@@ -113,12 +116,19 @@ def _write_state(spark: SparkSession, catalog: DataFrame, rows: DataFrame, purpo
 
 def full_refresh(spark: SparkSession, grids: DataFrame, catalog: DataFrame,
                  stored: DataFrame, purpose: str) -> DataFrame:
-    """Clear every table, then load ``grids``; write and return the new rows."""
+    """Clear every table, then load ``grids``; write and return the new rows.
+
+    The new rows are written once, straight into the new state version; the
+    counters keep each table's highest id, cleared tables included.
+    """
     plan, inserted = L.load(grids, catalog, stored, clear_first=True)
-    out = materialize(spark, inserted.select(*L.ROW_COLUMNS), f"{purpose}-rows")
+    root = fresh_dir(spark, f"named-tables-{purpose}")
+    rows = inserted.select(*L.ROW_COLUMNS)
+    write_version(rows, f"{root}/table_rows")
+    out = spark.read.schema(rows.schema).parquet(f"{root}/table_rows")
     counters = (L.id_counters(stored).unionByName(L.id_counters(out))
                 .groupBy("table_name").agg(F.max("last_id").alias("last_id")))
-    _write_state(spark, plan.catalog_after, out, purpose, L.rejects(plan), counters)
+    _write_state(spark, plan.catalog_after, None, purpose, L.rejects(plan), counters, root)
     return out
 
 

@@ -66,4 +66,5 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str,
     """
     path = fresh_dir(spark, purpose) + "/data"
     write_version(df, path, partition_by)
-    return spark.read.parquet(path)
+    reader = spark.read if partition_by else spark.read.schema(df.schema)
+    return reader.parquet(path)

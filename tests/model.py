@@ -53,8 +53,6 @@ def load(grids, catalog, stored, clear_first=True):
             continue
         k = lower_ascii(title)
         if k not in cat:
-            if first_valid.get(k, (None, None))[1] is not heads:
-                pass
             t, h = first_valid[k]
             next_ord += 1
             cat[k] = [t, next_ord, list(h)]

@@ -88,7 +88,7 @@ def test_stored_null_matches_nothing(spark):
                                         (1, 1): [["T"], ["a"], ["x"]]}),
                        spark.createDataFrame(cat, CAT))
     counts = sorted((r["table_idx"], r["matches"]) for r in
-                    L.count_matches(plan.incoming, spark.createDataFrame(stored, ROWS)).collect())
+                    L.count_matches(plan.incoming, spark.createDataFrame(stored, ROWS), plan.masks()).collect())
     assert counts == [(0, 0), (1, 1)]
 
 
@@ -149,7 +149,6 @@ def test_replay_equals_sequential_full_refreshes(spark):
         for n, i, _ in rows_state + last_rows:
             carried[n] = max(carried.get(n, 0), i)
         rows_state = [(n, i, ["\0"]) for n, i in carried.items()]
-        rows_state = [r for r in rows_state]
     counters = spark.createDataFrame([(n, max(i for m, i, _ in stored if m == n)) for n in {s[0] for s in stored}],
                                      "table_name string, last_id long")
     _, out, _ = replay_loads(grids_df(spark, tables), spark.createDataFrame(catalog, CAT), counters)
