@@ -193,10 +193,14 @@ def duplicate_stored_files(files: DataFrame) -> DataFrame:
                     F.col("copies").cast("long"), "ids"))
 
 
+def landing_folder(path: str = "path"):
+    """The landing folder of a path laid out as <root>/<folder>/<year>/<month>/<name>."""
+    return F.lower(F.element_at(F.split(F.col(path), "/"), -4))
+
+
 def route_uploads(landed: DataFrame) -> DataFrame:
     """Attach the target collection to landed files by folder and extension."""
-    parts = F.split(F.col("path"), "/")
-    folder = F.lower(F.get(parts, 2))
+    folder = landing_folder()
     target = F.lit(None).cast("string")
     for folder_name, ext, collection in reversed(ROUTES):
         target = F.when((folder == folder_name) & extension_is(base_name("path"), ext),
@@ -269,7 +273,7 @@ def landing_issues(uploads: DataFrame, late_after_hours: int = 24) -> DataFrame:
     """
     landed = route_uploads(distinct_landings(uploads).select(
         "path", "landed_at", "modification_time", "length"))
-    folder = F.lower(F.get(F.split(F.col("path"), "/"), 2))
+    folder = landing_folder()
     name = base_name("path")
     word_guide = (folder == "troubleshooting") & extension_is(name, "docx")
     known = folder.isin(*[r[0] for r in ROUTES])

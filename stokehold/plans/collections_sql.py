@@ -51,10 +51,10 @@ INGESTED_UPLOADS = f"""
 WITH u AS (SELECT DISTINCT path, landed_at, content FROM uploads),
 r AS (
   SELECT *, CASE
-      WHEN lower(split_part(path, '/', 3)) = 'manuals' AND lower({_BASE}) LIKE '%.pdf' THEN 'pdf_files'
-      WHEN lower(split_part(path, '/', 3)) = 'inspection' AND lower({_BASE}) LIKE '%.pdf' THEN 'inspection_items'
-      WHEN lower(split_part(path, '/', 3)) = 'inventory' AND lower({_BASE}) LIKE '%.xlsx' THEN 'inventory'
-      WHEN lower(split_part(path, '/', 3)) = 'checklists' AND lower({_BASE}) LIKE '%.xlsx' THEN 'inspection_notes'
+      WHEN lower(string_split(path, '/')[-4]) = 'manuals' AND lower({_BASE}) LIKE '%.pdf' THEN 'pdf_files'
+      WHEN lower(string_split(path, '/')[-4]) = 'inspection' AND lower({_BASE}) LIKE '%.pdf' THEN 'inspection_items'
+      WHEN lower(string_split(path, '/')[-4]) = 'inventory' AND lower({_BASE}) LIKE '%.xlsx' THEN 'inventory'
+      WHEN lower(string_split(path, '/')[-4]) = 'checklists' AND lower({_BASE}) LIKE '%.xlsx' THEN 'inspection_notes'
     END AS collection
   FROM u),
 m AS (SELECT collection, max(id) AS last_id FROM file_store GROUP BY collection)
@@ -97,7 +97,7 @@ SELECT 'collection', collection, max(id) FROM file_store GROUP BY collection"""
 
 LANDING_ISSUES = f"""
 WITH u AS (SELECT DISTINCT path, landed_at, modification_time, length FROM uploads),
-r AS (SELECT *, lower(split_part(path, '/', 3)) AS folder, {_BASE} AS file_name FROM u),
+r AS (SELECT *, lower(string_split(path, '/')[-4]) AS folder, {_BASE} AS file_name FROM u),
 f AS (
   SELECT *, (folder IN ('manuals', 'inspection') AND lower(file_name) LIKE '%.pdf')
             OR (folder IN ('inventory', 'checklists') AND lower(file_name) LIKE '%.xlsx') AS stored,

@@ -24,6 +24,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Stored payloads are whole files (megabytes per row): keep the rows per
+    # Parquet read batch and per Arrow batch sent to the document decoders
+    # small, so one batch of payloads stays far below executor memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
