@@ -217,25 +217,36 @@ def distinct_landings(uploads: DataFrame) -> DataFrame:
     return uploads.dropDuplicates(["path", "landed_at"])
 
 
-def ingest_uploads(uploads: DataFrame, files: DataFrame,
-                   counters: DataFrame | None = None) -> DataFrame:
-    """New stored rows for every landing routed to a collection.
+def number_landings(keys: DataFrame, files: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """New ids for routed landing keys (path, landed_at, collection).
 
     Ids continue after each collection's last issued id, in order of
     landed_at then path. ``counters(collection, last_id)`` keeps ids of
     deleted files from being issued again; without it the largest stored id
     counts. Numbering happens per landing day first, so a busy collection is
-    never one window task.
+    never one window task, and only keys move through these shuffles.
     """
-    landed = route_uploads(distinct_landings(uploads).select("path", "landed_at", "content"))
-    landed = landed.where(F.col("collection").isNotNull()).withColumn(
-        "day", F.to_date("landed_at"))
-    ranked = number_rows(landed, ["collection"], "day", ["landed_at", "path"], "rank")
-    issued = collection_counters(files)
+    ranked = number_rows(keys.withColumn("day", F.to_date("landed_at")), ["collection"], "day",
+                         ["landed_at", "path"], "rank")
+    issued = collection_counters(files.select("collection", "id"))
     if counters is not None:
         issued = (issued.unionByName(counters.select("collection", "last_id"))
                   .groupBy("collection").agg(F.max("last_id").alias("last_id")))
-    return (continue_ids(ranked, issued, ["collection"])
+    return continue_ids(ranked, issued, ["collection"]).select("path", "landed_at", "collection", "id")
+
+
+def ingest_uploads(uploads: DataFrame, files: DataFrame,
+                   counters: DataFrame | None = None) -> DataFrame:
+    """New stored rows for every landing routed to a collection.
+
+    Exact repeated records count once. Payloads cross one shuffle (the
+    de-duplication by landing); the numbering runs on keys and is joined back
+    on the same partitioning.
+    """
+    landed = distinct_landings(uploads.select("path", "landed_at", "content"))
+    keys = route_uploads(landed.select("path", "landed_at")).where(F.col("collection").isNotNull())
+    ids = number_landings(keys, files, counters)
+    return (ids.join(landed, ["path", "landed_at"])
             .select("collection", "id", base_name("path").alias("file_name"),
                     F.col("content").alias("file_data")))
 

@@ -244,14 +244,17 @@ def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ Word uploads
 
 def latest_word_documents(uploads: DataFrame) -> DataFrame:
-    """The latest landing of each '.docx' path, ranked by (landed_at, path) as file_id."""
-    docs = (uploads.where(F.lower("path").endswith(".docx"))
-            .select("path", "landed_at", "content")
-            .dropDuplicates(["path", "landed_at"]))
-    latest = (docs.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
-              .join(docs, ["path", "landed_at"]))
-    return latest.withColumn("_all", F.lit(1)).transform(
-        lambda df: number_rows(df, ["_all"], "landed_at", ["landed_at", "path"], "file_id")).drop("_all")
+    """The latest landing of each '.docx' path, ranked by (landed_at, path) as file_id.
+
+    The ranking runs on the keys alone (one row per document); payloads are
+    attached by one join. Exact repeated records may attach twice and then
+    decode to identical rows, which every later step counts once.
+    """
+    docx = uploads.where(F.lower("path").endswith(".docx"))
+    latest = docx.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
+    ranked = latest.withColumn(
+        "file_id", F.row_number().over(Window.orderBy("landed_at", "path")).cast("long"))
+    return ranked.join(docx.select("path", "landed_at", "content"), ["path", "landed_at"])
 
 
 def extract_word_tables(spark: SparkSession, folder: str) -> DataFrame:
