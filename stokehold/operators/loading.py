@@ -42,6 +42,7 @@ from stokehold.functions.text import (
     unique_headers,
 )
 from stokehold.operators.numbering import continue_ids, number_rows
+from stokehold.session import spread
 
 POSITION = ["file_id", "table_idx", "row_idx"]
 TABLE = ["file_id", "table_idx"]
@@ -202,7 +203,7 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
         checked = _cut(checked, "load-checked-tables")
 
     candidates = checked.where((F.col("n_rows") >= 3) & F.col("reason").isNull())
-    data_rows = (grids.where(F.col("row_idx") >= 2).select(*POSITION, "cells")
+    data_rows = (spread(grids.where(F.col("row_idx") >= 2).select(*POSITION, "cells"))
                  .join(candidates.select(*TABLE, "title", "headers", "table_name",
                                          "mapping", "mask"), TABLE)
                  .withColumn("cells", strip_cells("cells"))

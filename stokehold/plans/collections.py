@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stokehold.functions.vectorized import is_workbook
 from stokehold.operators import files as FO
-from stokehold.session import fresh_dir, read_table, ship_package
+from stokehold.session import fresh_dir, read_table, ship_package, spread
 from stokehold.sources import documents, writers, xlsx
 from stokehold.sources.store import materialize, open_table, write_version
 
@@ -87,7 +87,7 @@ def file_problems(files: DataFrame) -> DataFrame:
     ship_package(files.sparkSession)
     books = base.where(F.col("reason").isNull()
                        & F.col("collection").isin(*FO.WORKBOOK_COLLECTIONS))
-    checked = books.select("collection", "id", is_workbook("file_data").alias("ok"))
+    checked = spread(books).select("collection", "id", is_workbook("file_data").alias("ok"))
     bad_books = checked.where(~F.col("ok")).select("collection", "id", F.lit("not_workbook").alias("reason"))
     return base.where(F.col("reason").isNotNull()).select("collection", "id", "reason").unionByName(bad_books)
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from stokehold.operators import exports
 from stokehold.operators import sheets as S
-from stokehold.session import fresh_dir, read_table, ship_package
+from stokehold.session import fresh_dir, read_table, ship_package, spread
 from stokehold.sources import documents, writers
 from stokehold.sources.store import materialize, write_version
 
 
 def _sheets(spark: SparkSession, folder: str):
-    return read_table(spark, folder, "sheet_headers"), read_table(spark, folder, "sheet_rows")
+    return read_table(spark, folder, "sheet_headers"), spread(read_table(spark, folder, "sheet_rows"))
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:

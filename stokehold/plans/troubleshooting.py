@@ -16,14 +16,14 @@ from stokehold.functions.text import lower_ascii
 from stokehold.operators import loading as L
 from stokehold.operators import named as N
 from stokehold.operators.numbering import continue_ids, number_rows
-from stokehold.session import fresh_dir, read_table
+from stokehold.session import fresh_dir, read_table, spread
 from stokehold.sources import documents
-from stokehold.sources.store import materialize, write_version
+from stokehold.sources.store import materialize, write_version, write_versions
 
 
 def _state(spark: SparkSession, folder: str):
     return (read_table(spark, folder, "word_grids"), read_table(spark, folder, "table_catalog"),
-            read_table(spark, folder, "table_rows"))
+            spread(read_table(spark, folder, "table_rows")))
 
 
 def _empty_catalog(spark: SparkSession) -> DataFrame:
@@ -104,13 +104,13 @@ def _write_state(spark: SparkSession, catalog: DataFrame, rows: DataFrame | None
                  root: str | None = None) -> str:
     """Write a new version of the named-table state (catalog, rows, counters)."""
     root = root or fresh_dir(spark, f"named-tables-{purpose}")
-    write_version(catalog, f"{root}/table_catalog")
-    if rows is not None:
-        write_version(rows, f"{root}/table_rows")
     issued = counters if counters is not None else N.clear_tables(catalog, rows)[1]
-    write_version(issued, f"{root}/id_counters")
+    writes = [(catalog, f"{root}/table_catalog", None), (issued, f"{root}/id_counters", None)]
+    if rows is not None:
+        writes.append((rows, f"{root}/table_rows", None))
     if quarantine is not None:
-        write_version(quarantine, f"{root}/quarantine")
+        writes.append((quarantine, f"{root}/quarantine", None))
+    write_versions(writes)
     return root
 
 
@@ -281,7 +281,7 @@ def reload_troubleshooting_tables(spark: SparkSession, folder: str) -> DataFrame
 def view_table(spark: SparkSession, folder: str) -> DataFrame:
     """All stored rows of all catalog tables, column by column."""
     return N.view_table(read_table(spark, folder, "table_catalog"),
-                        read_table(spark, folder, "table_rows"))
+                        spread(read_table(spark, folder, "table_rows")))
 
 
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,4 +363,4 @@ def rag_troubleshooting_search(spark: SparkSession, folder: str,
     """The stored troubleshooting rows most relevant to a free-text fault question."""
     from stokehold.operators.search import search_rows
     return search_rows(read_table(spark, folder, "table_catalog"),
-                       read_table(spark, folder, "table_rows"), question, k)
+                       spread(read_table(spark, folder, "table_rows")), question, k)

@@ -107,3 +107,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(id(sc))
+
+
+def spread(df):
+    """Spread a small input over the session's cores before per-row work.
+
+    A table stored as one row group is read by one task, which would also
+    run every per-row expression before the first shuffle. When an input
+    has fewer partitions than the session has cores it is round-robin
+    repartitioned; inputs already split wider (any large table) are left as
+    read, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

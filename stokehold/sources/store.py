@@ -56,6 +56,22 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def write_versions(writes: list[tuple[DataFrame, str, list[str] | None]]) -> list[str]:
+    """Write several independent DataFrames as new versions, concurrently.
+
+    Each write is its own Spark job; submitting them from separate driver
+    threads lets the scheduler run their tasks side by side instead of one
+    small job after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(writes) <= 1:
+        return [write_version(df, path, parts) for df, path, parts in writes]
+    with ThreadPoolExecutor(max_workers=min(4, len(writes))) as pool:
+        futures = [pool.submit(write_version, df, path, parts) for df, path, parts in writes]
+        return [f.result() for f in futures]
+
+
 def materialize(spark: SparkSession, df: DataFrame, purpose: str,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from stokehold.session import ship_package
+from stokehold.session import ship_package, spread
 from stokehold.sources import xlsx
 
 
@@ -76,7 +76,7 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
     """
     ship_package(files.sparkSession)
     fn = partial(_export_files_batches, root=root)
-    return files.select("collection", "id", "file_name", "file_data").mapInArrow(fn, FILE_REPORT)
+    return spread(files.select("collection", "id", "file_name", "file_data")).mapInArrow(fn, FILE_REPORT)
 
 
 # --------------------------------------------------------- wide tables
