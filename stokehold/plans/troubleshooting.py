@@ -260,7 +260,8 @@ def latest_word_documents(uploads: DataFrame) -> DataFrame:
 def extract_word_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the top-level tables of the latest landing of each Word upload."""
     docs = latest_word_documents(read_table(spark, folder, "uploads"))
-    return documents.word_tables(docs, ["path"]).select("path", "table_idx", "row_idx", "cells", "error")
+    rows = documents.word_tables(docs, ["path"]).select("path", "table_idx", "row_idx", "cells", "error")
+    return rows.dropDuplicates(["path", "table_idx", "row_idx"])
 
 
 def reload_troubleshooting_tables(spark: SparkSession, folder: str) -> DataFrame:
