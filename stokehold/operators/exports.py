@@ -17,7 +17,6 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stokehold.operators import sheets as S
 from stokehold.session import ship_package

@@ -47,7 +47,6 @@ from stokehold.session import spread
 POSITION = ["file_id", "table_idx", "row_idx"]
 TABLE = ["file_id", "table_idx"]
 
-CATALOG_COLUMNS = ["table_name", "table_ord", "headers"]
 ROW_COLUMNS = ["table_name", "id", "cells"]
 
 

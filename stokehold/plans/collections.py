@@ -17,9 +17,8 @@ from stokehold.session import fresh_dir, read_table, ship_package, spread
 from stokehold.sources import documents, writers, xlsx
 from stokehold.sources.store import materialize, open_table, write_version
 
-# Defaults of the single-collection pages.
+# The collection the manuals page works on.
 MANUALS = "pdf_files"
-INSPECTION_PDFS = "inspection_items"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:

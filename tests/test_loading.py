@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from stokehold.operators import loading as L
 from stokehold.plans.troubleshooting import replay_loads
