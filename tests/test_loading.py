@@ -152,3 +152,16 @@ def test_replay_equals_sequential_full_refreshes(spark):
                                      "table_name string, last_id long")
     _, out, _ = replay_loads(grids_df(spark, tables), spark.createDataFrame(catalog, CAT), counters)
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in last_rows)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_loading_the_same_input_again_inserts_nothing(spark, seed):
+    tables = _random_tables(random.Random(seed), 5)
+    grids = grids_df(spark, tables)
+    empty_cat = spark.createDataFrame([], CAT)
+    plan, first = L.load(grids, empty_cat, spark.createDataFrame([], ROWS))
+    stored = spark.createDataFrame([tuple(r) for r in first.select(*L.ROW_COLUMNS).collect()], ROWS)
+    catalog = spark.createDataFrame([tuple(r) for r in plan.catalog_after.collect()], CAT)
+    plan2, second = L.load(grids, catalog, stored, clear_first=False)
+    assert second.count() == 0
+    assert sorted(tuple(r) for r in plan2.catalog_after.collect()) == sorted(tuple(r) for r in catalog.collect())

@@ -91,3 +91,33 @@ def test_golden_inventory_sheet(spark):
     dated = {r["file_id"]: (list(r["headers"]), r["added"]) for r in S.ensure_date_column(meta).collect()}
     assert dated == {2: (["a", "a.1", "Unnamed: 2", "Date", "date"], True), 3: (["date"], False)}
     assert [r["file_id"] for r in S.failed_sheets(heads).collect()] == [4]
+
+
+def test_edit_write_read_keeps_values_and_kinds(spark):
+    from stokehold.plans.sheets import write_edited_sheets
+    from stokehold.sources import xlsx
+
+    def cell(kind, value):
+        return {"kind": kind, "value": value}
+    heads = spark.createDataFrame([(1, "inspection_notes", "점검 a+b.xlsx", ["item", "qty", "when"], None)], HEAD)
+    rows = spark.createDataFrame([
+        (1, 0, [cell("text", "pump"), cell("number", "4"), cell("datetime", "2024-01-05T10:30:00")]),
+        (1, 1, [cell("text", "fan"), cell("number", "2.5"), cell("blank", None)]),
+    ], ROWS_SCHEMA)
+    edits = spark.createDataFrame([
+        (1, 0, 1, "update", None, [("qty", "number", "5")]),
+        (1, 1, 2, "DELETE", None, []),
+        (1, 2, 3, "insert", None, [("item", "text", "valve"), ("when", "boolean", "TRUE"), ("date", "text", "x")]),
+        (1, 0, 4, "update", None, [("QTY", "number", "99")]),
+    ], "file_id long, row_idx long, seq long, op string, edited_at timestamp, "
+       "changes array<struct<column:string,kind:string,value:string>>")
+    (out,) = write_edited_sheets(heads, rows, edits, None).collect()
+    assert out["file_name"] == "점검 a+b.xlsx" and out["rows_written"] == 2
+    assert list(out["headers"]) == ["item", "qty", "when", "date"]
+    back = xlsx.read_first_sheet(bytes(out["file_data"]))
+    values = [[(c["kind"], c["value"]) for c in cells] for _, cells, _ in back]
+    assert values == [
+        [("text", "item"), ("text", "qty"), ("text", "when"), ("text", "date")],
+        [("text", "pump"), ("number", "5"), ("datetime", "2024-01-05T10:30:00"), ("text", "")],
+        [("text", "valve"), ("blank", None), ("boolean", "TRUE"), ("text", "x")],
+    ]
