@@ -137,9 +137,18 @@ def _typed_meta(rows: DataFrame, meta: DataFrame) -> DataFrame:
                              lambda s: s["data_type"])).drop("t")
 
 
-def typed_view(rows: DataFrame, meta: DataFrame) -> DataFrame:
-    """Every kept row and column as a typed value under the column's type."""
-    tmeta = _typed_meta(rows, meta).select("file_id", "names", "types", "last_kept", "n")
+def typed_meta(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """Per sheet: names, column types (in position order), last kept row, width."""
+    return _typed_meta(rows, meta).select("file_id", "names", "types", "last_kept", "n")
+
+
+def typed_view(rows: DataFrame, meta: DataFrame, tmeta: DataFrame | None = None) -> DataFrame:
+    """Every kept row and column as a typed value under the column's type.
+
+    ``tmeta`` (from ``typed_meta``) may be passed in when it was computed once
+    for several uses.
+    """
+    tmeta = tmeta if tmeta is not None else typed_meta(rows, meta)
     grid = (rows.join(tmeta, "file_id").where(F.col("row_idx") <= F.col("last_kept"))
             .select("file_id", "row_idx", "cells", "names", "types",
                     F.posexplode(F.col("names")).alias("position", "column_name")))

@@ -23,6 +23,11 @@ def _sheets(spark: SparkSession, folder: str):
     return read_table(spark, folder, "sheet_headers"), read_table(spark, folder, "sheet_rows")
 
 
+def _meta(headers: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per-sheet names, width and last kept row, computed once for every branch."""
+    return materialize(headers.sparkSession, S.sheet_meta(headers, rows), "sheet-meta")
+
+
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """First sheet of every stored workbook as raw cell rows (row 0 = header)."""
     files = read_table(spark, folder, "file_store")
@@ -44,12 +49,14 @@ def sheet_header_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_sheet_types(spark: SparkSession, folder: str) -> DataFrame:
     headers, rows = _sheets(spark, folder)
-    return S.infer_types(rows, S.sheet_meta(headers, rows))
+    return S.infer_types(rows, _meta(headers, rows))
 
 
 def typed_sheet_view(spark: SparkSession, folder: str) -> DataFrame:
     headers, rows = _sheets(spark, folder)
-    return S.typed_view(rows, S.sheet_meta(headers, rows))
+    meta = _meta(headers, rows)
+    tmeta = materialize(spark, S.typed_meta(rows, meta), "sheet-types")
+    return S.typed_view(rows, meta, tmeta)
 
 
 def ensure_date_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +67,7 @@ def ensure_date_column(spark: SparkSession, folder: str) -> DataFrame:
 def apply_sheet_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the batch of sheet edits; ignored edits are written as a report."""
     headers, rows = _sheets(spark, folder)
-    after, ignored = S.apply_edits(rows, S.sheet_meta(headers, rows),
+    after, ignored = S.apply_edits(rows, _meta(headers, rows),
                                    read_table(spark, folder, "sheet_edits"))
     write_version(ignored, fresh_dir(spark, "ignored-sheet-edits") + "/data")
     return after
