@@ -63,10 +63,17 @@ def get_file(files: DataFrame, collection: str, file_id: int) -> DataFrame:
             .select("id", "file_data"))
 
 
-def valid_payloads(files: DataFrame, allow_empty: bool = True) -> DataFrame:
-    """Files whose payload is usable bytes (non-empty unless ``allow_empty``)."""
+def valid_payloads(files: DataFrame, allow_empty: bool | None = None) -> DataFrame:
+    """Files whose payload is usable bytes.
+
+    ``allow_empty`` True keeps zero-byte payloads, False drops them; None (the
+    default) applies each page's rule: the manuals collection drops empty
+    payloads and the other collections keep them.
+    """
     usable = F.col("file_data").isNotNull()
-    if not allow_empty:
+    if allow_empty is None:
+        usable = usable & ((F.col("collection") != "pdf_files") | (F.length("file_data") > 0))
+    elif not allow_empty:
         usable = usable & (F.length("file_data") > 0)
     return files.where(usable).select("collection", "id", "file_name",
                                       F.length("file_data").cast("long").alias("length"))

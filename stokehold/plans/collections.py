@@ -121,7 +121,8 @@ def get_file(spark: SparkSession, folder: str, collection: str = MANUALS, file_i
     return FO.get_file(_files(spark, folder), collection, file_id)
 
 
-def valid_payloads(spark: SparkSession, folder: str, allow_empty: bool = True) -> DataFrame:
+def valid_payloads(spark: SparkSession, folder: str, allow_empty: bool | None = None) -> DataFrame:
+    """Usable payloads; by default the manuals drop empty ones, as their page does."""
     return FO.valid_payloads(_files(spark, folder), allow_empty)
 
 

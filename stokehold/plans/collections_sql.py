@@ -70,7 +70,8 @@ FIRST_MANUAL_PAYLOAD = "SELECT id, file_data FROM file_store WHERE collection =
 
 USABLE_PAYLOADS = """
 SELECT collection, id, file_name, CAST(octet_length(file_data) AS BIGINT) AS length
-FROM file_store WHERE file_data IS NOT NULL"""
+FROM file_store
+WHERE file_data IS NOT NULL AND (collection <> 'pdf_files' OR octet_length(file_data) > 0)"""
 
 MANUALS_WITH_PAYLOADS = """
 SELECT 'pdf_files' AS collection, k.id, f.file_data
