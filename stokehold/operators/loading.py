@@ -119,7 +119,7 @@ class LoadPlan:
     """The frames of one load, shared by the reports that explain it."""
 
     shapes: DataFrame        # per source table: shape, reason, target table, mapping
-    schemas: DataFrame       # per title key: table_name, schema_headers, is_new
+    schemas: DataFrame       # per title key: table_name, schema_headers, is_new, created_in
     catalog_after: DataFrame  # catalog plus the tables this load creates
     data_rows: DataFrame     # stripped data rows of candidate tables, with ragged flag
     incoming: DataFrame      # accepted rows aligned to their table (copies possible)
@@ -176,8 +176,10 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
     new_tables = new_tables.withColumn(
         "table_ord", (base_ord + F.row_number().over(first)).cast("long"))
     schemas = (known.withColumn("is_new", F.lit(False))
+               .withColumn("created_in", F.lit(None).cast("long"))
                .unionByName(new_tables.select("title_key", "table_name", "schema_headers",
-                                              "table_ord", F.lit(True).alias("is_new"))))
+                                              "table_ord", F.lit(True).alias("is_new"),
+                                              F.col("first_file_id").alias("created_in"))))
     if cut:
         schemas = _cut(schemas, "load-schemas")
     catalog_after = schemas.select("table_name", "table_ord",

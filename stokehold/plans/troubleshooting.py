@@ -195,41 +195,43 @@ def header_conflicts(spark: SparkSession, folder: str) -> DataFrame:
                     outcome.alias("outcome"))
 
 
-def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
-                 load_col: str = "file_id", last_load: int | None = None
-                 ) -> tuple[L.LoadPlan, DataFrame, DataFrame]:
+def replay_rows(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
+                load_col: str = "file_id") -> tuple[L.LoadPlan, DataFrame]:
     """Apply each load (a value of ``load_col``) in order as its own full refresh.
 
     Every refresh empties the tables, so a load's rows are de-duplicated only
     within that load, and the catalog after all loads equals one registration
-    over all grids in order (first definition wins either way). The id counter
-    of a table before load k is its last id plus the rows loads 1..k-1
-    inserted, so the sequential result is computed in parallel: de-duplicate
-    per (load, table), count per (load, table), prefix-sum the counts.
+    over all grids in order (first definition wins either way; a table's
+    ``created_in`` is the load that created it). Ids continue across loads in
+    load order, so one numbering per table, bucketed by load, gives every
+    load's ids at once. Returns the plan and the rows every load inserted,
+    with their ``load``.
+    """
+    plan = L.plan_load(grids, catalog)
+    incoming = plan.incoming.withColumn("load", F.col(load_col))
+    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
+    ranked = number_rows(kept, ["table_name"], "load", ["load", *L.POSITION], "rank")
+    rows = continue_ids(ranked, counters, ["table_name"]).select("load", *L.ROW_COLUMNS)
+    return plan, rows
+
+
+def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
+                 load_col: str = "file_id", last_load: int | None = None
+                 ) -> tuple[L.LoadPlan, DataFrame, DataFrame]:
+    """The state after replaying every load: the last load's rows and the counters.
 
     ``last_load`` defaults to the largest load in ``grids``; a last load
     without grid rows (an unreadable file) inserts nothing. Returns the plan,
     the rows inserted by the last load and the counters after all loads.
     """
-    plan = L.plan_load(grids, catalog)
-    incoming = plan.incoming.withColumn("load", F.col(load_col))
-    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
+    plan, rows = replay_rows(grids, catalog, counters, load_col)
     if last_load is None:
         last_load = grids.select(F.max(load_col)).scalar()
-    per_load = kept.groupBy("table_name", "load").agg(F.count(F.lit(1)).alias("n"))
-    before = (per_load.where(F.col("load") < last_load).groupBy("table_name")
-              .agg(F.sum("n").alias("earlier")))
-    start = (counters.join(before, "table_name", "full")
-             .select("table_name", (F.coalesce("last_id", F.lit(0))
-                                    + F.coalesce("earlier", F.lit(0))).cast("long").alias("last_id")))
-    last = kept.where(F.col("load") == last_load)
-    ranked = number_rows(last, ["table_name"], "file_id", L.POSITION, "rank")
-    rows = continue_ids(ranked, start, ["table_name"]).select(*L.ROW_COLUMNS)
-    total = per_load.groupBy("table_name").agg(F.sum("n").alias("added"))
-    after = (counters.join(total, "table_name", "full")
-             .select("table_name", (F.coalesce("last_id", F.lit(0))
-                                    + F.coalesce("added", F.lit(0))).cast("long").alias("last_id")))
-    return plan, rows, after
+    last = rows.where(F.col("load") == last_load).select(*L.ROW_COLUMNS)
+    after = (counters.select("table_name", "last_id")
+             .unionByName(rows.groupBy("table_name").agg(F.max("id").alias("last_id")))
+             .groupBy("table_name").agg(F.max("last_id").cast("long").alias("last_id")))
+    return plan, last, after
 
 
 def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
