@@ -220,18 +220,32 @@ def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
                  ) -> tuple[L.LoadPlan, DataFrame, DataFrame]:
     """The state after replaying every load: the last load's rows and the counters.
 
-    ``last_load`` defaults to the largest load in ``grids``; a last load
-    without grid rows (an unreadable file) inserts nothing. Returns the plan,
-    the rows inserted by the last load and the counters after all loads.
+    Only the last load's rows are numbered; every earlier load contributes a
+    count per table (a map-side-combined aggregation), and the last load's ids
+    start after the table's counter plus those counts. ``last_load``
+    defaults to the largest load in ``grids``; a last load without grid rows
+    (an unreadable file) inserts nothing. Returns the plan, the rows inserted
+    by the last load and the counters after all loads.
     """
-    plan, rows = replay_rows(grids, catalog, counters, load_col)
+    plan = L.plan_load(grids, catalog)
+    incoming = plan.incoming.withColumn("load", F.col(load_col))
+    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
     if last_load is None:
         last_load = grids.select(F.max(load_col)).scalar()
-    last = rows.where(F.col("load") == last_load).select(*L.ROW_COLUMNS)
-    after = (counters.select("table_name", "last_id")
-             .unionByName(rows.groupBy("table_name").agg(F.max("id").alias("last_id")))
-             .groupBy("table_name").agg(F.max("last_id").cast("long").alias("last_id")))
-    return plan, last, after
+    per_load = kept.groupBy("table_name", "load").agg(F.count(F.lit(1)).alias("n"))
+    before = (per_load.where(F.col("load") < last_load).groupBy("table_name")
+              .agg(F.sum("n").alias("earlier")))
+    start = (counters.join(before, "table_name", "full")
+             .select("table_name", (F.coalesce("last_id", F.lit(0))
+                                    + F.coalesce("earlier", F.lit(0))).cast("long").alias("last_id")))
+    last = kept.where(F.col("load") == last_load)
+    ranked = number_rows(last, ["table_name"], "file_id", L.POSITION, "rank")
+    rows = continue_ids(ranked, start, ["table_name"]).select(*L.ROW_COLUMNS)
+    total = per_load.groupBy("table_name").agg(F.sum("n").alias("added"))
+    after = (counters.join(total, "table_name", "full")
+             .select("table_name", (F.coalesce("last_id", F.lit(0))
+                                    + F.coalesce("added", F.lit(0))).cast("long").alias("last_id")))
+    return plan, rows, after
 
 
 def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
