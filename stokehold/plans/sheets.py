@@ -117,8 +117,10 @@ def write_edited_sheets(headers: DataFrame, rows: DataFrame, edits: DataFrame,
     base_rows = (S.kept_rows(rows, meta).join(dated.select("file_id", "added"), "file_id", "left")
                  .select("file_id", "row_idx",
                          F.when(F.col("added"), F.concat(
-                             F.transform(F.sequence(F.lit(0), F.col("n") - 1),
-                                         lambda i: F.coalesce(F.get(F.col("cells"), i), S.blank_cell())),
+                             F.when(F.col("n") > 0, F.transform(
+                                 F.sequence(F.lit(0), F.col("n") - 1),
+                                 lambda i: F.coalesce(F.get(F.col("cells"), i), S.blank_cell())))
+                             .otherwise(F.array().cast("array<struct<kind:string,value:string>>")),
                              F.array(empty_text))).otherwise(F.col("cells")).alias("cells")))
     after, _ = S.apply_edits(base_rows, meta2, edits)
     edited = S.distinct_edits(edits).select("file_id").distinct()
