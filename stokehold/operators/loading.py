@@ -252,7 +252,7 @@ def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str]
            .select(*scope, "m",
                    F.transform("m", lambda i: F.get(F.col("aligned"), i)).alias("key"),
                    F.struct(*POSITION, (F.col("m") == F.col("mask")).alias("own"),
-                            "aligned").alias("first"),
+                            F.size("aligned").alias("width")).alias("first"),
                    F.lit(False).alias("stored")))
     if stored is None:
         return inc
@@ -279,9 +279,17 @@ def new_rows(incoming: DataFrame, stored: DataFrame | None, masks: DataFrame,
     groups = (_projections(incoming, stored, scope, masks)
               .groupBy(*scope, "m", "key")
               .agg(F.min("first").alias("first"), F.max("stored").alias("any_stored")))
+    # In a row's own group the key holds exactly its supplied values, in mask
+    # order, so the aligned cells are rebuilt from (mask, key, width) instead
+    # of travelling through the shuffle a second time.
+    width = F.col("first.width")
+    cells = F.when(width > 0, F.transform(
+        F.sequence(F.lit(0), width - 1),
+        lambda i: F.when(F.array_contains("m", i),
+                         F.get(F.col("key"), (F.array_position("m", i) - 1).cast("int")))))
     return groups.where(~F.col("any_stored") & F.col("first.own")).select(
         *scope, *[F.col(f"first.{c}").alias(c) for c in POSITION],
-        F.col("first.aligned").alias("cells"))
+        F.coalesce(cells, F.array().cast("array<string>")).alias("cells"))
 
 
 def distinct_incoming(incoming: DataFrame) -> DataFrame:
