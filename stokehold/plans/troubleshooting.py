@@ -293,6 +293,22 @@ def reload_troubleshooting_tables(spark: SparkSession, folder: str) -> DataFrame
     return full_refresh(spark, grids, catalog, stored, "reload")
 
 
+def reload_from_landing_folder(spark: SparkSession, landing: str, catalog: DataFrame,
+                               stored: DataFrame) -> DataFrame:
+    """Full refresh from the Word guides found under a landing folder.
+
+    Same rules as ``reload_troubleshooting_tables``; the files are read with
+    Spark's ``binaryFile`` source instead of the landing table.
+    """
+    from stokehold.sources.landing import read_landing
+    docs = latest_word_documents(read_landing(spark, landing, "docx"))
+    extracted = materialize(spark, documents.word_tables(docs, ["file_id", "path"]), "extracted-grids")
+    write_version(extracted.where(F.col("error").isNotNull()).select("path", "error"),
+                  fresh_dir(spark, "quarantine-word-files") + "/data")
+    grids = extracted.where(F.col("error").isNull()).select(*L.POSITION, "cells")
+    return full_refresh(spark, grids, catalog, stored, "reload")
+
+
 # ------------------------------------------------------------ named-table views
 
 def view_table(spark: SparkSession, folder: str) -> DataFrame:

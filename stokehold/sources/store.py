@@ -25,17 +25,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def open_table(spark: SparkSession, path: str, schema: StructType,
-               on_mismatch: str = "raise") -> DataFrame:
+               on_mismatch: str = "raise", create: bool = False) -> DataFrame:
     """Read a stored table, checking its schema by exact names and types.
 
-    A missing location gives an empty table of ``schema``. A stored schema
-    that differs raises ``SchemaMismatch`` unless ``on_mismatch='reset'``,
-    which gives an empty table (the stored files are left untouched).
+    A missing location gives an empty table of ``schema``; with ``create``
+    an empty table is also written there, so later readers find it. A stored
+    schema that differs raises ``SchemaMismatch`` unless
+    ``on_mismatch='reset'``, which gives an empty table (the stored files are
+    left untouched).
     """
     if on_mismatch not in ("raise", "reset"):
         raise ValueError("on_mismatch must be 'raise' or 'reset'")
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        if create:
+            write_version(empty, path)
+            return spark.read.schema(schema).parquet(path)
+        return empty
     df = spark.read.parquet(path)
     found = [(f.name, f.dataType) for f in df.schema.fields]
     wanted = [(f.name, f.dataType) for f in schema.fields]

@@ -100,6 +100,9 @@ def test_open_collection_checks_schema(spark):
     root = fresh_dir(spark, "test-open")
     missing = open_table(spark, f"{root}/none", FO.FILES_SCHEMA)
     assert missing.count() == 0 and missing.schema == FO.FILES_SCHEMA
+    created = open_table(spark, f"{root}/new", FO.FILES_SCHEMA, create=True)
+    assert created.count() == 0 and os.path.isdir(f"{root}/new")
+    assert open_table(spark, f"{root}/new", FO.FILES_SCHEMA).schema == FO.FILES_SCHEMA
     spark.createDataFrame([("pdf_files", 1)], "collection string, id long").write.parquet(f"{root}/bad")
     with pytest.raises(SchemaMismatch):
         open_table(spark, f"{root}/bad", FO.FILES_SCHEMA)

@@ -52,3 +52,30 @@ def test_landing_stream_ingests_each_file_once(spark):
         fh.write(b"%PDF-b")
     out = J.stream_ingest(spark, landing.stream_landing(spark, root, "pdf"), files, state, ckpt)
     assert sorted((r["id"], r["file_name"]) for r in out.collect()) == [(4, "a.pdf"), (5, "b.pdf")]
+
+
+def test_reload_from_landing_folder(spark):
+    import io
+    import zipfile
+    from stokehold.plans.troubleshooting import reload_from_landing_folder
+
+    w = 'xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"'
+
+    def tc(text):
+        return f"<w:tc><w:p><w:r><w:t>{text}</w:t></w:r></w:p></w:tc>"
+    rows = [["Burner"], ["code", "action"], ["E1", "reset"], ["E1", "reset"], ["E2", "call"]]
+    body = "<w:tbl>" + "".join("<w:tr>" + "".join(tc(c) for c in r) + "</w:tr>" for r in rows) + "</w:tbl>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        # A made-up guide for the test.
+        zf.writestr("word/document.xml", f"<w:document {w}><w:body>{body}</w:body></w:document>")
+    root = fresh_dir(spark, "t-guides")
+    os.makedirs(f"{root}/troubleshooting/2026/05", exist_ok=True)
+    with open(f"{root}/troubleshooting/2026/05/guide.DOCX", "wb") as fh:
+        fh.write(buf.getvalue())
+    with open(f"{root}/troubleshooting/2026/05/broken.docx", "wb") as fh:
+        fh.write(b"PK\x03\x04 not really")
+    catalog = spark.createDataFrame([], "table_name string, table_ord long, headers array<string>")
+    stored = spark.createDataFrame([("Burner", 4, ["old", "x"])], "table_name string, id long, cells array<string>")
+    out = reload_from_landing_folder(spark, root, catalog, stored)
+    assert sorted(tuple(r) for r in out.collect()) == [("Burner", 5, ["E1", "reset"]), ("Burner", 6, ["E2", "call"])]
