@@ -33,11 +33,11 @@ def search_rows(catalog: DataFrame, rows: DataFrame, question: str, k: int = 10)
                           F.concat_ws(" ", "cells"))).alias("terms"))
     asked = (spark.createDataFrame([(question,)], "q string")
              .select(F.explode(terms(F.col("q"))).alias("term")).distinct())
-    n_docs = rows.join(catalog.select("table_name"), "table_name", "left_semi").count()
+    n_docs = docs.select(F.greatest(F.count(F.lit(1)), F.lit(1)).cast("double")).scalar()
     hits = (docs.select("table_name", "id", F.explode("terms").alias("term"))
             .join(F.broadcast(asked), "term"))
     idf = (hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-           .select("term", F.log(F.lit(1.0) + F.lit(float(max(n_docs, 1))) / F.col("df")).alias("idf")))
+           .select("term", F.log(F.lit(1.0) + n_docs / F.col("df")).alias("idf")))
     scores = (hits.join(F.broadcast(idf), "term").groupBy("table_name", "id")
               .agg(F.sum("idf").alias("score"), F.count(F.lit(1)).alias("matched_terms")))
     top = scores.orderBy(F.desc("score"), "table_name", "id").limit(k)

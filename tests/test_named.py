@@ -88,3 +88,20 @@ def test_distinct_estimate_within_five_percent(spark, data_root):
             assert r["distinct_estimate"] == 0 and r["stored_rows"] == 0
         else:
             assert abs(r["distinct_estimate"] - want) <= 0.05 * want
+
+
+def test_search_ranks_matching_rows_first(spark):
+    from stokehold.operators.search import search_rows
+    catalog = spark.createDataFrame([("급수펌프 소음", 1, ["증상", "조치"]), ("Burner", 2, ["code", "action"])], CAT)
+    rows = spark.createDataFrame([
+        ("급수펌프 소음", 1, ["베어링 마모", "그리스 주입"]),
+        ("급수펌프 소음", 2, ["캐비테이션", "흡입 밸브 점검"]),
+        ("Burner", 1, ["E1", "reset the flame relay"]),
+        ("Burner", 2, ["E2", "call vendor"]),
+    ], ROWS)
+    got = search_rows(catalog, rows, "급수 펌프 소음 그리스", k=3).collect()
+    assert [r["rank"] for r in got] == [1, 2, 3]
+    assert (got[0]["table_name"], got[0]["id"]) == ("급수펌프 소음", 1)
+    assert got[0]["score"] > got[1]["score"]
+    flame = search_rows(catalog, rows, "flame relay", k=1).collect()
+    assert [(r["table_name"], r["id"]) for r in flame] == [("Burner", 1)]
