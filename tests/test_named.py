@@ -100,7 +100,7 @@ def test_search_ranks_matching_rows_first(spark):
         ("Burner", 2, ["E2", "call vendor"]),
     ], ROWS)
     got = search_rows(catalog, rows, "급수 펌프 소음 그리스", k=3).collect()
-    assert [r["rank"] for r in got] == [1, 2, 3]
+    assert [r["rank"] for r in got] == [1, 2]  # rows sharing no term are not returned
     assert (got[0]["table_name"], got[0]["id"]) == ("급수펌프 소음", 1)
     assert got[0]["score"] > got[1]["score"]
     flame = search_rows(catalog, rows, "flame relay", k=1).collect()
