@@ -25,6 +25,16 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_store")
 
 
+def _write_store(files: DataFrame, path: str) -> None:
+    """Write a collection version partitioned by collection, rows sorted by id.
+
+    Sorting within the existing partitions (no shuffle) keeps each file's id
+    range tight, so a lookup by id skips row groups by their statistics; a
+    busy collection is never gathered into one task.
+    """
+    write_version(files.sortWithinPartitions("collection", "id"), path, ["collection"])
+
+
 def open_collection(spark: SparkSession, folder: str, on_mismatch: str = "raise") -> DataFrame:
     """Open the stored collections with a schema check (empty when none exist)."""
     return open_table(spark, f"{folder.rstrip('/')}/file_store.parquet", FO.FILES_SCHEMA, on_mismatch)
@@ -106,7 +116,7 @@ def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder)
     appended = FO.ingest_uploads(read_table(spark, folder, "uploads"), files)
     root = fresh_dir(spark, "ingest")
-    write_version(appended, f"{root}/file_store", ["collection"])
+    _write_store(appended, f"{root}/file_store")
     out = spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
     counters = FO.collection_counters(files.unionByName(out))
     write_version(counters, f"{root}/id_counters")
@@ -139,7 +149,7 @@ def delete_files(spark: SparkSession, folder: str) -> DataFrame:
     keys = files.where(F.col("file_data").isNull() | (F.length("file_data") == 0)).select(*FO.KEY)
     root = fresh_dir(spark, "delete-files")
     write_version(FO.collection_counters(files), f"{root}/id_counters")
-    write_version(FO.delete_files(files, keys), f"{root}/file_store", ["collection"])
+    _write_store(FO.delete_files(files, keys), f"{root}/file_store")
     return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
 
 
@@ -171,7 +181,7 @@ def replace_payloads(spark: SparkSession, folder: str) -> DataFrame:
     after, rejected = FO.replace_payloads(files, normalized_workbooks(files))
     root = fresh_dir(spark, "replace-payloads")
     write_version(rejected, f"{root}/rejected")
-    write_version(after, f"{root}/file_store", ["collection"])
+    _write_store(after, f"{root}/file_store")
     return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
 
 
@@ -182,7 +192,7 @@ def reset_collection(spark: SparkSession, folder: str, collection: str = MANUALS
     kept, counters_after = FO.reset_collection(files, collection, counters)
     root = fresh_dir(spark, "reset-collection")
     write_version(counters_after, f"{root}/id_counters")
-    write_version(kept, f"{root}/file_store", ["collection"])
+    _write_store(kept, f"{root}/file_store")
     return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
 
 
