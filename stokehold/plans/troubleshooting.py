@@ -367,6 +367,11 @@ def drop_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table_catalog")
 
 
+def duplicate_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows repeating an earlier row of their table, with the id to keep."""
+    return N.duplicate_rows(read_table(spark, folder, "table_rows"))
+
+
 def validate_named_tables(spark: SparkSession, folder: str) -> DataFrame:
     bad = N.validate_rows(read_table(spark, folder, "table_catalog"),
                           read_table(spark, folder, "table_rows"))

@@ -259,6 +259,14 @@ NAMED_TABLE_EXPORT_COUNTS = """
 SELECT c.table_name, CAST(count(r.id) AS BIGINT) AS row_count
 FROM table_catalog c LEFT JOIN table_rows r USING (table_name) GROUP BY c.table_name"""
 
+DUPLICATE_STORED_ROWS = """
+WITH g AS (
+  SELECT table_name, cells, min(id) AS kept_id, count(*) AS copies
+  FROM table_rows GROUP BY table_name, cells HAVING count(*) > 1)
+SELECT r.table_name, r.id, g.kept_id, CAST(g.copies AS BIGINT) AS copies
+FROM table_rows r JOIN g ON r.table_name = g.table_name AND r.cells IS NOT DISTINCT FROM g.cells
+WHERE r.id <> g.kept_id"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "strip_cells": STRIPPED_WORD_ROWS,
@@ -284,4 +292,5 @@ ORACLES = {
     "drop_tables": CATALOG_AFTER_DROPPING_EMPTY,
     "validate_named_tables": NAMED_ROW_PROBLEMS,
     "export_named_tables": NAMED_TABLE_EXPORT_COUNTS,
+    "duplicate_stored_rows": DUPLICATE_STORED_ROWS,
 }

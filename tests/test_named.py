@@ -105,3 +105,10 @@ def test_search_ranks_matching_rows_first(spark):
     assert got[0]["score"] > got[1]["score"]
     flame = search_rows(catalog, rows, "flame relay", k=1).collect()
     assert [(r["table_name"], r["id"]) for r in flame] == [("Burner", 1)]
+
+
+def test_duplicate_rows_treat_null_as_equal(spark):
+    rows = spark.createDataFrame([("T", 5, ["x", None]), ("T", 2, ["x", None]), ("T", 9, ["x", "None"]),
+                                  ("T", 7, ["x", None]), ("U", 1, ["x", None]), ("T", 3, ["y"])], ROWS)
+    got = sorted(tuple(r) for r in N.duplicate_rows(rows).collect())
+    assert got == [("T", 5, 2, 3), ("T", 7, 2, 3)]
