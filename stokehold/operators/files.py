@@ -259,12 +259,18 @@ def ingest_uploads(uploads: DataFrame, files: DataFrame,
 
 
 def read_landed(uploads: DataFrame, ext: str, folder: str | None = None) -> DataFrame:
-    """Landed files of one kind as name and bytes, filtering on extension only."""
+    """Landed files of one kind as name and bytes, filtering on extension only.
+
+    ``folder`` is either a path prefix ('/landing/manuals') or a landing
+    folder name ('manuals'); by default every folder counts.
+    """
     landed = distinct_landings(uploads)
     name = base_name("path")
     cond = extension_is(name, ext)
-    if folder:
+    if folder and folder.startswith("/"):
         cond = cond & F.col("path").startswith(folder.rstrip("/") + "/")
+    elif folder:
+        cond = cond & (F.element_at(F.split(F.col("path"), "/"), -4) == folder)
     return landed.where(cond).select("path", name.alias("file_name"), "landed_at",
                                      "length", "content")
 

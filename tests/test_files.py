@@ -129,3 +129,16 @@ def test_quantiles_are_observed_lengths(spark):
         target = p * len(lengths)
         assert lo - 0.01 * len(lengths) <= target <= hi + 1 + 0.01 * len(lengths)
     assert q["n"]["files"] == 0 and q["n"]["p50"] is None
+
+
+def test_read_landed_by_extension_and_folder(spark):
+    t = datetime.datetime(2026, 5, 1)
+    rows = [(p, t, t, 1, bytearray(b"x")) for p in [
+        "/landing/manuals/2026/05/_a.PDF", "/landing/manuals/2026/05/b.pdf.part",
+        "/landing/inspection/2026/05/c.pdf", "/landing/manuals/2026/05/d.docx"]]
+    uploads = spark.createDataFrame(rows * 2, "path string, modification_time timestamp, landed_at timestamp, "
+                                              "length long, content binary")
+    all_pdf = sorted(r["file_name"] for r in FO.read_landed(uploads, "pdf").collect())
+    assert all_pdf == ["_a.PDF", "c.pdf"]
+    assert [r["file_name"] for r in FO.read_landed(uploads, "pdf", "manuals").collect()] == ["_a.PDF"]
+    assert [r["file_name"] for r in FO.read_landed(uploads, "pdf", "/landing/inspection").collect()] == ["c.pdf"]
