@@ -1,0 +1 @@
+"""Reading and writing: landing folders, versioned Parquet state, DOCX/XLSX codecs run in tasks."""

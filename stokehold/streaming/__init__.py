@@ -1,0 +1 @@
+"""Structured Streaming jobs whose micro-batch output is idempotent by batch id."""
