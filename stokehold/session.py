@@ -29,6 +29,10 @@ RECOMMENDED_CONF = {
     # small, so one batch of payloads stays far below executor memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Streaming state (re-delivery keys, per-cell edit state) lives in RocksDB
+    # on local disk with bounded memory instead of on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
