@@ -142,3 +142,24 @@ def test_read_landed_by_extension_and_folder(spark):
     assert all_pdf == ["_a.PDF", "c.pdf"]
     assert [r["file_name"] for r in FO.read_landed(uploads, "pdf", "manuals").collect()] == ["_a.PDF"]
     assert [r["file_name"] for r in FO.read_landed(uploads, "pdf", "/landing/inspection").collect()] == ["c.pdf"]
+
+
+def test_landing_issues_golden(spark):
+    t = datetime.datetime(2026, 6, 1, 12, 0, 0)
+    early = t - datetime.timedelta(days=30)
+    rows = [
+        ("/landing/manuals/2026/06/ok.pdf", t, t, 4),
+        ("/landing/manuals/2026/06/.~lock.ok.pdf", t, t, 4),
+        ("/landing/manuals/2026/06/_draft.pdf", t, t, 0),
+        ("/landing/manuals/2026/06/late.pdf", early, t, 4),
+        ("/landing/manuals/2026/06/copy.pdf.part", t, t, 4),
+        ("/landing/archive/2026/06/old.pdf", t, t, 4),
+        ("/landing/troubleshooting/2026/06/guide.docx", t, t, 4),
+    ]
+    uploads = spark.createDataFrame([(p, m, l, n, bytearray(b"x" * n)) for p, m, l, n in rows] * 2,
+                                    "path string, modification_time timestamp, landed_at timestamp, "
+                                    "length long, content binary")
+    got = sorted((r["file_name"], r["stored"], r["issue"]) for r in FO.landing_issues(uploads).collect())
+    assert got == [(".~lock.ok.pdf", True, "lock_file_name"), ("_draft.pdf", True, "empty_file"),
+                   ("_draft.pdf", True, "hidden_name"), ("copy.pdf.part", False, "wrong_extension"),
+                   ("late.pdf", True, "late"), ("old.pdf", False, "unknown_folder")]
