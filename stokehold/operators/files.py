@@ -113,11 +113,14 @@ def replace_payloads(files: DataFrame, updates: DataFrame) -> tuple[DataFrame, D
 
 def reset_collection(files: DataFrame, collection: str,
                      counters: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """Empty one collection and remove its counter, so ids restart at 1."""
+    """Empty one collection and remove its counter, so ids restart at 1.
+
+    ``counters`` has (collection, last_id), as from ``collection_counters``.
+    """
     keep = files.where(F.col("collection") != collection).select(*FILE_COLUMNS)
     if counters is None:
         return keep, None
-    return keep, counters.where(F.col("scope") != collection)
+    return keep, counters.where(F.col("collection") != collection)
 
 
 def collection_counters(files: DataFrame) -> DataFrame:

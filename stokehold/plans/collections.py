@@ -188,8 +188,7 @@ def replace_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def reset_collection(spark: SparkSession, folder: str, collection: str = MANUALS) -> DataFrame:
     """Empty one collection (manuals by default) and drop its counter."""
     files = _files(spark, folder)
-    counters = FO.collection_counters(files).withColumnRenamed("collection", "scope")
-    kept, counters_after = FO.reset_collection(files, collection, counters)
+    kept, counters_after = FO.reset_collection(files, collection, FO.collection_counters(files))
     root = fresh_dir(spark, "reset-collection")
     write_version(counters_after, f"{root}/id_counters")
     _write_store(kept, f"{root}/file_store")

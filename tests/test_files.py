@@ -71,10 +71,9 @@ def test_deleted_ids_are_never_reissued(spark, files):
 
 
 def test_reset_restarts_ids(spark, files):
-    counters = FO.collection_counters(files).withColumnRenamed("collection", "scope")
-    kept, counters_after = FO.reset_collection(files, "pdf_files", counters)
+    kept, counters_after = FO.reset_collection(files, "pdf_files", FO.collection_counters(files))
     assert kept.count() == 0 and counters_after.count() == 0
-    new = FO.ingest_uploads(_upload(spark, "again.pdf"), kept).collect()
+    new = FO.ingest_uploads(_upload(spark, "again.pdf"), kept, counters_after).collect()
     assert [r["id"] for r in new] == [1]
 
 
