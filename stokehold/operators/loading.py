@@ -53,10 +53,12 @@ ROW_COLUMNS = ["table_name", "id", "cells"]
 def dedupe_grids(grids: DataFrame) -> DataFrame:
     """Exact repeated records count once; rows are clustered by source table.
 
-    Hash-partitioning by (file_id, table_idx) once lets the de-duplication,
-    the per-table aggregation and the row-to-table join reuse one shuffle. A
-    partition key is one table of one document, so its size is bounded by a
-    document, never by a hot title.
+    Used by the row views (stripped rows, shaped rows): hash-partitioning by
+    (file_id, table_idx) once lets the de-duplication and their per-table
+    join share one shuffle. A partition key is one table of one document, so
+    its size is bounded by a document, never by a hot title. The load itself
+    does not need it: repeated records give identical contributions to its
+    aggregations.
     """
     return (grids.select(*POSITION, "cells")
             .repartition(*TABLE)
