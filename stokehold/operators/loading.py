@@ -230,7 +230,7 @@ def rejects(plan: LoadPlan) -> DataFrame:
 def shaped_rows(grids: DataFrame) -> DataFrame:
     """Data rows (row_idx >= 2) of every table with at least three rows."""
     rows = dedupe_grids(grids)
-    shapes = table_shapes(rows).where(F.col("n_rows") >= 3)
+    shapes = table_shapes(grids).where(F.col("n_rows") >= 3)
     return (rows.where(F.col("row_idx") >= 2)
             .join(shapes.select(*TABLE, "title", "headers"), TABLE)
             .select(*POSITION, "title", "headers", strip_cells("cells").alias("cells")))
