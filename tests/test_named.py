@@ -112,3 +112,11 @@ def test_duplicate_rows_treat_null_as_equal(spark):
                                   ("T", 7, ["x", None]), ("U", 1, ["x", None]), ("T", 3, ["y"])], ROWS)
     got = sorted(tuple(r) for r in N.duplicate_rows(rows).collect())
     assert got == [("T", 5, 2, 3), ("T", 7, 2, 3)]
+
+
+def test_wide_table_keeps_free_text_names(spark):
+    catalog, rows = _state(spark)
+    row = {"table_name": "Pump", "headers": ["a", "A", ""]}
+    wide = N.wide_table(row, rows.unionByName(spark.createDataFrame([("Pump", 3, ["p", "q", "r"])], ROWS)))
+    assert wide.columns == ["a", "A", ""]
+    assert [tuple(r) for r in wide.collect()] == [("x", "1", None), ("p", "q", "r"), ("y", None, None)]
