@@ -51,33 +51,46 @@ def build_session(app_name: str = "stokehold", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """A path as Spark reads it: one without a scheme belongs to the default file system.
+
+    Paths on the local file system stay plain when that is the default, so
+    that Python code in tasks can open them too; any other gets its full URI.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    full = hpath.getFileSystem(conf).makeQualified(hpath).toUri()
+    default = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).getScheme()
+    if full.getScheme() != "file":
+        return full.toString()
+    return full.getPath() if default == "file" else f"file://{full.getPath()}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written state.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session is local, a fresh folder is created and registered; a cluster
-    session without the setting is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    Reads ``spark.checkpoint.dir`` from the session, else the folder set with
+    ``setCheckpointDir``. A local session with neither gets a fresh folder
+    once; a cluster session with neither is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="stokehold-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="stokehold-")
+    return resolve(spark, root).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the checkpoint root for one run's output."""
+    """A new, empty folder under the checkpoint root for one run's output."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
     return path
 
 
@@ -86,7 +99,7 @@ def read_table(spark: SparkSession, folder: str, name: str):
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -94,15 +107,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Cluster deployments ship the package with ``--py-files`` (or install
     it); a local session started from a script gets a zip of the package
-    added once, written under the checkpoint folder.
+    added once. Spark serves that file from this process to its workers.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = f"{fresh_dir(spark, 'pyfiles')}/stokehold.zip"
+    zip_path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="stokehold-py-")), "stokehold.zip")
     with zipfile.ZipFile(zip_path, "w") as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
@@ -110,19 +123,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(zip_path)
-    _SHIPPED.add(id(sc))
-
-
-def spread(df):
-    """Spread a small input over the session's cores before per-row work.
-
-    A table stored as one row group is read by one task, which would also
-    run every per-row expression before the first shuffle. When an input
-    has fewer partitions than the session has cores it is round-robin
-    repartitioned; inputs already split wider (any large table) are left as
-    read, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    _SHIPPED.add(sc.applicationId)
