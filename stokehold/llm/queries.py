@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stokehold.llm import bpe, decontamination, exact_dedup, sharding
+from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, sharding, token_counts
 from stokehold.session import read_table, ship_package
 
 SHARDS = 8
@@ -62,3 +62,34 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the first document with an equal text."""
     return exact_dedup.duplicate_groups(_documents(spark, folder))
+
+
+def _held_out(parts: int) -> Column:
+    """Documents set aside from training: every ``parts``-th by a checksum of their id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    model = language_id.train(docs.where(~_held_out(5)))
+    return language_id.identify(docs.drop("lang"), model).select(
+        "doc_id", _held_out(5).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text."""
+    return token_counts.line_tokens(_documents(spark, folder), vocabulary_path())
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    ship_package(spark)
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages, html_text.train(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose five-word shingles are 75 percent the same."""
+    return jaccard_join.similar_documents(_documents(spark, folder))
