@@ -16,12 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stokehold.llm.flat import Words, grams, lists, lower_ascii, mix, ragged, text_slices, words
+from stokehold.llm.flat import (
+    Words,
+    bit_table,
+    grams,
+    in_table,
+    lists,
+    lower_ascii,
+    mix,
+    ragged,
+    text_slices,
+    words,
+)
 from stokehold.sources.store import materialize
 
 SPAN = 10
 GRAM = 8
-FILTER_BITS = 22
 
 # Word characters are digits, letters A to Z and everything outside ASCII.
 BREAKS = np.zeros(256, bool)
@@ -90,7 +100,7 @@ def _anchors(df: DataFrame, key: str, text: str, span: int, gram: int,
                 for at, size, need in places:
                     codes = _codes(found, at, size, need)
                     if wanted is not None:
-                        at, codes = (x[wanted.value[codes >> np.uint64(64 - FILTER_BITS)]] for x in (at, codes))
+                        at, codes = (x[in_table(wanted, codes)] for x in (at, codes))
                     if not len(at):
                         continue
                     row = found.row[at]
@@ -105,19 +115,6 @@ def _anchors(df: DataFrame, key: str, text: str, span: int, gram: int,
         work, f"code long, key {kind}, at long, need long, around array<long>, before long")
 
 
-def _bit_table(items: DataFrame):
-    """The leading bits of all codes as a broadcast table of fixed size."""
-    leading = F.shiftrightunsigned("code", 64 - FILTER_BITS)
-    parts = (items.groupBy(F.shiftright(leading, 6).cast("int").alias("part"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - FILTER_BITS}) & 63 as int))"))
-                  .alias("bits")).collect())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for r in parts:
-        table[r.part] = r.bits
-    return items.sparkSession.sparkContext.broadcast(
-        np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
-
-
 def _same_words(step: int, most: int, size) -> F.Column:
     """How many words next to the k-gram are equal, going back (-1) or on (1)."""
     def place(side: str, i: int):
@@ -145,7 +142,7 @@ def contaminated_words(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     spark = docs.sparkSession
     found = materialize(spark, _anchors(items, item_key, item_text, span, gram).where("need > 0"), "item-anchors")
     short = sorted(r.need for r in found.where(F.col("need") < span).select("need").distinct().collect())
-    anchors = materialize(spark, _anchors(docs, key, text, span, gram, short, _bit_table(found)), "document-anchors")
+    anchors = materialize(spark, _anchors(docs, key, text, span, gram, short, bit_table(found, "code")), "document-anchors")
     size = F.when(F.col("d.need") == span, gram).otherwise(F.col("d.need"))
     spans = (anchors.where("need > 0").alias("d").join(found.alias("b"), ["code", "need"])
              .select(F.col("d.key").alias("key"), F.col("b.key").cast("string").alias("item"), "need", "d.at",

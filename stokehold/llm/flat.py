@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 4 << 20
@@ -171,3 +172,28 @@ def add_columns(df: DataFrame, source: str, added: str,
                 yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in keep), *compute(texts)], names)
 
     return df.mapInArrow(work, schema)
+
+
+TABLE_BITS = 22
+
+
+def bit_table(codes: DataFrame, code: str):
+    """Which leading bits occur among 64-bit codes: a broadcast table of fixed size.
+
+    Tasks drop rows by it before a join. It lets through every code of the
+    column and, when there are many, more and more others.
+    """
+    place = F.shiftrightunsigned(code, 64 - TABLE_BITS)
+    parts = (codes.select(F.shiftright(place, 6).cast("int").alias("part"),
+                          place.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+             .groupBy("part").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).collect())
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    for r in parts:
+        table[r.part] = r.bits
+    return codes.sparkSession.sparkContext.broadcast(
+        np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+
+
+def in_table(table, codes: np.ndarray) -> np.ndarray:
+    """Whether each code may be among those of the table."""
+    return table.value[codes.astype(np.uint64) >> np.uint64(64 - TABLE_BITS)]

@@ -4,14 +4,15 @@ Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a threshold. Every set is indexed by its rarest shingles only: similar
 sets must share one of them. Two relations between sets keep the work small:
 
-* Index lists are cut into blocks by position. A link needs a shared shingle
-  in the front block of one of the two sets, so a list without front entries
-  is skipped, and back entries never meet each other.
-* Each list has one leading set, and only its overlaps with the others are
-  computed. The answers of the others follow from these: sets linked to the
+* Index lists are ordered by set size and cut into blocks. The position of a
+  shingle in a set bounds the size of the partners that the set can still
+  reach; where no set reaches the next larger one, a new block begins, and
+  sets of different blocks never meet.
+* Each block has one leading set, and only its overlaps with the others are
+  looked at. The answers of the others follow from these: sets linked to the
   leader are in one component already, and for the rest the known overlaps
-  bound how much two sets can share. Only pairs that the bounds leave open
-  are compared.
+  bound how much two sets can share. Only pairs that these bounds and small
+  marks of both sets leave open are compared.
 
 So a large group of near copies costs one comparison for each copy.
 """
@@ -27,13 +28,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stokehold.llm.components import connected_components
-from stokehold.llm.flat import SPACES, Texts, grams, lists, lower_ascii, mix, text_slices, words
+from stokehold.llm.flat import (
+    SPACES,
+    Texts,
+    bit_table,
+    grams,
+    in_table,
+    lists,
+    lower_ascii,
+    mix,
+    text_slices,
+    words,
+)
 from stokehold.sources.store import materialize
 
 WORDS = 5
 PERCENT = 75
 COUNTER_BITS = 18
 PART = 1 << 12
+MARKS = 1 << 12
 
 
 def shingle_sets(texts: Texts, size: int = WORDS) -> Iterator[np.ndarray]:
@@ -86,44 +99,82 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(1 + np.maximum(above, 0))).astype(np.uint64)
 
 
-def _sets(docs: DataFrame, key: str, text: str, classes, percent: int, whole: bool) -> DataFrame:
-    """For each document its set: size, digest, number of common shingles and codes, the rarest first.
+def parity_marks(codes: np.ndarray) -> np.ndarray:
+    """For each of 4,096 places of codes, whether the set has an odd number there.
 
-    ``whole`` gives all codes, else only those that a similar set must share
-    one of. The order is the frequency class and then the code itself.
+    Sets differ by at least as many shingles as their marks by bits.
     """
+    odd = np.bincount((codes & np.uint64(MARKS - 1)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _index(docs: DataFrame, key: str, text: str, classes, percent: int) -> DataFrame:
+    """For each document the size, digest and marks of its set, how many of its shingles are
+    rare, and the rarest ones, of which any similar set must have one too."""
     kind = docs.schema[key].dataType.simpleString()
-    names = ["id", "n", "digest", "rare", "codes"]
+    names = ["id", "n", "digest", "rare", "codes", "marks"]
 
     def work(batches):
         for batch in batches:
             for texts in text_slices(batch.column(1)):
-                sizes, digests, rare, codes, kept = [], [], [], [], []
+                sizes, digests, rare, codes, marks = [], [], [], [], []
                 for own in shingle_sets(texts):
                     order = classes.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                    own = np.sort(order << np.uint64(58) | own >> np.uint64(6))
                     n = len(own)
-                    take = n if whole or not n else n - (percent * n + 99) // 100 + 1
                     sizes.append(n)
                     digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                     rare.append(int(np.count_nonzero(order == 0)))
-                    codes.append(own[:take])
-                    kept.append(take)
+                    marks.append(parity_marks(own))
+                    # The order is the frequency class and then the code itself.
+                    own = np.sort(order << np.uint64(58) | own >> np.uint64(6))
+                    codes.append(own[:n - (percent * n + 99) // 100 + 1 if n else 0])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, texts.rows), pa.array(sizes, pa.int64()),
                      pa.array(digests, pa.binary()), pa.array(rare, pa.int64()),
-                     lists(np.concatenate(codes).view(np.int64), np.array(kept))], names)
+                     lists(np.concatenate(codes).view(np.int64), np.array([len(x) for x in codes])),
+                     lists(np.concatenate(marks), np.full(texts.rows, MARKS // 64))], names)
 
     return docs.select(key, text).mapInArrow(
-        work, f"id {kind}, n long, digest binary, rare long, codes array<long>")
+        work, f"id {kind}, n long, digest binary, rare long, codes array<long>, marks array<long>")
+
+
+def _whole_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """All shingle codes of the documents whose ``id`` is wanted; texts are not shuffled."""
+    kind = docs.schema[key].dataType.simpleString()
+    table = bit_table(wanted.select(F.xxhash64("id").alias("code")), "code")
+
+    def work(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(in_table(table, batch.column(2).to_numpy())))
+            for texts in text_slices(batch.column(1)):
+                sets = list(shingle_sets(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first, texts.rows),
+                     lists(np.concatenate(sets).view(np.int64), np.array([len(x) for x in sets]))], ["id", "codes"])
+
+    found = docs.select(key, text, F.xxhash64(F.col(key))).mapInArrow(work, f"id {kind}, codes array<long>")
+    return found.join(wanted, "id", "left_semi")
+
+
+def _bounded(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """Add to pairs ``a`` and ``b`` the sizes of their sets and the most shingles they can share."""
+    first = index.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a"))
+    second = index.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"))
+    apart = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                        lambda total, x: total + x)
+    return (pairs.join(first, "a").join(second, "b")
+            .withColumn("most", F.least(F.floor((F.col("n_a") + F.col("n_b") - apart) / 2), "n_a", "n_b"))
+            .drop("marks_a", "marks_b"))
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the sizes ``n_a`` and ``n_b`` and the number of shared shingles to pairs of ids ``a`` and ``b``."""
-    first = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("codes").alias("codes_a"))
-    second = sets.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("codes").alias("codes_b"))
-    return pairs.join(first, "a").join(second, "b").withColumn(
-        "shared", F.size(F.array_intersect("codes_a", "codes_b"))).drop("codes_a", "codes_b")
+def _shared(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The exact number of shingles that pairs ``a`` and ``b`` share."""
+    spark = pairs.sparkSession
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = materialize(spark, _whole_sets(docs, key, text, materialize(spark, wanted, "compared-ids")), "compared-sets")
+    return (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
+            .select("a", "b", F.size(F.array_intersect("codes_a", "codes_b")).alias("shared")))
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -138,39 +189,44 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(shingle_counts(docs, text)))
-    index = materialize(spark, _sets(docs, key, text, classes, percent, whole=False), "shingle-index")
+    index = materialize(spark, _index(docs, key, text, classes, percent), "shingle-index")
     copies = materialize(spark, index.where("n > 0").groupBy("digest").agg(F.min("id").alias("first")), "set-copies")
     same = index.where("n > 0").select("id", "digest").join(copies, "digest").where("id != first").select("id", "first")
     same = materialize(spark, same, "same-sets")
 
-    # A link needs a shared shingle in the front block of the smaller of both sets.
-    front = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    # The place of the first shared shingle bounds the overlap, and so the size of a larger partner.
+    reach = F.floor((100 + percent) * (F.col("n") - F.col("place")) / percent) - F.col("n")
     entries = (index.where("n > 0").join(same.select("id"), "id", "left_anti")
                .select("id", "n", "rare", F.posexplode("codes").alias("place", "code"))
-               .select("code", "id", "rare", (F.col("place") < front).alias("front")))
-    ranked = Window.partitionBy("code").orderBy(F.desc("front"), "rare", "id").rowsBetween(Window.unboundedPreceding, 0)
-    led = entries.withColumns({"leader": F.first("id").over(ranked), "alive": F.first("front").over(ranked)})
-    led = (led.where("alive and id != leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b"))
-           .agg(F.max("front").alias("front")))
-    led = materialize(spark, led, "led-sets")
-
-    wanted = led.select(F.col("a").alias("id")).unionByName(led.select(F.col("b").alias("id"))).distinct()
-    chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    sets = materialize(spark, _sets(chosen, "id", "text", classes, percent, whole=True), "compared-sets")
-    enough = F.col("shared") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
-    known = materialize(spark, _overlaps(led, sets).withColumn("linked", enough), "led-overlaps")
+               .select("code", "id", "n", "rare", reach.alias("reach")))
+    by_size = Window.partitionBy("code").orderBy("n", "id")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (entries.withColumn("cut", F.coalesce(F.col("n") > F.max("reach").over(before), F.lit(False)).cast("int"))
+              .withColumn("block", F.sum("cut").over(by_size.rowsBetween(Window.unboundedPreceding, 0))))
+    ranked = Window.partitionBy("code", "block").orderBy("rare", "id").rowsBetween(Window.unboundedPreceding, 0)
+    led = blocks.withColumn("leader", F.first("id").over(ranked)).where("id != leader")
+    led = (led.groupBy(F.col("leader").alias("a"), F.col("id").alias("b"))
+           .agg(F.max(F.col("reach") >= F.col("n")).alias("front")))
+    led = materialize(spark, _bounded(led, index), "led-sets")
+
+    def enough(shared, sizes=F.col("n_a") + F.col("n_b")):
+        return shared * (100 + percent) >= percent * sizes
+
+    exact = _shared(led.where(enough(F.col("most"))), docs, key, text)
+    known = materialize(spark, led.join(exact, ["a", "b"], "left").withColumns({
+        "linked": F.coalesce(enough(F.col("shared")), F.lit(False)), "most": F.coalesce("shared", "most"),
+        "least": F.coalesce("shared", F.lit(0))}), "led-overlaps")
 
     # Of the sets with one leader, those linked to it need no more; the others may be linked to any.
     x, y = known.where("not linked").alias("x"), known.alias("y")
-    most = (F.least("x.shared", "y.shared")
-            + F.least(F.col("x.n_b") - F.col("x.shared"), F.col("y.n_b") - F.col("y.shared")))
-    total = F.col("x.n_b") + F.col("y.n_b")
-    open_pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.b") != F.col("y.b"))
-                        & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (F.col("x.front") | F.col("y.front"))
-                        & (most * (100 + percent) >= percent * total)
-                        & (F.least("x.n_b", "y.n_b") * (100 + percent) >= percent * total))
-    open_pairs = open_pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct()
-    others = _overlaps(open_pairs, sets).where(enough)
+    most = F.least("x.most", "y.most") + F.least(F.col("x.n_b") - F.col("x.least"), F.col("y.n_b") - F.col("y.least"))
+    most = F.least(most, "x.n_b", "y.n_b")
+    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.b") != F.col("y.b"))
+                   & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (F.col("x.front") | F.col("y.front"))
+                   & enough(most, F.col("x.n_b") + F.col("y.n_b")))
+    pairs = _bounded(pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct(), index)
+    pairs = materialize(spark, pairs.where(enough(F.col("most"))), "open-pairs")
+    others = _shared(pairs, docs, key, text).join(pairs, ["a", "b"]).where(enough(F.col("shared")))
 
     links = known.where("linked").select("a", "b").unionByName(others.select("a", "b"))
     found = connected_components(links.unionByName(same.select(F.col("first").alias("a"), F.col("id").alias("b"))))
