@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, sharding, token_counts
+from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, sharding, substring_dedup, token_counts
 from stokehold.session import read_table, ship_package
 
 SHARDS = 8
@@ -93,3 +93,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose five-word shingles are 75 percent the same."""
     return jaccard_join.similar_documents(_documents(spark, folder))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that occur earlier in the corpus."""
+    found = substring_dedup.remove_repeats(_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
