@@ -2,9 +2,9 @@
 
 Every string of the given length holds an anchor: a short byte string whose
 hash is the smallest in it. Equal strings have their anchors at the same
-place, so only text around equal anchors can repeat. Where the whole
-surroundings of an anchor are the same as earlier ones, they are covered. The
-different surroundings of one anchor are compared through a suffix array over
+place, so only text around equal anchors can repeat. Where all the strings of
+an anchor are the same as earlier ones, they are covered. The different
+surroundings of one anchor are compared through a suffix array over
 their texts, built by linear grouping: strings that start with the same bytes
 stand side by side in it. An anchor with very many different surroundings
 would make too long a text; its strings are grouped by their hashes instead,
@@ -26,7 +26,7 @@ from stokehold.llm.suffix_array import suffix_array
 from stokehold.sources.store import materialize
 
 LENGTH = 100
-ANCHOR = 40
+ANCHOR = 24
 CHUNK = 1 << 19
 SORTED_BYTES = 1 << 16
 CROWD = 2048
@@ -41,47 +41,69 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     return combine(values[:len(values) - (width - done)], values[width - done:]) if done < width else values
 
 
-def anchors(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors: smallest in some string of ``length`` bytes of their text."""
+def anchors(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """The anchors of all strings of ``length`` bytes: place, hash, and first and last start of its strings.
+
+    The anchor of a string is the part with the smallest hash, the last of
+    equal ones. Strings that follow each other mostly have the same.
+    """
     ends = np.repeat(texts.offsets[1:], np.diff(texts.offsets))
-    width = length - anchor + 1
-    places, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for begin in range(0, len(texts.data), CHUNK):
-        first, last = max(begin - length, 0), min(begin + CHUNK + length, len(texts.data))
-        data = texts.data[first:last]
+    low = np.uint64((1 << 20) - 1)  # more places than a chunk has
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for first in range(0, len(texts.data), CHUNK):
+        data = texts.data[first:first + CHUNK + length - 1]
         if len(data) < length:
             continue
         at = np.arange(len(data) - anchor + 1)
-        hashes = np.maximum(range_hashes(data, at, at + anchor), np.uint64(1))
-        least = _sliding(hashes, width, np.minimum)
-        least[np.arange(first, first + len(least)) + length > ends[first:first + len(least)]] = 0
-        padded = np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)])
-        found = np.flatnonzero(_sliding(padded, width, np.maximum) == hashes)
-        found = found[(found + first >= begin) & (found + first < begin + CHUNK)]
-        places.append(found + first)
-        codes.append(hashes[found])
-    return np.concatenate(places), np.concatenate(codes)
+        hashes = range_hashes(data, at, at + anchor)
+        least = _sliding(hashes & ~low | low - at.astype(np.uint64), length - anchor + 1, np.minimum)
+        starts = np.flatnonzero(np.arange(first, first + len(least)) + length <= ends[first:first + len(least)])
+        place = (low - (least[starts] & low)).astype(np.int64)
+        begin = np.flatnonzero(np.diff(place, prepend=-1))
+        stop = np.append(begin[1:], len(place)) - 1
+        place = place[begin]
+        found.append((place + first, hashes[place], starts[begin] + first, starts[stop[:len(begin)]] + first))
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _anchor_rows(docs: DataFrame, key: str, text: str, length: int, anchor: int) -> DataFrame:
-    """Each anchor with the span of its surroundings in its text and their hash."""
+    """Each anchor with the span of its strings in their text and the hash of that span."""
     kind = docs.schema[key].dataType.simpleString()
-    reach = length - anchor
 
     def work(batches):
         for batch in batches:
             for texts in text_slices(batch.column(1), 1 << 20):
-                at, codes = anchors(texts, length, anchor)
+                at, codes, start, last = anchors(texts, length, anchor)
                 row = np.searchsorted(texts.offsets, at, "right") - 1
-                start = np.maximum(at - reach, texts.offsets[row])
-                end = np.minimum(at + length, texts.offsets[row + 1])
+                end = last + length
                 around = mix(range_hashes(texts.data, start, end) + (at - start).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(codes.view(np.int64)), pa.array(around.view(np.int64)),
                      batch.column(0).take(pa.array(row + texts.first)), pa.array(start - texts.offsets[row]),
-                     pa.array((end - start).astype(np.int32))], ["code", "around", "key", "start", "size"])
+                     pa.array((end - start).astype(np.int32)), pa.array((at - start).astype(np.int32))],
+                    ["code", "around", "key", "start", "size", "lead"])
+
+    return docs.select(key, text).mapInArrow(
+        work, f"code long, around long, key {kind}, start long, size int, lead int")
 
-    return docs.select(key, text).mapInArrow(work, f"code long, around long, key {kind}, start long, size int")
+
+def _may_repeat(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
+    """Pieces that share more than the anchor with another one: most of what a repeated string needs.
+
+    A string reaches some way to the left of its anchor and the rest to the
+    right. In steps of a quarter, each split leaves bytes on both sides that
+    two equal strings have in common.
+    """
+    step = (length - anchor) // 4
+    repeated = F.lit(False)
+    for i in range(4):
+        left, right = step * (3 - i), step * i
+        code = F.when((F.col("lead") >= left) & (F.col("size") - F.col("lead") - anchor >= right), F.xxhash64(
+            F.expr(f"substring(piece, lead - {left} + 1, {left + anchor + right})")))
+        pieces = pieces.withColumn(f"side{i}", code)
+        others = F.count("*").over(Window.partitionBy("code", f"side{i}")) > 1
+        repeated = repeated | (F.col(f"side{i}").isNotNull() & others)
+    return pieces.withColumn("repeated", repeated).where("repeated").select("code", "key", "start", "piece")
 
 
 def repeated_starts(pieces: list[bytes], places: list[tuple], length: int) -> list[list[int]]:
@@ -196,7 +218,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     rows = materialize(spark, rows, "shared-anchors")
     whole = rows.where("again").select("key", "start", (F.col("start") + F.col("size")).alias("end"))
 
-    open_rows = rows.where("not again").select("code", "key", "start", "size")
+    open_rows = rows.where("not again").select("code", "key", "start", "size", "lead")
     keys = bit_table(open_rows.select(F.xxhash64("key").alias("code")), "code")
 
     def wanted(batches):
@@ -206,8 +228,9 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key).alias("hash"))
     texts = texts.mapInArrow(wanted, f"key {kind}, text string, hash long")
-    pieces = open_rows.join(texts, "key").select("code", "key", "start", F.expr(
+    pieces = open_rows.join(texts, "key").select("code", "key", "start", "size", "lead", F.expr(
         "substring(cast(text as binary), cast(start + 1 as int), size)").alias("piece"))
+    pieces = _may_repeat(pieces.repartition("code"), length, anchor)
     pieces = materialize(spark, pieces.withColumn("crowd", F.count("*").over(group) > crowd), "anchor-pieces")
     spans = whole.unionByName(_compare_pieces(pieces.where("not crowd"), length)).unionByName(
         _compare_hashes(pieces.where("crowd"), length))
