@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, sharding, substring_dedup, token_counts
+from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, lm_scoring, sharding, substring_dedup, token_counts
 from stokehold.session import read_table, ship_package
 
 SHARDS = 8
@@ -99,3 +99,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 100 bytes that occur earlier in the corpus."""
     found = substring_dedup.remove_repeats(_documents(spark, folder))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model learned from those that are not held out."""
+    return lm_scoring.score_texts(_documents(spark, folder), ~_held_out(10), vocabulary_path())
