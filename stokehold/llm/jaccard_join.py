@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stokehold.llm.components import connected_components
@@ -44,7 +44,7 @@ from stokehold.sources.store import materialize
 
 WORDS = 5
 PERCENT = 75
-COUNTER_BITS = 18
+COUNTER_BITS = 20
 PART = 1 << 12
 MARKS = 1 << 12
 
@@ -157,14 +157,18 @@ def _whole_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> Data
 
 
 def _bounded(pairs: DataFrame, index: DataFrame) -> DataFrame:
-    """Add to pairs ``a`` and ``b`` the sizes of their sets and the most shingles they can share."""
+    """Add to pairs ``a`` and ``b`` the sizes of their sets, the most shingles they can share and the marks of b."""
     first = index.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("marks").alias("marks_a"))
     second = index.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("marks").alias("marks_b"))
-    apart = F.aggregate(F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                        lambda total, x: total + x)
     return (pairs.join(first, "a").join(second, "b")
-            .withColumn("most", F.least(F.floor((F.col("n_a") + F.col("n_b") - apart) / 2), "n_a", "n_b"))
-            .drop("marks_a", "marks_b"))
+            .withColumn("most", F.least(F.floor((F.col("n_a") + F.col("n_b") - _apart("marks_a", "marks_b")) / 2),
+                                        "n_a", "n_b")).drop("marks_a"))
+
+
+def _apart(first: str, second: str) -> Column:
+    """By how many bits two marks differ."""
+    return F.aggregate(F.zip_with(first, second, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                       lambda total, x: total + x)
 
 
 def _shared(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -220,12 +224,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Of the sets with one leader, those linked to it need no more; the others may be linked to any.
     x, y = known.where("not linked").alias("x"), known.alias("y")
     most = F.least("x.most", "y.most") + F.least(F.col("x.n_b") - F.col("x.least"), F.col("y.n_b") - F.col("y.least"))
-    most = F.least(most, "x.n_b", "y.n_b")
+    total = F.col("x.n_b") + F.col("y.n_b")
     pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.b") != F.col("y.b"))
                    & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (F.col("x.front") | F.col("y.front"))
-                   & enough(most, F.col("x.n_b") + F.col("y.n_b")))
-    pairs = _bounded(pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b")).distinct(), index)
-    pairs = materialize(spark, pairs.where(enough(F.col("most"))), "open-pairs")
+                   & enough(F.least(most, "x.n_b", "y.n_b"), total)
+                   & enough((total - _apart("x.marks_b", "y.marks_b")) / 2, total))
+    pairs = materialize(spark, pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.n_b").alias("n_a"),
+                                            F.col("y.n_b").alias("n_b")).distinct(), "open-pairs")
     others = _shared(pairs, docs, key, text).join(pairs, ["a", "b"]).where(enough(F.col("shared")))
 
     links = known.where("linked").select("a", "b").unionByName(others.select("a", "b"))

@@ -18,13 +18,9 @@ from stokehold.llm.flat import Texts, add_columns, lists
 
 
 def owners(starts: np.ndarray, ends: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """The section of each token; section i reaches from ``borders[i]`` to ``borders[i + 1]``.
-
-    A token without characters of its own (part of a character that the token
-    before it began) belongs where it starts.
-    """
+    """The section of each token; section i reaches from ``borders[i]`` to ``borders[i + 1]``."""
     first = np.searchsorted(borders, starts, "right") - 1
-    last = np.searchsorted(borders, np.maximum(ends - 1, starts), "right") - 1
+    last = np.searchsorted(borders, ends - 1, "right") - 1
     for i in np.flatnonzero(first != last):
         cut = np.clip(borders[first[i]:last[i] + 2], starts[i], ends[i])
         first[i] += int(np.argmax(np.diff(cut)))
@@ -43,10 +39,11 @@ def line_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str
     def compute(texts: Texts) -> list[pa.Array]:
         codec = load_codec(vocabulary)
         ids, counts = codec.encode(texts_of(texts))
-        # Tokens cover the bytes without gaps, so both spans are places in one row of characters.
+        # Tokens cover the bytes without gaps, so both spans are places in one row of characters. A
+        # token begins in the character that holds its first byte.
         upto = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
         token_ends = np.cumsum(codec.sizes[ids])
-        starts, ends = upto[token_ends - codec.sizes[ids]], upto[token_ends]
+        starts, ends = upto[token_ends - codec.sizes[ids] + 1] - 1, upto[token_ends]
         breaks = np.flatnonzero(texts.data == 10) + 1
         breaks = breaks[~np.isin(breaks, texts.offsets)]  # a last line break opens no further line
         row = np.searchsorted(texts.offsets, breaks, "right") - 1
