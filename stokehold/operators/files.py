@@ -205,7 +205,7 @@ def duplicate_stored_files(files: DataFrame) -> DataFrame:
 
 def landing_folder(path: str = "path"):
     """The landing folder of a path laid out as <root>/<folder>/<year>/<month>/<name>."""
-    return F.lower(F.element_at(F.split(F.col(path), "/"), -4))
+    return F.lower(F.try_element_at(F.split(F.col(path), F.lit("/")), F.lit(-4)))
 
 
 def route_uploads(landed: DataFrame) -> DataFrame:
@@ -273,7 +273,7 @@ def read_landed(uploads: DataFrame, ext: str, folder: str | None = None) -> Data
     if folder and folder.startswith("/"):
         cond = cond & F.col("path").startswith(folder.rstrip("/") + "/")
     elif folder:
-        cond = cond & (F.element_at(F.split(F.col("path"), "/"), -4) == folder)
+        cond = cond & (F.try_element_at(F.split(F.col("path"), F.lit("/")), F.lit(-4)) == folder)
     return landed.where(cond).select("path", name.alias("file_name"), "landed_at",
                                      "length", "content")
 

@@ -329,14 +329,19 @@ def insert_rows(plan: LoadPlan, stored: DataFrame | None, counters: DataFrame) -
 
 
 def load(grids: DataFrame, catalog: DataFrame, stored: DataFrame,
-         clear_first: bool = True) -> tuple[LoadPlan, DataFrame]:
+         clear_first: bool = True, issued: DataFrame | None = None) -> tuple[LoadPlan, DataFrame]:
     """One load of extracted grids into the named tables.
 
     With ``clear_first`` (a full refresh) every stored row is removed before
     inserting, so rows are de-duplicated only within the load, while each
-    table's id counter continues after the largest id it had.
+    table's id counter continues after the largest id it had. ``issued``
+    (table_name, last_id) holds the counters that earlier jobs kept; ids of
+    rows that are gone by now are not issued again.
     """
     plan = plan_load(grids, catalog)
     counters = id_counters(stored)
+    if issued is not None:
+        counters = (counters.unionByName(issued.select("table_name", "last_id"))
+                    .groupBy("table_name").agg(F.max("last_id").alias("last_id")))
     matchable = None if clear_first else known_rows(stored, catalog)
     return plan, insert_rows(plan, matchable, counters)

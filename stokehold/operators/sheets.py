@@ -20,7 +20,7 @@ NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
              "nan", "null"]
 
 DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_RE = r"^[+-]?[0-9]{1,18}$"
+INTEGER_RE = r"^[+-]?[0-9]+$"
 
 def blank_cell() -> Column:
     """The (kind, value) of an absent cell."""
@@ -95,7 +95,7 @@ def _cell_class(kind: Column, value: Column) -> dict[str, Column]:
     numeric = kind.isin("number", "text") & value.rlike(DECIMAL_RE)
     return {
         "missing": missing,
-        "int": ~missing & numeric & value.rlike(INTEGER_RE),
+        "int": ~missing & numeric & value.rlike(INTEGER_RE) & value.try_cast("bigint").isNotNull(),
         "num": ~missing & numeric,
         "bool": ~missing & (kind == "boolean"),
         "dt": ~missing & (kind == "datetime"),
