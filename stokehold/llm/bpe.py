@@ -30,8 +30,8 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A space begins a new word unless white space stands on both sides of it.
 JOINED_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
-MAX_KNOWN_UNITS = 700_000
-MAX_KNOWN_WORDS = 500_000
+MAX_KNOWN_UNITS = 400_000
+MAX_KNOWN_WORDS = 300_000
 
 
 def byte_characters() -> dict[str, int]:

@@ -44,7 +44,7 @@ from stokehold.sources.store import materialize
 
 WORDS = 5
 PERCENT = 75
-COUNTER_BITS = 20
+COUNTER_BITS = 18
 PART = 1 << 12
 MARKS = 1 << 12
 
