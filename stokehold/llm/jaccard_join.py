@@ -12,7 +12,8 @@ sets must share one of them. Two relations between sets keep the work small:
   looked at. The answers of the others follow from these: sets linked to the
   leader are in one component already, and for the rest the known overlaps
   bound how much two sets can share. Only pairs that these bounds and small
-  marks of both sets leave open are compared.
+  marks of both sets leave open are compared, the closest ones first, and
+  others only if these left their sets in different components.
 
 So a large group of near copies costs one comparison for each copy.
 """
@@ -99,12 +100,12 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(1 + np.maximum(above, 0))).astype(np.uint64)
 
 
-def parity_marks(codes: np.ndarray) -> np.ndarray:
-    """For each of 4,096 places of codes, whether the set has an odd number there.
+def parity_marks(codes: np.ndarray, places: int = MARKS) -> np.ndarray:
+    """For each of some places of codes (a power of two), whether the set has an odd number there.
 
     Sets differ by at least as many shingles as their marks by bits.
     """
-    odd = np.bincount((codes & np.uint64(MARKS - 1)).astype(np.int64), minlength=MARKS) & 1
+    odd = np.bincount((codes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -139,7 +140,10 @@ def _index(docs: DataFrame, key: str, text: str, classes, percent: int) -> DataF
 
 
 def _whole_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """All shingle codes of the documents whose ``id`` is wanted; texts are not shuffled."""
+    """All shingle codes of the documents whose ``id`` is wanted, and marks as long as the set needs.
+
+    Texts are not shuffled.
+    """
     kind = docs.schema[key].dataType.simpleString()
     table = bit_table(wanted.select(F.xxhash64("id").alias("code")), "code")
 
@@ -148,11 +152,13 @@ def _whole_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> Data
             batch = batch.filter(pa.array(in_table(table, batch.column(2).to_numpy())))
             for texts in text_slices(batch.column(1)):
                 sets = list(shingle_sets(texts))
+                marks = [parity_marks(x, max(64, 1 << len(x).bit_length())) for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, texts.rows),
-                     lists(np.concatenate(sets).view(np.int64), np.array([len(x) for x in sets]))], ["id", "codes"])
+                     *(lists(np.concatenate(x).view(np.int64), np.array([len(y) for y in x])) for x in (sets, marks))],
+                    ["id", "codes", "marks"])
 
-    found = docs.select(key, text, F.xxhash64(F.col(key))).mapInArrow(work, f"id {kind}, codes array<long>")
+    found = docs.select(key, text, F.xxhash64(F.col(key))).mapInArrow(work, f"id {kind}, codes array<long>, marks array<long>")
     return found.join(wanted, "id", "left_semi")
 
 
@@ -165,20 +171,55 @@ def _bounded(pairs: DataFrame, index: DataFrame) -> DataFrame:
                                         "n_a", "n_b")).drop("marks_a"))
 
 
-def _apart(first: str, second: str) -> Column:
-    """By how many bits two marks differ."""
+def _enough(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether sets of these sizes together are similar if they share so many shingles."""
+    return shared * (100 + percent) >= percent * sizes
+
+
+def _apart(first: str | Column, second: str | Column) -> Column:
+    """By how many bits two marks of one length differ."""
     return F.aggregate(F.zip_with(first, second, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                        lambda total, x: total + x)
 
 
-def _shared(pairs: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The exact number of shingles that pairs ``a`` and ``b`` share."""
+def _folded(marks: str, length: Column) -> Column:
+    """Marks cut to ``length``, which is their own or half of it."""
+    halves = F.zip_with(F.slice(marks, F.lit(1), length), F.slice(marks, length + 1, length), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(marks) == length, F.col(marks)).otherwise(halves)
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Add a column of the sets to pairs, for ``a`` and for ``b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
+
+def _near(pairs: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a`` and ``b`` that their long marks leave open, with a ``distance``, and the sets to compare."""
     spark = pairs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = materialize(spark, _whole_sets(docs, key, text, materialize(spark, wanted, "compared-ids")), "compared-sets")
-    return (pairs.select("a", "b").join(sets.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
-            .select("a", "b", F.size(F.array_intersect("codes_a", "codes_b")).alias("shared")))
+    # Similar sets have sizes, and so marks, that differ at most by a factor of two.
+    length = F.least(F.size("marks_a"), F.size("marks_b"))
+    total = F.col("n_a") + F.col("n_b")
+    near = (_with_both(pairs.select("a", "b", "n_a", "n_b").where(_enough(F.least("n_a", "n_b"), total, percent)), sets, "marks")
+            .withColumn("apart", _apart(_folded("marks_a", length), _folded("marks_b", length)))
+            .where(_enough((total - F.col("apart")) / 2, total, percent))
+            .select("a", "b", "n_a", "n_b", (F.col("apart") / total).alias("distance")))
+    return materialize(spark, near, "near-pairs"), sets
+
+
+def _shared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the exact number of shingles that the sets ``a`` and ``b`` of each pair share."""
+    return (_with_both(pairs, sets, "codes").withColumn("shared", F.size(F.array_intersect("codes_a", "codes_b")))
+            .drop("codes_a", "codes_b"))
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """For each set the pair with the least distance."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), F.struct("distance", *pairs.drop("distance").columns).alias("pair"))
+    return ends.groupBy("id").agg(F.min("pair").alias("pair")).select("pair.*").distinct()
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -214,9 +255,9 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     led = materialize(spark, _bounded(led, index), "led-sets")
 
     def enough(shared, sizes=F.col("n_a") + F.col("n_b")):
-        return shared * (100 + percent) >= percent * sizes
+        return _enough(shared, sizes, percent)
 
-    exact = _shared(led.where(enough(F.col("most"))), docs, key, text)
+    exact = _shared(*_near(led.where(enough(F.col("most"))), docs, key, text, percent)).select("a", "b", "shared")
     known = materialize(spark, led.join(exact, ["a", "b"], "left").withColumns({
         "linked": F.coalesce(enough(F.col("shared")), F.lit(False)), "most": F.coalesce("shared", "most"),
         "least": F.coalesce("shared", F.lit(0))}), "led-overlaps")
@@ -231,12 +272,23 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                    & enough((total - _apart("x.marks_b", "y.marks_b")) / 2, total))
     pairs = materialize(spark, pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.n_b").alias("n_a"),
                                             F.col("y.n_b").alias("n_b")).distinct(), "open-pairs")
-    others = _shared(pairs, docs, key, text).join(pairs, ["a", "b"]).where(enough(F.col("shared")))
+    near, sets = _near(pairs, docs, key, text, percent)
 
-    links = known.where("linked").select("a", "b").unionByName(others.select("a", "b"))
+    # The closest partner of each set comes first. Most other pairs are then in one component already.
+    closest = materialize(spark, _shared(_closest(near), sets), "closest-pairs")
+    links = known.where("linked").select("a", "b").unionByName(closest.where(enough(F.col("shared"))).select("a", "b"))
     found = connected_components(links.unionByName(same.select(F.col("first").alias("a"), F.col("id").alias("b"))))
+    rest = near.join(closest, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        rest = (rest.join(found.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+                .withColumn(f"in_{side}", F.coalesce(f"in_{side}", side)))
+    rest = _shared(rest.where("in_a != in_b"), sets).where(enough(F.col("shared")))
+    joined = connected_components(rest.select("in_a", "in_b")).select(
+        F.col("node").alias("part"), F.col("component").alias("whole"))
+
     return (index.select("id", F.col("n").alias("n_shingles")).join(found, F.col("id") == F.col("node"), "left")
-            .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")))
+            .withColumn("part", F.coalesce("component", "id")).join(joined, "part", "left")
+            .select(F.col("id").alias(key), "n_shingles", F.coalesce("whole", "part").alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
