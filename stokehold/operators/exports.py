@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stokehold.operators import sheets as S
 from stokehold.session import ship_package
-from stokehold.sources.writers import filesystem, folder_name, write_wide_part
+from stokehold.sources.writers import filesystem, write_wide_part
 
 CHUNK_ROWS = 100_000
 # Part number of the empty file that carries a folder's schema.
@@ -38,8 +38,8 @@ def _named_chunk(table: pa.Table, root: str) -> pa.Table:
     cells = table.column("cells").to_pylist()
     columns = [[(c[i] if c is not None and i < len(c) else None) for c in cells]
                for i in range(len(headers))]
-    write_wide_part(fs, f"{base}/{folder_name(name)}", chunk, headers,
-                    ["STRING"] * len(headers), columns)
+    write_wide_part(fs, f"{base}/{table.column('table_ord')[0].as_py()}", chunk, headers,
+                    ["STRING"] * len(headers), columns, name)
     return pa.table({"table_name": [name], "row_count": [table.num_rows]},
                     schema=pa.schema([("table_name", pa.string()), ("row_count", pa.int64())]))
 
@@ -48,17 +48,21 @@ def _named_schema_parts(batches, root: str):
     fs, base = filesystem(root)
     for batch in batches:
         d = batch.to_pydict()
-        for name, headers in zip(d["table_name"], d["headers"]):
-            write_wide_part(fs, f"{base}/{folder_name(name)}", SCHEMA_PART, headers,
-                            ["STRING"] * len(headers), [[] for _ in headers])
+        for name, number, headers in zip(d["table_name"], d["table_ord"], d["headers"]):
+            write_wide_part(fs, f"{base}/{number}", SCHEMA_PART, headers,
+                            ["STRING"] * len(headers), [[] for _ in headers], name)
         yield pa.RecordBatch.from_pydict({"table_name": d["table_name"]},
                                          schema=pa.schema([("table_name", pa.string())]))
 
 
 def export_named_tables(catalog: DataFrame, rows: DataFrame, root: str) -> DataFrame:
-    """Write each catalog table to ``<root>/<quoted name>/``; report rows per table."""
+    """Write each catalog table to ``<root>/<table_ord>/``; report rows per table.
+
+    The files' metadata holds the title as ``table_name``: titles can be longer
+    than the name of a folder.
+    """
     ship_package(catalog.sparkSession)
-    cat = catalog.select("table_name", "headers")
+    cat = catalog.select("table_name", "table_ord", "headers")
     schema_written = cat.mapInArrow(partial(_named_schema_parts, root=root),
                                     "table_name string")
     data = (rows.join(cat, "table_name")

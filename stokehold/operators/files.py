@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,16 +227,21 @@ def distinct_landings(uploads: DataFrame) -> DataFrame:
     return uploads.dropDuplicates(["path", "landed_at"])
 
 
+def landing_minute() -> Column:
+    """The minute of ``landed_at`` as a number, to rank landings in parallel."""
+    return F.floor(F.unix_micros(F.col("landed_at").cast("timestamp")) / 60_000_000)
+
+
 def number_landings(keys: DataFrame, files: DataFrame, counters: DataFrame | None = None) -> DataFrame:
     """New ids for routed landing keys (path, landed_at, collection).
 
     Ids continue after each collection's last issued id, in order of
     landed_at then path. ``counters(collection, last_id)`` keeps ids of
     deleted files from being issued again; without it the largest stored id
-    counts. Numbering happens per landing day first, so a busy collection is
+    counts. Numbering happens per landing minute first, so a busy collection is
     never one window task, and only keys move through these shuffles.
     """
-    ranked = number_rows(keys.withColumn("day", F.to_date("landed_at")), ["collection"], "day",
+    ranked = number_rows(keys.withColumn("minute", landing_minute()), ["collection"], "minute",
                          ["landed_at", "path"], "rank")
     issued = collection_counters(files.select("collection", "id"))
     if counters is not None:

@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stokehold.functions.text import (
@@ -122,7 +122,7 @@ class LoadPlan:
     shapes: DataFrame        # per source table: shape, reason, target table, mapping
     schemas: DataFrame       # per title key: table_name, schema_headers, is_new, created_in
     catalog_after: DataFrame  # catalog plus the tables this load creates
-    data_rows: DataFrame     # stripped data rows of candidate tables, with ragged flag
+    data_rows: DataFrame     # data rows of candidate tables as extracted, with ragged flag
     incoming: DataFrame      # accepted rows aligned to their table (copies possible)
 
     def distinct_incoming_rows(self) -> DataFrame:
@@ -142,6 +142,17 @@ class LoadPlan:
         return cand.select(F.col("file_id").alias("load"), "table_name",
                            F.col("mask").alias("m")).select(*cols, "m").distinct()
 
+    def table_masks(self, per_load: bool = False) -> DataFrame:
+        """For each source table the masks of the table it feeds.
+
+        Rows get their masks by source table, so the rows of a hot title are
+        not gathered by that title.
+        """
+        cand = self.shapes.where((F.col("n_rows") >= 3) & F.col("reason").isNull())
+        scope = (["load"] if per_load else []) + ["table_name"]
+        return (cand.select(*TABLE, F.col("file_id").alias("load"), "table_name")
+                .join(self.masks(per_load), scope).select(*TABLE, "m"))
+
 
 def _cut(df: DataFrame, purpose: str) -> DataFrame:
     """Write a small derived frame once and read it back (ends its lineage)."""
@@ -170,12 +181,9 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
                           F.col("first.headers").alias("schema_headers"),
                           F.col("first.file_id").alias("first_file_id"),
                           F.col("first.table_idx").alias("first_table_idx")))
-    # One row per new title: ordinals come from one ordered window over that
-    # list, which is bounded by the distinct titles of a load, not its rows.
     base_ord = catalog.select(F.coalesce(F.max("table_ord"), F.lit(0))).scalar()
-    first = Window.orderBy("first_file_id", "first_table_idx")
-    new_tables = new_tables.withColumn(
-        "table_ord", (base_ord + F.row_number().over(first)).cast("long"))
+    new_tables = (number_rows(new_tables, [], "first_file_id", ["first_file_id", "first_table_idx"], "nth")
+                  .withColumn("table_ord", (base_ord + F.col("nth")).cast("long")))
     schemas = (known.withColumn("is_new", F.lit(False))
                .withColumn("created_in", F.lit(None).cast("long"))
                .unionByName(new_tables.select("title_key", "table_name", "schema_headers",
@@ -208,11 +216,10 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
     data_rows = (grids.where(F.col("row_idx") >= 2).select(*POSITION, "cells")
                  .join(candidates.select(*TABLE, "title", "headers", "table_name",
                                          "mapping", "mask"), TABLE)
-                 .withColumn("cells", strip_cells("cells"))
                  .withColumn("ragged", F.size("cells") != F.size("headers")))
     incoming = (data_rows.where(~F.col("ragged"))
                 .select(*POSITION, "table_name", "mask",
-                        F.transform("mapping", lambda m: F.when(m >= 0, F.get(F.col("cells"), m)))
+                        F.transform("mapping", lambda m: F.when(m >= 0, strip_text(F.get(F.col("cells"), m))))
                         .alias("aligned")))
     return LoadPlan(checked, schemas, catalog_after, data_rows, incoming)
 
@@ -246,9 +253,10 @@ def id_counters(stored: DataFrame) -> DataFrame:
 
 
 def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str],
-                 masks: DataFrame) -> DataFrame:
+                 plan: LoadPlan) -> DataFrame:
     """Project rows onto every supplied-column mask of their table they cover."""
-    inc = (incoming.join(masks, scope)
+    per_load = "load" in scope
+    inc = (incoming.join(plan.table_masks(per_load), TABLE)
            .where(F.forall("m", lambda i: F.get(F.col("aligned"), i).isNotNull()))
            .select(*scope, "m",
                    F.transform("m", lambda i: F.get(F.col("aligned"), i)).alias("key"),
@@ -257,7 +265,7 @@ def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str]
                    F.lit(False).alias("stored")))
     if stored is None:
         return inc
-    sto = (stored.join(masks, scope)
+    sto = (stored.join(plan.masks(per_load), scope)
            .select(*scope, "m", F.transform("m", lambda i: F.get(F.col("cells"), i)).alias("key"))
            .where(F.forall("key", lambda x: x.isNotNull()))
            .select(*scope, "m", "key", F.lit(None).cast(inc.schema["first"].dataType).alias("first"),
@@ -265,19 +273,19 @@ def _projections(incoming: DataFrame, stored: DataFrame | None, scope: list[str]
     return inc.unionByName(sto)
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame | None, masks: DataFrame,
+def new_rows(incoming: DataFrame, stored: DataFrame | None, plan: LoadPlan,
              scope: list[str] | None = None) -> DataFrame:
     """The incoming rows that no stored or earlier row of their table equals.
 
     ``scope`` lists the columns that delimit one table's de-duplication
-    (``table_name``, plus a load number when loads are replayed); ``masks``
-    holds the distinct supplied-column masks ``m`` per scope. Repeated
+    (``table_name``, plus a load number when loads are replayed); ``plan``
+    knows the supplied-column masks of each scope. Repeated
     records contribute identical values to the aggregation, so they need no
     de-duplication first. Returns ``scope`` columns, the position and the
     aligned cells of inserted rows.
     """
     scope = scope or ["table_name"]
-    groups = (_projections(incoming, stored, scope, masks)
+    groups = (_projections(incoming, stored, scope, plan)
               .groupBy(*scope, "m", "key")
               .agg(F.min("first").alias("first"), F.max("stored").alias("any_stored")))
     # In a row's own group the key holds exactly its supplied values, in mask
@@ -324,7 +332,7 @@ def assign_ids(rows: DataFrame, counters: DataFrame, scope: list[str] | None = N
 
 def insert_rows(plan: LoadPlan, stored: DataFrame | None, counters: DataFrame) -> DataFrame:
     """Inserted rows with ids: table_name, id, cells and their source position."""
-    inserted = new_rows(plan.incoming, stored, plan.masks())
+    inserted = new_rows(plan.incoming, stored, plan)
     return assign_ids(inserted, counters)
 
 

@@ -261,13 +261,21 @@ def ignored_edits(rows: DataFrame, meta: DataFrame, edits: DataFrame) -> DataFra
     base = kept_rows(rows, meta).select("file_id", "row_idx")
     inserted = edits.where(F.col("op") == "insert").select("file_id", "row_idx")
     existing = base.unionByName(inserted).distinct().withColumn("row_exists", F.lit(True))
+    # A delete has no changes of its own, and is judged as a whole.
+    deletes = (edits.where(F.col("op") == "delete").select("file_id", "row_idx", "seq")
+               .join(existing, ["file_id", "row_idx"], "left")
+               .join(meta.select("file_id", F.lit(True).alias("good_sheet")), "file_id", "left")
+               .select("file_id", "row_idx", "seq", F.lit(None).cast("string").alias("column_name"),
+                       F.when(F.col("good_sheet").isNull(), F.lit("unknown_sheet"))
+                       .when(F.col("row_exists").isNull(), F.lit("missing_row")).alias("reason"))
+               .where(F.col("reason").isNotNull()))
     return (changes.join(existing, ["file_id", "row_idx"], "left")
             .select("file_id", "row_idx", "seq", "column_name",
                     F.when(~F.col("good_sheet"), F.lit("unknown_sheet"))
                     .when(F.col("position").isNull() | (F.col("position") < 0), F.lit("unknown_column"))
                     .when(F.col("row_exists").isNull(), F.lit("missing_row"))
                     .alias("reason"))
-            .where(F.col("reason").isNotNull()))
+            .where(F.col("reason").isNotNull()).unionByName(deletes))
 
 
 def apply_edits(rows: DataFrame, meta: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,8 @@
 Each job takes a session and the folder holding ``file_store`` and
 ``uploads`` and returns a DataFrame. Jobs that change the store write the
 new version (partitioned by collection) and the id counters under the
-session's checkpoint folder and return what they wrote.
+session's checkpoint folder, or below the ``state`` folder from which the next
+job continues, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from stokehold.functions.vectorized import is_workbook
 from stokehold.operators import files as FO
-from stokehold.session import fresh_dir, read_table, ship_package
+from stokehold.session import fresh_dir, read_table, resolve, ship_package
 from stokehold.sources import documents, writers, xlsx
-from stokehold.sources.store import materialize, open_table, write_version
+from stokehold.sources.state import StoredTables, highest_ids
+from stokehold.sources.store import materialize, open_table
 
 # The collection the manuals page works on.
 MANUALS = "pdf_files"
@@ -25,24 +27,27 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_store")
 
 
-def _write_store(files: DataFrame, path: str) -> None:
-    """Write a collection version partitioned by collection, rows sorted by id.
+def _write_files(tables: StoredTables, files: DataFrame, add: bool = False) -> DataFrame:
+    """Write stored files partitioned by collection, rows sorted by id.
 
     Sorting within the existing partitions (no shuffle) keeps each file's id
     range tight, so a lookup by id skips row groups by their statistics; a
     busy collection is never gathered into one task.
     """
-    write_version(files.sortWithinPartitions("collection", "id"), path, ["collection"])
+    ordered = files.select(*FO.FILE_COLUMNS).sortWithinPartitions("collection", "id")
+    return tables.write({"file_store": ordered}, add, ["collection"])[0]
 
 
-def open_collection(spark: SparkSession, folder: str, on_mismatch: str = "raise") -> DataFrame:
-    """Open the stored collections with a schema check (empty when none exist)."""
-    return open_table(spark, f"{folder.rstrip('/')}/file_store.parquet", FO.FILES_SCHEMA, on_mismatch)
+def open_collection(spark: SparkSession, folder: str, on_mismatch: str = "raise",
+                    location: str | None = None) -> DataFrame:
+    """Open the stored collections with a schema check; create empty ones where none exist."""
+    return open_table(spark, location or f"{folder.rstrip('/')}/file_store.parquet", FO.FILES_SCHEMA, on_mismatch,
+                      create=True)
 
 
-def export_files(spark: SparkSession, folder: str) -> DataFrame:
+def export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every stored payload back out under its name, one folder per key."""
-    root = fresh_dir(spark, "exported-files")
+    root = resolve(spark, output) if output else fresh_dir(spark, "exported-files")
     return materialize(spark, writers.export_files(_files(spark, folder), root), "export-report")
 
 
@@ -50,9 +55,9 @@ def payload_base64(spark: SparkSession, folder: str) -> DataFrame:
     return FO.payload_base64(_files(spark, folder))
 
 
-def pdf_embed_html(spark: SparkSession, folder: str) -> DataFrame:
-    """Manuals view: untyped viewer markup of every non-empty manual."""
-    return FO.pdf_embed_html(_files(spark, folder), MANUALS, typed=False)
+def pdf_embed_html(spark: SparkSession, folder: str, collection: str = MANUALS, typed: bool = False) -> DataFrame:
+    """Viewer markup of a collection's files; by default the untyped one of every non-empty manual."""
+    return FO.pdf_embed_html(_files(spark, folder), collection, typed)
 
 
 def render_inspection_pdfs(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,16 +116,18 @@ def read_files(spark: SparkSession, folder: str, ext: str = "pdf", landing: str
     return FO.read_landed(read_table(spark, folder, "uploads"), ext, landing)
 
 
-def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Store every routed landing under a new id; write rows and counters."""
-    files = _files(spark, folder)
-    appended = FO.ingest_uploads(read_table(spark, folder, "uploads"), files)
-    root = fresh_dir(spark, "ingest")
-    _write_store(appended, f"{root}/file_store")
-    out = spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
-    counters = FO.collection_counters(files.unionByName(out))
-    write_version(counters, f"{root}/id_counters")
-    return out
+def ingest_uploads(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Add every routed landing to the stored files under a new id; returns the added rows.
+
+    With ``state``, the job continues from what the last one left there.
+    """
+    tables = StoredTables(spark, folder, state)
+    files, issued = tables.read("file_store"), tables.counters("file_counters")
+    added = _write_files(tables, FO.ingest_uploads(read_table(spark, folder, "uploads"), files, issued), add=True)
+    tables.write({"file_counters": highest_ids("collection", issued, FO.collection_counters(files),
+                                               FO.collection_counters(added))})
+    tables.commit()
+    return added
 
 
 def list_files(spark: SparkSession, folder: str, collection: str = MANUALS) -> DataFrame:
@@ -136,21 +143,30 @@ def valid_payloads(spark: SparkSession, folder: str, allow_empty: bool | None =
     return FO.valid_payloads(_files(spark, folder), allow_empty)
 
 
-def fetch_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Payloads for the keys the manuals listing shows."""
+def fetch_payloads(spark: SparkSession, folder: str, keys: DataFrame | None = None) -> DataFrame:
+    """Payloads for ``keys`` (collection, id); by default those the manuals listing shows."""
     files = _files(spark, folder)
-    keys = FO.list_files(files, MANUALS).select(F.lit(MANUALS).alias("collection"), "id")
+    if keys is None:
+        keys = FO.list_files(files, MANUALS).select(F.lit(MANUALS).alias("collection"), "id")
     return FO.fetch_payloads(keys, files)
 
 
-def delete_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete the stored files whose payload is missing or empty; write a new version."""
-    files = _files(spark, folder)
-    keys = files.where(F.col("file_data").isNull() | (F.length("file_data") == 0)).select(*FO.KEY)
-    root = fresh_dir(spark, "delete-files")
-    write_version(FO.collection_counters(files), f"{root}/id_counters")
-    _write_store(FO.delete_files(files, keys), f"{root}/file_store")
-    return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
+def delete_files(spark: SparkSession, folder: str, keys: DataFrame | None = None,
+                 state: str | None = None) -> DataFrame:
+    """Delete the files named by ``keys`` (collection, id); returns the files that stay.
+
+    By default those whose payload is missing or empty go. Their ids are not
+    issued again.
+    """
+    tables = StoredTables(spark, folder, state)
+    files = tables.read("file_store")
+    if keys is None:
+        keys = files.where(F.col("file_data").isNull() | (F.length("file_data") == 0)).select(*FO.KEY)
+    tables.write({"file_counters": highest_ids("collection", tables.counters("file_counters"),
+                                               FO.collection_counters(files))})
+    kept = _write_files(tables, FO.delete_files(files, keys))
+    tables.commit()
+    return kept
 
 
 def normalized_workbooks(files: DataFrame) -> DataFrame:
@@ -175,24 +191,35 @@ def _rewrite_workbook(table):
                                       ("file_data", pa.binary())]))
 
 
-def replace_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace each readable stored workbook by its normalized rewrite."""
-    files = _files(spark, folder)
-    after, rejected = FO.replace_payloads(files, normalized_workbooks(files))
-    root = fresh_dir(spark, "replace-payloads")
-    write_version(rejected, f"{root}/rejected")
-    _write_store(after, f"{root}/file_store")
-    return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
+def replace_payloads(spark: SparkSession, folder: str, updates: DataFrame | None = None,
+                     state: str | None = None) -> DataFrame:
+    """Replace payloads by ``updates`` (collection, id, file_data); returns all files.
+
+    By default each readable stored workbook is replaced by a fresh one with
+    its first sheet only. Updates are written once before they are compared.
+    """
+    tables = StoredTables(spark, folder, state)
+    files = tables.read("file_store")
+    if updates is None:
+        updates = materialize(spark, normalized_workbooks(files), "fresh-workbooks")
+    after, rejected = FO.replace_payloads(files, updates)
+    tables.write({"rejected_payloads": rejected})
+    out = _write_files(tables, after)
+    tables.commit()
+    return out
 
 
-def reset_collection(spark: SparkSession, folder: str, collection: str = MANUALS) -> DataFrame:
-    """Empty one collection (manuals by default) and drop its counter."""
-    files = _files(spark, folder)
-    kept, counters_after = FO.reset_collection(files, collection, FO.collection_counters(files))
-    root = fresh_dir(spark, "reset-collection")
-    write_version(counters_after, f"{root}/id_counters")
-    _write_store(kept, f"{root}/file_store")
-    return spark.read.parquet(f"{root}/file_store").select(*FO.FILE_COLUMNS)
+def reset_collection(spark: SparkSession, folder: str, collection: str = MANUALS,
+                     state: str | None = None) -> DataFrame:
+    """Empty one collection (manuals by default) and drop its counter; returns the other files."""
+    tables = StoredTables(spark, folder, state)
+    files = tables.read("file_store")
+    issued = highest_ids("collection", tables.counters("file_counters"), FO.collection_counters(files))
+    kept, counters = FO.reset_collection(files, collection, issued)
+    tables.write({"file_counters": counters})
+    out = _write_files(tables, kept)
+    tables.commit()
+    return out
 
 
 def derive_id_counters(spark: SparkSession, folder: str) -> DataFrame:

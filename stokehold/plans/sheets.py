@@ -186,7 +186,7 @@ def workbook_page(files: DataFrame, collection: str, ensure_date: bool) -> DataF
                     F.when(F.col("skipped"), F.lit("skipped"))
                     .when(F.col("failed"), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
                     F.when(~F.col("skipped") & F.col("failed").isNull(),
-                           F.coalesce("column_names", F.array().cast("array<string>")))
+                           F.coalesce("column_names", F.array(*[F.lit("date")] * ensure_date).cast("array<string>")))
                     .alias("column_names"),
                     F.when(~F.col("skipped") & F.col("failed").isNull(),
                            F.coalesce("data_rows", F.lit(0).cast("long")))

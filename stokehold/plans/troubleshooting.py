@@ -4,21 +4,26 @@ Each job takes a session and the folder holding the tables
 (``word_grids``, ``table_catalog``, ``table_rows``, ``row_updates``,
 ``uploads``) and returns a DataFrame. Jobs that change state also write the
 new state (catalog, rows, counters, quarantine) as new Parquet versions
-under the session's checkpoint folder, never over what they read.
+under the session's checkpoint folder, never over what they read. With
+``state`` they write below that folder, and the next job continues from it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stokehold.functions.text import lower_ascii
 from stokehold.operators import loading as L
 from stokehold.operators import named as N
+from stokehold.operators.files import landing_minute
 from stokehold.operators.numbering import continue_ids, number_rows
-from stokehold.session import fresh_dir, read_table
+from stokehold.session import fresh_dir, read_table, resolve
 from stokehold.sources import documents
-from stokehold.sources.store import materialize, write_version, write_versions
+from stokehold.sources.state import StoredTables, highest_ids
+from stokehold.sources.store import materialize, write_version
 
 
 def _state(spark: SparkSession, folder: str):
@@ -86,56 +91,49 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return ids.select(*L.POSITION, "table_name", "id")
 
 
-def insert_new_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows no stored or earlier row equals, appended with new ids.
+def insert_new_rows(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Rows no stored or earlier row equals, added to the stored ones with new ids.
 
-    Writes the appended rows, the catalog with the new tables and the id
-    counters as new versions.
+    Returns the added rows. With ``state``, the job continues from what the
+    last one left there.
     """
-    grids, catalog, stored = _state(spark, folder)
-    plan, inserted = L.load(grids, catalog, stored, clear_first=False)
-    out = materialize(spark, inserted.select(*L.ROW_COLUMNS), "inserted-rows")
-    _write_state(spark, plan.catalog_after, stored.unionByName(out), "insert")
-    return out
-
-
-def _write_state(spark: SparkSession, catalog: DataFrame, rows: DataFrame | None, purpose: str,
-                 quarantine: DataFrame | None = None, counters: DataFrame | None = None,
-                 root: str | None = None) -> str:
-    """Write a new version of the named-table state (catalog, rows, counters)."""
-    root = root or fresh_dir(spark, f"named-tables-{purpose}")
-    issued = counters if counters is not None else N.clear_tables(catalog, rows)[1]
-    writes = [(catalog, f"{root}/table_catalog", None), (issued, f"{root}/id_counters", None)]
-    if rows is not None:
-        writes.append((rows, f"{root}/table_rows", None))
-    if quarantine is not None:
-        writes.append((quarantine, f"{root}/quarantine", None))
-    write_versions(writes)
-    return root
-
-
-def full_refresh(spark: SparkSession, grids: DataFrame, catalog: DataFrame,
-                 stored: DataFrame, purpose: str) -> DataFrame:
+    tables = StoredTables(spark, folder, state)
+    catalog, stored, issued = _named_tables(tables)
+    plan, inserted = L.load(read_table(spark, folder, "word_grids"), catalog, stored, clear_first=False, issued=issued)
+    added = tables.write({"table_rows": inserted.select(*L.ROW_COLUMNS)}, add=True)[0]
+    tables.write({"table_catalog": plan.catalog_after, "table_counters": _issued_ids(issued, stored, added)})
+    tables.commit()
+    return added
+
+
+def _named_tables(tables: StoredTables) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The catalog, the stored rows and the id counters that earlier jobs kept."""
+    return tables.read("table_catalog"), tables.read("table_rows"), tables.counters("table_counters")
+
+
+def _issued_ids(issued: DataFrame | None, *rows: DataFrame) -> DataFrame:
+    """The largest id of each table in the counters and in any of the rows."""
+    return highest_ids("table_name", issued, *[L.id_counters(r) for r in rows])
+
+
+def full_refresh(tables: StoredTables, grids: DataFrame, catalog: DataFrame, stored: DataFrame,
+                 issued: DataFrame | None = None) -> DataFrame:
     """Clear every table, then load ``grids``; write and return the new rows.
 
-    The new rows are written once, straight into the new state version; the
-    counters keep each table's highest id, cleared tables included.
+    The counters keep each table's highest id, cleared tables included.
     """
-    plan, inserted = L.load(grids, catalog, stored, clear_first=True)
-    root = fresh_dir(spark, f"named-tables-{purpose}")
-    rows = inserted.select(*L.ROW_COLUMNS)
-    write_version(rows, f"{root}/table_rows")
-    out = spark.read.schema(rows.schema).parquet(f"{root}/table_rows")
-    counters = (L.id_counters(stored).unionByName(L.id_counters(out))
-                .groupBy("table_name").agg(F.max("last_id").alias("last_id")))
-    _write_state(spark, plan.catalog_after, None, purpose, L.rejects(plan), counters, root)
-    return out
+    plan, inserted = L.load(grids, catalog, stored, clear_first=True, issued=issued)
+    rows = tables.write({"table_rows": inserted.select(*L.ROW_COLUMNS)})[0]
+    tables.write({"table_catalog": plan.catalog_after, "table_quarantine": L.rejects(plan),
+                  "table_counters": _issued_ids(issued, stored, rows)})
+    tables.commit()
+    return rows
 
 
-def load_word_grids(spark: SparkSession, folder: str) -> DataFrame:
+def load_word_grids(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Flagship: full refresh of the named tables from the extracted grids."""
-    grids, catalog, stored = _state(spark, folder)
-    return full_refresh(spark, grids, catalog, stored, "load")
+    tables = StoredTables(spark, folder, state)
+    return full_refresh(tables, read_table(spark, folder, "word_grids"), *_named_tables(tables))
 
 
 def distinct_word_table_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +207,7 @@ def replay_rows(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
     """
     plan = L.plan_load(grids, catalog)
     incoming = plan.incoming.withColumn("load", F.col(load_col))
-    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
+    kept = L.new_rows(incoming, None, plan, ["load", "table_name"])
     ranked = number_rows(kept, ["table_name"], "load", ["load", *L.POSITION], "rank")
     rows = continue_ids(ranked, counters, ["table_name"]).select("load", *L.ROW_COLUMNS)
     return plan, rows
@@ -229,7 +227,7 @@ def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
     """
     plan = L.plan_load(grids, catalog)
     incoming = plan.incoming.withColumn("load", F.col(load_col))
-    kept = L.new_rows(incoming, None, plan.masks(per_load=True), ["load", "table_name"])
+    kept = L.new_rows(incoming, None, plan, ["load", "table_name"])
     if last_load is None:
         last_load = grids.select(F.max(load_col)).scalar()
     per_load = kept.groupBy("table_name", "load").agg(F.count(F.lit(1)).alias("n"))
@@ -248,13 +246,15 @@ def replay_loads(grids: DataFrame, catalog: DataFrame, counters: DataFrame,
     return plan, rows, after
 
 
-def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
+def replay_loads_in_order(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each document as its own full refresh, in file_id order; the final state."""
-    grids, catalog, stored = _state(spark, folder)
-    plan, out, counters = replay_loads(grids, catalog, L.id_counters(stored))
-    out = materialize(spark, out, "replay-rows")
-    _write_state(spark, plan.catalog_after, out, "replay", L.rejects(plan), counters)
-    return out
+    tables = StoredTables(spark, folder, state)
+    catalog, stored, issued = _named_tables(tables)
+    plan, last, counters = replay_loads(read_table(spark, folder, "word_grids"), catalog, _issued_ids(issued, stored))
+    rows = tables.write({"table_rows": last})[0]
+    tables.write({"table_catalog": plan.catalog_after, "table_quarantine": L.rejects(plan), "table_counters": counters})
+    tables.commit()
+    return rows
 
 
 # ------------------------------------------------------------ Word uploads
@@ -268,8 +268,8 @@ def latest_word_documents(uploads: DataFrame) -> DataFrame:
     """
     docx = uploads.where(F.lower("path").endswith(".docx"))
     latest = docx.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
-    ranked = latest.withColumn(
-        "file_id", F.row_number().over(Window.orderBy("landed_at", "path")).cast("long"))
+    ranked = number_rows(latest.withColumn("minute", landing_minute()), [], "minute", ["landed_at", "path"],
+                         "file_id").drop("minute")
     return ranked.join(docx.select("path", "landed_at", "content"), ["path", "landed_at"])
 
 
@@ -280,17 +280,16 @@ def extract_word_tables(spark: SparkSession, folder: str) -> DataFrame:
     return rows.dropDuplicates(["path", "table_idx", "row_idx"])
 
 
-def reload_troubleshooting_tables(spark: SparkSession, folder: str) -> DataFrame:
+def reload_troubleshooting_tables(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Full refresh from the uploaded Word guides (one batch of documents)."""
     uploads = read_table(spark, folder, "uploads")
-    catalog = read_table(spark, folder, "table_catalog")
-    stored = read_table(spark, folder, "table_rows")
+    tables = StoredTables(spark, folder, state)
     docs = latest_word_documents(uploads)
     extracted = materialize(spark, documents.word_tables(docs, ["file_id", "path"]), "extracted-grids")
     bad_files = extracted.where(F.col("error").isNotNull()).select("path", "error")
     write_version(bad_files, fresh_dir(spark, "quarantine-word-files") + "/data")
     grids = extracted.where(F.col("error").isNull()).select(*L.POSITION, "cells")
-    return full_refresh(spark, grids, catalog, stored, "reload")
+    return full_refresh(tables, grids, *_named_tables(tables))
 
 
 def reload_from_landing_folder(spark: SparkSession, landing: str, catalog: DataFrame,
@@ -306,15 +305,16 @@ def reload_from_landing_folder(spark: SparkSession, landing: str, catalog: DataF
     write_version(extracted.where(F.col("error").isNotNull()).select("path", "error"),
                   fresh_dir(spark, "quarantine-word-files") + "/data")
     grids = extracted.where(F.col("error").isNull()).select(*L.POSITION, "cells")
-    return full_refresh(spark, grids, catalog, stored, "reload")
+    return full_refresh(StoredTables(spark, landing), grids, catalog, stored)
 
 
 # ------------------------------------------------------------ named-table views
 
-def view_table(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored rows of all catalog tables, column by column."""
-    return N.view_table(read_table(spark, folder, "table_catalog"),
-                        read_table(spark, folder, "table_rows"))
+def view_table(spark: SparkSession, folder: str, names: Sequence[str] | None = None,
+               columns: Sequence[str] | None = None, state: str | None = None) -> DataFrame:
+    """Stored rows column by column; all catalog tables and columns unless some are named."""
+    tables = StoredTables(spark, folder, state)
+    return N.view_table(tables.read("table_catalog"), tables.read("table_rows"), names, columns)
 
 
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,40 +331,40 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
                               read_table(spark, folder, "table_rows"))
 
 
-def update_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+def update_table_rows(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Apply the batch of whole-row edits; write rows and rejected updates."""
-    catalog = read_table(spark, folder, "table_catalog")
-    rows = read_table(spark, folder, "table_rows")
-    after, rejected = N.update_rows(catalog, rows, read_table(spark, folder, "row_updates"))
-    root = fresh_dir(spark, "row-updates")
-    write_version(rejected, f"{root}/quarantine")
-    write_version(after, f"{root}/table_rows")
-    return spark.read.parquet(f"{root}/table_rows")
-
-
-def clear_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Clear every catalog table; rows of tables outside the catalog stay."""
-    catalog = read_table(spark, folder, "table_catalog")
-    rows = read_table(spark, folder, "table_rows")
-    remaining, counters = N.clear_tables(catalog, rows)
-    root = fresh_dir(spark, "clear-tables")
-    write_version(counters, f"{root}/id_counters")
-    write_version(remaining, f"{root}/table_rows")
-    return spark.read.parquet(f"{root}/table_rows")
-
-
-def drop_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop the catalog tables that hold no stored rows (a clean-up pass)."""
-    catalog = read_table(spark, folder, "table_catalog")
-    rows = read_table(spark, folder, "table_rows")
-    counters = L.id_counters(rows)
-    dropped = catalog.join(rows.select("table_name").distinct(), "table_name", "left_anti")
-    cat_after, rows_after, counters_after = N.drop_tables_frame(catalog, rows, dropped, counters)
-    root = fresh_dir(spark, "drop-tables")
-    write_version(rows_after, f"{root}/table_rows")
-    write_version(counters_after, f"{root}/id_counters")
-    write_version(cat_after, f"{root}/table_catalog")
-    return spark.read.parquet(f"{root}/table_catalog")
+    tables = StoredTables(spark, folder, state)
+    after, rejected = N.update_rows(tables.read("table_catalog"), tables.read("table_rows"),
+                                    read_table(spark, folder, "row_updates"))
+    rows, _ = tables.write({"table_rows": after, "rejected_updates": rejected})
+    tables.commit()
+    return rows
+
+
+def clear_tables(spark: SparkSession, folder: str, names: Sequence[str] | None = None,
+                 state: str | None = None) -> DataFrame:
+    """Clear the named tables, or every catalog table; returns the rows that stay."""
+    tables = StoredTables(spark, folder, state)
+    catalog, stored, issued = _named_tables(tables)
+    remaining, counters = N.clear_tables(catalog, stored, names, issued)
+    rows, _ = tables.write({"table_rows": remaining, "table_counters": counters})
+    tables.commit()
+    return rows
+
+
+def drop_tables(spark: SparkSession, folder: str, names: Sequence[str] | None = None,
+                state: str | None = None) -> DataFrame:
+    """Drop the named tables, or those that hold no stored rows; returns the catalog that stays."""
+    tables = StoredTables(spark, folder, state)
+    catalog, stored, issued = _named_tables(tables)
+    if names is None:
+        dropped = catalog.join(stored.select("table_name").distinct(), "table_name", "left_anti")
+    else:
+        dropped = spark.createDataFrame([(n,) for n in names], "table_name string")
+    kept, rows, counters = N.drop_tables_frame(catalog, stored, dropped, _issued_ids(issued, stored))
+    after, *_ = tables.write({"table_catalog": kept, "table_rows": rows, "table_counters": counters})
+    tables.commit()
+    return after
 
 
 def duplicate_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,10 +383,10 @@ def approx_distinct_rows_per_table(spark: SparkSession, folder: str) -> DataFram
                                   read_table(spark, folder, "table_rows"))
 
 
-def export_named_tables(spark: SparkSession, folder: str) -> DataFrame:
+def export_named_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every catalog table as its own wide Parquet table."""
     from stokehold.operators.exports import export_named_tables as export
-    root = fresh_dir(spark, "named-tables-export")
+    root = resolve(spark, output) if output else fresh_dir(spark, "named-tables-export")
     report = export(read_table(spark, folder, "table_catalog"),
                     read_table(spark, folder, "table_rows"), root)
     return materialize(spark, report, "named-tables-export-report")

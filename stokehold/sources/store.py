@@ -2,12 +2,13 @@
 
 A Parquet folder that a plan reads must never be overwritten by the same
 plan: Spark would delete the input before reading it. Every write therefore
-goes to a new version folder, and readers open the latest complete version.
+goes to a new folder; ``stokehold.sources.state`` says which ones are current.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stokehold.session import fresh_dir
@@ -43,14 +44,15 @@ def open_table(spark: SparkSession, path: str, schema: StructType,
             return spark.read.schema(schema).parquet(path)
         return empty
     df = spark.read.parquet(path)
-    found = [(f.name, f.dataType) for f in df.schema.fields]
-    wanted = [(f.name, f.dataType) for f in schema.fields]
+    # Partitioned tables have their partition columns last, so the order is free.
+    found = sorted((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    wanted = sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
     if found != wanted:
         if on_mismatch == "reset":
             return spark.createDataFrame([], schema)
         raise SchemaMismatch(f"stored schema {df.schema.simpleString()} "
                              f"differs from {schema.simpleString()}")
-    return df
+    return df.select(*[F.col(f"`{name}`") for name in schema.names])
 
 
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -89,11 +89,11 @@ def _spark_to_arrow(type_name: str) -> pa.DataType:
 
 
 def write_wide_part(fs: pafs.FileSystem, folder: str, part: int, names: list[str],
-                    types: list[str], columns: list[list]) -> None:
-    """One Parquet part file with exact column names and types."""
+                    types: list[str], columns: list[list], title: str | None = None) -> None:
+    """One Parquet part file with exact column names and types, and its table's title as metadata."""
     fields = [pa.field(n, _spark_to_arrow(t)) for n, t in zip(names, types)]
     arrays = [pa.array(col, type=f.type) for col, f in zip(columns, fields)]
-    table = pa.Table.from_arrays(arrays, schema=pa.schema(fields))
+    table = pa.Table.from_arrays(arrays, schema=pa.schema(fields, {"table_name": title} if title is not None else None))
     fs.create_dir(folder, recursive=True)
     pq.write_table(table, f"{folder}/part-{part:08d}.parquet", filesystem=fs)
 

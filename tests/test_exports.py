@@ -2,7 +2,6 @@
 
 import io
 import os
-import urllib.parse
 import zipfile
 from collections import defaultdict
 
@@ -28,17 +27,21 @@ def _read_folder(folder):
     return names, [str(f.type) for f in tables[0].schema], rows
 
 
+# Longer than a folder's name may be.
+LONG = "비어 있음 " * 40
+
+
 def test_named_tables_export_keeps_names_and_order(spark):
-    catalog = spark.createDataFrame([('6" valve', 1, ["", "a", "A", 'say "hi"']), ("비어 있음", 2, ["x"])], CAT)
+    catalog = spark.createDataFrame([('6" valve', 1, ["", "a", "A", 'say "hi"']), (LONG, 2, ["x"])], CAT)
     rows = spark.createDataFrame([('6" valve', 250001, ["1", "2", "3", "4"]), ('6" valve', 3, ["5", None, "7"]),
                                   ('6" valve', 7, ["8", "9", "10", "11"]), ("stray", 1, ["z"])], ROWS)
     root = fresh_dir(spark, "t-export-named")
     report = {r["table_name"]: r["row_count"] for r in exports.export_named_tables(catalog, rows, root).collect()}
-    assert report == {'6" valve': 3, "비어 있음": 0}
-    names, types, got = _read_folder(os.path.join(root, urllib.parse.quote('6" valve', safe="")))
+    assert report == {'6" valve': 3, LONG: 0}
+    names, types, got = _read_folder(os.path.join(root, "1"))
     assert names == ["", "a", "A", 'say "hi"'] and set(types) == {"string"}
     assert got == [("5", None, "7", None), ("8", "9", "10", "11"), ("1", "2", "3", "4")]
-    names, _, got = _read_folder(os.path.join(root, urllib.parse.quote("비어 있음", safe="")))
+    names, _, got = _read_folder(os.path.join(root, "2"))
     assert names == ["x"] and got == []
 
 

@@ -44,8 +44,7 @@ def test_clear_keeps_counters_and_other_rows(spark):
                                   "file_id long, table_idx int, row_idx int, cells array<string>")
     _, inserted = L.load(grids, catalog, rows, clear_first=False)
     assert [(r["table_name"], r["id"]) for r in inserted.collect()] == []
-    _, inserted = L.load(grids, catalog, remaining.unionByName(
-        spark.createDataFrame([("Pump", 6, ["\0", "\0"])], ROWS)), clear_first=True)
+    _, inserted = L.load(grids, catalog, remaining, clear_first=True, issued=counters)
     assert [(r["table_name"], r["id"]) for r in inserted.collect()] == [("Pump", 7)]
 
 
