@@ -216,7 +216,8 @@ def plan_load(grids: DataFrame, catalog: DataFrame, cut: bool = True) -> LoadPla
     data_rows = (grids.where(F.col("row_idx") >= 2).select(*POSITION, "cells")
                  .join(candidates.select(*TABLE, "title", "headers", "table_name",
                                          "mapping", "mask"), TABLE)
-                 .withColumn("ragged", F.size("cells") != F.size("headers")))
+                 # As a difference, so that the widths do not become a join key and cost a shuffle.
+                 .withColumn("ragged", F.size("cells") - F.size("headers") != 0))
     incoming = (data_rows.where(~F.col("ragged"))
                 .select(*POSITION, "table_name", "mask",
                         F.transform("mapping", lambda m: F.when(m >= 0, strip_text(F.get(F.col("cells"), m))))
