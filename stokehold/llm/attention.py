@@ -1,4 +1,10 @@
-"""A small causal self-attention model over class ids, in numpy."""
+"""A small causal self-attention model over token ids, in numpy.
+
+Its output is a softmax in two levels: the commonest ids have outputs of their
+own, the others share one output for each group, and a second softmax tells
+the ids of a group apart. So every id has its own probability in every
+context, at the cost of some hundred outputs a token.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +14,15 @@ import numpy as np
 
 CONTEXT = 16
 SCORED = 32
-WIDTH = 16
+WIDTH = 32
+ALONE = 160
+GROUP = 512
 
 
-def windows(classes: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+def windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
     """Overlapping windows that score every place of every sequence once.
 
-    Gives for each window the classes before each place, the places
+    Gives for each window the ids before each place, the places
     themselves, and which of them it scores: all but the ones repeated from
     the window before and those after the end. ``start`` stands before a sequence.
     """
@@ -24,44 +32,96 @@ def windows(classes: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.nd
     within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     place = within[:, None] * SCORED - CONTEXT + np.arange(CONTEXT + SCORED)
     at = offsets[row][:, None] + place
-    before = np.where(place > 0, classes[np.clip(at - 1, 0, max(len(classes) - 1, 0))], start)
+    before = np.where(place > 0, ids[np.clip(at - 1, 0, max(len(ids) - 1, 0))], start)
     scored = (place < sizes[row][:, None]) & (np.arange(CONTEXT + SCORED) >= CONTEXT)
-    return before, np.clip(at, 0, max(len(classes) - 1, 0)), scored
+    return before, np.clip(at, 0, max(len(ids) - 1, 0)), scored
+
+
+def softmax(z: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis; overwrites its argument."""
+    z -= z.max(-1, keepdims=True)
+    np.exp(z, out=z)
+    z /= z.sum(-1, keepdims=True)
+    return z
+
+
+def log_chosen(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log probability of one place in each row of a softmax; overwrites ``z``."""
+    z -= z.max(-1, keepdims=True)
+    own = z[np.arange(len(z)), chosen]
+    return own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
 
 class Attention:
-    """One attention layer with a residual path; class 0 also stands for the start."""
+    """One attention layer with a residual path; id 0 also stands for the start."""
 
-    def __init__(self, classes: int, seed: int = 0):
+    def __init__(self, size: int, seed: int = 0):
         rng = np.random.default_rng(seed)
         length, shape = CONTEXT + SCORED, (WIDTH, WIDTH)
         draw = lambda *s: (rng.standard_normal(s) * 0.1).astype(np.float32)
-        self.parts = {"embed": draw(classes, WIDTH), "place": draw(length, WIDTH), "query": draw(*shape),
-                      "key": draw(*shape), "value": draw(*shape), "out": draw(WIDTH, classes),
-                      "bias": np.zeros(classes, np.float32)}
+        groups = -(-max(size - ALONE, 0) // GROUP)
+        self.parts = {"embed": draw(size, WIDTH), "place": draw(length, WIDTH), "query": draw(*shape),
+                      "key": draw(*shape), "value": draw(*shape), "out": draw(WIDTH, ALONE + groups),
+                      "bias": np.zeros(ALONE + groups, np.float32),
+                      "inner": np.zeros((groups, WIDTH, GROUP), np.float32),
+                      "inner_bias": np.zeros((groups, GROUP), np.float32)}
         self.mask = np.triu(np.full((length, length), -1e9, np.float32), 1)
+        self._arrange(np.zeros(size, np.int64))
+
+    def _arrange(self, counts: np.ndarray) -> None:
+        """Deal the ids to outputs by their counts, and start from these as probabilities."""
+        size, p = len(counts), self.parts
+        rank = np.empty(size, np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(size)
+        rest = np.maximum(rank - ALONE, 0)
+        self.output = np.where(rank < ALONE, rank, ALONE + rest // GROUP)
+        self.inner = np.where(rank < ALONE, -1, rest % GROUP)
+        usual = counts + 0.1
+        total = np.bincount(self.output, usual, len(p["bias"]))
+        p["bias"] = np.log(np.maximum(total, 1e-30) / usual.sum()).astype(np.float32)
+        p["inner_bias"][:] = -1e9  # the last group may have places without an id
+        tail = self.inner >= 0
+        p["inner_bias"][self.output[tail] - ALONE, self.inner[tail]] = np.log(usual[tail] / total[self.output[tail]])
 
     def forward(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Log probabilities of the next class at each place, and what training needs."""
+        """What the model knows at each place, and what training needs."""
         p = self.parts
         x = p["embed"][before] + p["place"]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        a = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + self.mask
-        a = np.exp(a - a.max(-1, keepdims=True))
+        a = (q / np.float32(np.sqrt(WIDTH))) @ k.transpose(0, 2, 1)
+        a += self.mask
+        a -= a.max(-1, keepdims=True)
+        np.exp(a, out=a)
         a /= a.sum(-1, keepdims=True)
-        h = x + a @ v
-        z = h @ p["out"] + p["bias"]
-        z -= z.max(-1, keepdims=True)
-        return z - np.log(np.exp(z).sum(-1, keepdims=True)), x, q, k, v, a, h
+        return x + a @ v, x, q, k, v, a
+
+    def _grouped(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each group among the target ids, with their places."""
+        tail = np.flatnonzero(self.inner[target] >= 0)
+        group = self.output[target[tail]] - ALONE
+        tail = tail[np.argsort(group, kind="stable")]
+        found, first = np.unique(np.sort(group), return_index=True)
+        yield from zip(found.tolist(), np.split(tail, first[1:]))
 
     def gradients(self, before: np.ndarray, target: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean loss over the scored places."""
         p = self.parts
-        logs, x, q, k, v, a, h = self.forward(before)
-        dz = np.exp(logs)
-        np.put_along_axis(dz, target[..., None], np.take_along_axis(dz, target[..., None], -1) - 1, -1)
-        dz *= (scored / max(scored.sum(), 1))[..., None].astype(np.float32)
-        dh = dz @ p["out"].T
+        h, x, q, k, v, a = self.forward(before)
+        own, target = h[scored], target[scored]
+        share = np.float32(1 / max(len(target), 1))
+        dz = softmax(own @ p["out"] + p["bias"])
+        dz[np.arange(len(dz)), self.output[target]] -= 1
+        dz *= share
+        down = dz @ p["out"].T
+        inner, inner_bias = np.zeros_like(p["inner"]), np.zeros_like(p["inner_bias"])
+        for group, at in self._grouped(target):
+            d = softmax(own[at] @ p["inner"][group] + p["inner_bias"][group])
+            d[np.arange(len(at)), self.inner[target[at]]] -= 1
+            d *= share
+            down[at] += d @ p["inner"][group].T
+            inner[group], inner_bias[group] = own[at].T @ d, d.sum(0)
+        dh = np.zeros_like(h)
+        dh[scored] = down
         da = dh @ v.transpose(0, 2, 1)
         ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
@@ -70,32 +130,55 @@ class Attention:
         embed = np.zeros_like(p["embed"])
         np.add.at(embed, before.ravel(), flat(dx))
         return {"embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk),
-                "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(dz), "bias": flat(dz).sum(0)}
+                "value": flat(x).T @ flat(dv), "out": own.T @ dz, "bias": dz.sum(0),
+                "inner": inner, "inner_bias": inner_bias}
 
-    def fit(self, classes: np.ndarray, offsets: np.ndarray, steps: int = 600, batch: int = 64) -> Attention:
+    def fit(self, ids: np.ndarray, offsets: np.ndarray, steps: int = 800, batch: int = 64) -> Attention:
         """Train with Adam on random windows of the sequences."""
-        before, at, scored = windows(classes, offsets, 0)
+        before, at, scored = windows(ids, offsets, 0)
         if not len(before):
             return self
-        usual = np.bincount(classes, minlength=len(self.parts["bias"])) + 0.5
-        self.parts["bias"] = np.log(usual / usual.sum()).astype(np.float32)
+        self._arrange(np.bincount(ids, minlength=len(self.output)))
         rng = np.random.default_rng(1)
         mean = {k: np.zeros_like(x) for k, x in self.parts.items()}
         square = {k: np.zeros_like(x) for k, x in self.parts.items()}
         for step in range(1, steps + 1):
             use = rng.integers(0, len(before), batch)
-            for k, g in self.gradients(before[use], classes[at[use]], scored[use]).items():
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                square[k] = 0.99 * square[k] + 0.01 * g * g
-                rate = 0.01 * (1 - step / (steps + 1))
-                self.parts[k] = (self.parts[k] - rate * (mean[k] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+            rate = np.float32(0.01 * (1 - step / (steps + 1)))
+            for k, g in self.gradients(before[use], ids[at[use]], scored[use]).items():
+                mean[k] *= np.float32(0.9)
+                mean[k] += np.float32(0.1) * g
+                g *= g
+                g *= np.float32(0.01)
+                square[k] *= np.float32(0.99)
+                square[k] += g
+                np.sqrt(square[k], out=g)
+                g += np.float32(1e-7)
+                np.divide(mean[k], g, out=g)
+                g *= rate * np.float32(np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
+                self.parts[k] -= g
         return self
 
-    def log_probabilities(self, classes: np.ndarray, offsets: np.ndarray, batch: int = 512) -> Iterator[tuple]:
-        """Places and natural log probabilities of their classes, each place once."""
-        before, at, scored = windows(classes, offsets, 0)
-        for i in range(0, len(before), batch):
-            use = scored[i:i + batch]
-            places = at[i:i + batch][use]
-            yield places, self.forward(before[i:i + batch])[0][use][np.arange(len(places)), classes[places]]
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 32, turn: int = 256) -> np.ndarray:
+        """The natural log probability of every id after those before it.
+
+        Small batches stay in the processor's cache; groups are looked at once in a ``turn`` of them.
+        """
+        p = self.parts
+        before, at, scored = windows(ids, offsets, 0)
+        out = np.zeros(len(ids))
+        for first in range(0, len(before), batch * turn):
+            known = []
+            for i in range(first, min(first + batch * turn, len(before)), batch):
+                use = scored[i:i + batch]
+                own, places = self.forward(before[i:i + batch])[0][use], at[i:i + batch][use]
+                z = own @ p["out"]
+                z += p["bias"]
+                out[places] = log_chosen(z, self.output[ids[places]])
+                known.append((own, places))
+            own, places = (np.concatenate(x) for x in zip(*known))
+            target = ids[places]
+            for group, rows in self._grouped(target):
+                z = own[rows] @ p["inner"][group] + p["inner_bias"][group]
+                out[places[rows]] += log_chosen(z, self.inner[target[rows]])
+        return out

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
@@ -196,13 +197,20 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of tokens of each text."""
+        return self._encode_units(map(self.units, texts))
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words without spaces, each as it is encoded after a space."""
+        return self._encode_units((word,) for word in words)
+
+    def _encode_units(self, texts: Iterable[Iterable]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > MAX_KNOWN_UNITS:
             self._forget()
         get = self.known.__getitem__
         numbers, counts = array("q"), []
-        for text in texts:
+        for units in texts:
             before = len(numbers)
-            numbers.extend(map(get, self.units(text)))
+            numbers.extend(map(get, units))
             counts.append(len(numbers) - before)
         numbers, ends, ids = (np.array(x) for x in (numbers, self.known_ends, self.known_ids))
         starts = ends[numbers] if len(numbers) else np.zeros(0, np.int64)
