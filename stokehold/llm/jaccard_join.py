@@ -9,9 +9,9 @@ sets must share one of them. Two relations between sets keep the work small:
   reach; where no set reaches the next larger one, a new block begins, and
   sets of different blocks never meet.
 * Each block has one leading set, and only its overlaps with the others are
-  looked at. The answers of the others follow from these: sets linked to the
-  leader are in one component already, and for the rest the known overlaps
-  bound how much two sets can share. Only pairs that these bounds and small
+  looked at. The answers of the others follow from these: sets linked to one
+  leader, here or in another block, are in one component already, and for the
+  rest the known overlaps bound how much two sets can share. Only pairs that these bounds and small
   marks of both sets leave open are compared, the closest ones first, and
   others only if these left their sets in different components.
 
@@ -222,6 +222,25 @@ def _closest(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.min("pair").alias("pair")).select("pair.*").distinct()
 
 
+def _open_pairs(known: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` of sets with one leader that may be similar and are in different components.
+
+    Sets linked to the leader need no more; the others may be linked to any.
+    A set that another leader has connected to its family isn't compared within it.
+    """
+    known = (known.join(components.select(F.col("node").alias("b"), F.col("component").alias("in_b")), "b", "left")
+             .withColumn("in_b", F.coalesce("in_b", "b")))
+    x, y = known.where("not linked").alias("x"), known.alias("y")
+    most = F.least("x.most", "y.most") + F.least(F.col("x.n_b") - F.col("x.least"), F.col("y.n_b") - F.col("y.least"))
+    total = F.col("x.n_b") + F.col("y.n_b")
+    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.in_b") != F.col("y.in_b"))
+                   & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (F.col("x.front") | F.col("y.front"))
+                   & _enough(F.least(most, "x.n_b", "y.n_b"), total, percent)
+                   & _enough((total - _apart("x.marks_b", "y.marks_b")) / 2, total, percent))
+    return pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.n_b").alias("n_a"),
+                        F.col("y.n_b").alias("n_b")).distinct()
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """For each document the size of its shingle set and its component of links.
 
@@ -262,21 +281,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         "linked": F.coalesce(enough(F.col("shared")), F.lit(False)), "most": F.coalesce("shared", "most"),
         "least": F.coalesce("shared", F.lit(0))}), "led-overlaps")
 
-    # Of the sets with one leader, those linked to it need no more; the others may be linked to any.
-    x, y = known.where("not linked").alias("x"), known.alias("y")
-    most = F.least("x.most", "y.most") + F.least(F.col("x.n_b") - F.col("x.least"), F.col("y.n_b") - F.col("y.least"))
-    total = F.col("x.n_b") + F.col("y.n_b")
-    pairs = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.b") != F.col("y.b"))
-                   & (F.col("y.linked") | (F.col("x.b") < F.col("y.b"))) & (F.col("x.front") | F.col("y.front"))
-                   & enough(F.least(most, "x.n_b", "y.n_b"), total)
-                   & enough((total - _apart("x.marks_b", "y.marks_b")) / 2, total))
-    pairs = materialize(spark, pairs.select(F.col("x.b").alias("a"), F.col("y.b").alias("b"), F.col("x.n_b").alias("n_a"),
-                                            F.col("y.n_b").alias("n_b")).distinct(), "open-pairs")
+    begun = materialize(spark, connected_components(known.where("linked").select("a", "b")), "led-components")
+    pairs = materialize(spark, _open_pairs(known, begun, percent), "open-pairs")
     near, sets = _near(pairs, docs, key, text, percent)
 
     # The closest partner of each set comes first. Most other pairs are then in one component already.
     closest = materialize(spark, _shared(_closest(near), sets), "closest-pairs")
-    links = known.where("linked").select("a", "b").unionByName(closest.where(enough(F.col("shared"))).select("a", "b"))
+    links = begun.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(
+        closest.where(enough(F.col("shared"))).select("a", "b"))
     found = connected_components(links.unionByName(same.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     rest = near.join(closest, ["a", "b"], "left_anti")
     for side in ("a", "b"):
