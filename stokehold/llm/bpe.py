@@ -11,7 +11,6 @@ Decoding copies the bytes of each token out of one buffer by an offset table.
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
@@ -23,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from stokehold.llm.flat import Texts, add_columns, lists, ragged
+from stokehold.llm.unit_cache import UnitCache
 
 # The split rule of byte-level vocabularies, as published with their files.
 # White space is spelled out: the property White_Space, without the separators U+001C to U+001F.
@@ -31,8 +31,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A space begins a new word unless white space stands on both sides of it.
 JOINED_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
-MAX_KNOWN_UNITS = 400_000
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_PAIRS = 600_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -46,18 +45,6 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Units(dict):
-    """Unit of text -> its number; units not seen before are encoded on first use."""
-
-    def __init__(self, learn):
-        super().__init__()
-        self.learn = learn
-
-    def __missing__(self, unit):
-        self[unit] = number = self.learn(unit)
-        return number
-
-
 class BytePairCodec:
     """Encoder and decoder of one byte-level vocabulary file (``tokenizers`` JSON)."""
 
@@ -97,27 +84,17 @@ class BytePairCodec:
         self.blob = np.frombuffer(b"".join(self.tokens), np.uint8)
         self.sizes = np.array(self.lengths, np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = _Units(self._learn)
-        self.known_words: dict[str, bytes] = {}
-        self.known_ids, self.known_ends = array("i"), array("q", [0])
+        self.known = UnitCache(self._learn)
 
-    def _learn(self, unit) -> int:
+    def _learn(self, unit) -> Iterable[int]:
         """Encode a unit: a string follows a space, a tuple holds plain text or a special id."""
         if isinstance(unit, tuple) and isinstance(unit[0], int):
-            self.known_ids.append(unit[0])
-        else:
-            for word in WORDS.findall(unit[0] if isinstance(unit, tuple) else " " + unit):
-                ids = self.known_words.get(word)
-                if ids is None:
-                    ids = array("i", self.encode_word(word.encode())).tobytes()
-                    if len(self.known_words) < MAX_KNOWN_WORDS:
-                        self.known_words[word] = ids
-                self.known_ids.frombytes(ids)
-        self.known_ends.append(len(self.known_ids))
-        return len(self.known_ends) - 2
+            return unit
+        text = unit[0] if isinstance(unit, tuple) else " " + unit
+        words = WORDS.findall(text)
+        if words == [text]:
+            return self.encode_word(text.encode())
+        return chain.from_iterable([self.known.ids_of(w[1:] if w[0] == " " else (w,)) for w in words])
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens keeps the border between them.
@@ -143,7 +120,7 @@ class BytePairCodec:
                 before, b = self.rank[b] + 1, self.halves[b][0]
             else:
                 break
-        if len(self.fits) > 2_000_000:
+        if len(self.fits) > MAX_KNOWN_PAIRS:
             self.fits.clear()
         self.fits[key] = kept
         return kept
@@ -197,28 +174,11 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the number of tokens of each text."""
-        return self._encode_units(map(self.units, texts))
+        return self.known.texts(map(self.units, texts))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for words without spaces, each as it is encoded after a space."""
-        return self._encode_units((word,) for word in words)
-
-    def _encode_units(self, texts: Iterable[Iterable]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > MAX_KNOWN_UNITS:
-            self._forget()
-        get = self.known.__getitem__
-        numbers, counts = array("q"), []
-        for units in texts:
-            before = len(numbers)
-            numbers.extend(map(get, units))
-            counts.append(len(numbers) - before)
-        numbers, ends, ids = (np.array(x) for x in (numbers, self.known_ends, self.known_ids))
-        starts = ends[numbers] if len(numbers) else np.zeros(0, np.int64)
-        sizes = (ends[numbers + 1] - starts) if len(numbers) else starts
-        upto = np.concatenate([[0], np.cumsum(sizes)])
-        borders = upto[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-        out = ids[ragged(starts, sizes)] if len(starts) else np.zeros(0, np.int32)
-        return out.astype(np.int32), np.diff(borders)
+        return self.known.texts((word,) for word in words)
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of consecutive runs of token ids; bytes that are no UTF-8 become U+FFFD."""

@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stokehold.llm import bpe, decontamination, exact_dedup, html_text, jaccard_join, language_id, lm_scoring, sharding, substring_dedup, token_counts
+from stokehold.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    html_text,
+    importance_sampling,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    sharding,
+    spelling_variants,
+    substring_dedup,
+    token_counts,
+    token_files,
+)
 from stokehold.session import read_table, ship_package
 
 SHARDS = 8
@@ -22,9 +36,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def vocabulary_path() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary file, the byte-level one unless named, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _sha256_of_list(values: str | Column) -> Column:
@@ -104,3 +118,23 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is to a model learned from those that are not held out."""
     return lm_scoring.score_texts(_documents(spark, folder), ~_held_out(10), vocabulary_path())
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that texts with the words of benchmark items are likelier."""
+    return importance_sampling.draw(_documents(spark, folder), read_table(spark, folder, "benchmark"),
+                                    percent=10, seed=2024, longest=1)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, as read back from token files."""
+    files = token_files.write_token_files(_documents(spark, folder), vocabulary_path("word_bpe_49k.json"), end_id=2)
+    return token_files.read_token_files(files).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """Every frequent word of some documents, with the far more frequent word that it may misspell."""
+    ship_package(docs.sparkSession)
+    return spelling_variants.variant_groups(spelling_variants.frequent_words(docs)).select(
+        "word", "form", "root", "n", "n_near", "form_n")
