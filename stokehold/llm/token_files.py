@@ -17,8 +17,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stokehold.llm.flat import text_slices
+from stokehold.llm.bpe import byte_characters
+from stokehold.llm.flat import Texts, text_slices
 from stokehold.llm.unit_cache import UnitCache
 from stokehold.session import fresh_dir
 from stokehold.sources.store import materialize
 from stokehold.sources.writers import filesystem
 
 MAGIC = b"tokens01"
+SIGNS = tuple(".,;:!?")
+# A to Z in lower case, tab to carriage return as spaces.
+PLAIN_BYTES = bytes(32 if 9 <= b <= 13 else b for b in range(256)).lower()
 RANK_BITS = 512
 BLOCK_IDS = 1 << 20
 FILE_IDS = 1 << 24
@@ -146,28 +151,58 @@ class TokenFile:
         return values
 
 
-@lru_cache(maxsize=2)
-def load_encoder(vocabulary: str) -> UnitCache:
-    """The encoder of a vocabulary file whose tokens never hold white space; one in each Python worker.
+class WordEncoder:
+    """Encoder for a vocabulary that ignores case and white space and keeps letters apart from signs.
 
-    Such a text can be cut at every space, and pieces seen before are not
-    encoded again.
+    Such texts can be lower-cased and cut at every space, and a sign after a
+    letter or digit can be cut off. Pieces seen before are not encoded
+    again, and plain words need no more than the merges.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
-    from tokenizers import Tokenizer
 
-    library = Tokenizer.from_file(vocabulary)
-    library.no_padding()
-    library.no_truncation()
-    return UnitCache(lambda piece: library.encode(piece, add_special_tokens=False).ids)
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task on each core
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_file(vocabulary)
+        self.library.no_padding()
+        self.library.no_truncation()
+        self.model = self.library.model
+        self.special = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
+        self.character = {byte: character for character, byte in byte_characters().items()}
+        self.known = UnitCache(self._encode)
+
+    def _encode(self, piece: str) -> Iterable[int]:
+        if piece.isalpha() and piece == piece.lower() and is_normalized("NFC", piece):
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(self.character)
+            return [token.id for token in self.model.tokenize(piece)]
+        if piece[-1:] in SIGNS and piece[-2:-1].isalnum():
+            return self.known.ids_of(piece[:-1]) + self.known.ids_of(piece[-1])
+        return self.library.encode(piece, add_special_tokens=False).ids
+
+    def _pieces(self, text: bytes) -> list[str]:
+        plain = text.translate(PLAIN_BYTES)
+        # Special tokens are matched in the case they are written in.
+        return (text if any(s in plain for s in self.special) else plain).decode().split(" ")
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and the number of tokens of each text."""
+        data, cuts = texts.data.tobytes(), texts.offsets.tolist()
+        return self.known.texts(self._pieces(data[a:b]) for a, b in zip(cuts, cuts[1:]))
+
+
+@lru_cache(maxsize=2)
+def load_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a vocabulary file, built once in each Python worker."""
+    return WordEncoder(vocabulary)
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str | None = None,
                       key: str = "doc_id", text: str = "text", file_ids: int = FILE_IDS) -> DataFrame:
     """Encode whole texts and write them as token files in ascending order of their keys.
 
-    ``vocabulary`` names a file of the tokenizers library that drops white
-    space. Each document ends with ``end_id``; a null or empty text is that id
+    ``vocabulary`` names a file of the tokenizers library of the kind that
+    ``WordEncoder`` takes. Each document ends with ``end_id``; a null or empty text is that id
     alone. Null keys come first, rows of an equal key in any order. Returns one
     row per file: ``path``, ``documents``, ``n_ids`` and ``start``, the number
     of ids in all files before it. Without documents there are no files.
@@ -198,9 +233,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, folder: str
 
         for batch in batches:
             for texts in text_slices(batch.column(1)):
-                data, cuts = texts.data.tobytes(), texts.offsets.tolist()
-                found, counts = load_encoder(vocabulary).texts(
-                    data[a:b].decode().split(" ") for a, b in zip(cuts, cuts[1:]))
+                found, counts = load_encoder(vocabulary).encode(texts)
                 keys += batch.column(0)[texts.first:texts.first + texts.rows].to_pylist()
                 ids.append(np.insert(found, np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
