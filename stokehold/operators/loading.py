@@ -70,7 +70,7 @@ def stripped_rows(grids: DataFrame) -> DataFrame:
 
 
 def table_shapes(grids: DataFrame) -> DataFrame:
-    """One row per extracted table: row count, title, unique headers, title key.
+    """One row per extracted table: rows, data rows (after the headers), title, unique headers, title key.
 
     Repeated records count once. Rows are hash-partitioned by source table
     once, carrying only the keys and the cells of rows 0 and 1; the
@@ -82,11 +82,12 @@ def table_shapes(grids: DataFrame) -> DataFrame:
     per_row = keyed.groupBy(*POSITION).agg(F.max("head").alias("head"))
     agg = per_row.groupBy(*TABLE).agg(
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("row_idx") >= 2).alias("n_data"),
         F.max(F.when(F.col("row_idx") == 0, F.get(F.col("head"), 0))).alias("raw_title"),
         F.max(F.when(F.col("row_idx") == 1, F.col("head"))).alias("raw_headers"))
     title = strip_text(F.coalesce(F.col("raw_title"), F.lit("")))
     return agg.select(
-        *TABLE, F.col("n_rows").cast("long").alias("n_rows"),
+        *TABLE, F.col("n_rows").cast("long").alias("n_rows"), "n_data",
         title.alias("title"),
         lower_ascii(title).alias("title_key"),
         unique_headers(strip_cells("raw_headers")).alias("headers"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stokehold.operators import exports
 from stokehold.operators import sheets as S
+from stokehold.operators.changes import changed_cells
 from stokehold.session import fresh_dir, read_table, ship_package
 from stokehold.sources import documents, writers
 from stokehold.sources.store import materialize, write_version
@@ -78,6 +79,11 @@ def sheet_edit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return S.edit_conflicts(S.sheet_meta(headers, rows), read_table(spark, folder, "sheet_edits"))
 
 
+def sheet_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sheet cell that the batch of edits really changes, old value beside new."""
+    return changed_cells(*_sheets(spark, folder), read_table(spark, folder, "sheet_edits"))
+
+
 def _encode_sheet(table: pa.Table, root: str | None) -> pa.Table:
     d = table.sort_by("row_idx").to_pydict()
     names = d["names"][0]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from stokehold.functions.text import lower_ascii
 from stokehold.operators import loading as L
 from stokehold.operators import named as N
+from stokehold.operators import playbook as P
+from stokehold.operators.changes import changed_contents
 from stokehold.operators.files import landing_minute
 from stokehold.operators.numbering import continue_ids, number_rows
 from stokehold.session import fresh_dir, read_table, resolve
@@ -136,6 +138,17 @@ def load_word_grids(spark: SparkSession, folder: str, state: str | None = None)
     return full_refresh(tables, read_table(spark, folder, "word_grids"), *_named_tables(tables))
 
 
+def reload_changes(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Preview a full refresh: the contents it would add to or remove from each named table.
+
+    Nothing stored changes. With ``state``, the refresh is compared with what
+    the last job left there.
+    """
+    catalog, stored, issued = _named_tables(StoredTables(spark, folder, state))
+    plan, loaded = L.load(read_table(spark, folder, "word_grids"), catalog, stored, clear_first=True, issued=issued)
+    return changed_contents(L.known_rows(stored, catalog), loaded, plan.catalog_after)
+
+
 def distinct_word_table_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct entries of each table in the grids, as if nothing were stored."""
     grids = read_table(spark, folder, "word_grids")
@@ -144,19 +157,24 @@ def distinct_word_table_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_summary_per_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Per table after a full refresh: rows offered, rejected, stored, duplicates."""
+    """Per table after a full refresh: rows offered, rejected, stored, duplicates.
+
+    Every data row whose title has a table in the new catalog is offered to
+    it, also if its source table is refused as a whole. Such rows are counted
+    from the per-table frame; only ragged rows need the rows themselves.
+    """
     grids, catalog, stored = _state(spark, folder)
     plan, inserted = L.load(grids, catalog, stored, clear_first=True)
-    offered = plan.distinct_data_rows().groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("offered"), F.count_if("ragged").alias("rejected"))
-    kept = inserted.groupBy("table_name").agg(F.count(F.lit(1)).alias("stored"))
-    s = (plan.schemas.select("table_name", "is_new")
-         .join(offered, "table_name", "left").join(kept, "table_name", "left")
-         .fillna(0, ["offered", "rejected", "stored"]))
-    return s.select("table_name", F.col("offered").cast("long"), F.col("rejected").cast("long"),
-                    F.col("stored").cast("long"),
-                    (F.col("offered") - F.col("rejected") - F.col("stored")).cast("long").alias("duplicates"),
-                    F.col("is_new").alias("new_table"))
+    offered = plan.shapes.where((F.col("n_rows") >= 3) & F.col("table_name").isNotNull()).groupBy("table_name").agg(
+        F.sum("n_data").alias("offered"), F.sum(F.when(F.col("reason").isNotNull(), F.col("n_data"))).alias("refused"))
+    ragged = plan.data_rows.where("ragged").dropDuplicates(L.POSITION).groupBy("table_name").agg(F.count("*").alias("ragged"))
+    kept = inserted.groupBy("table_name").agg(F.count("*").alias("stored"))
+    rows = (plan.schemas.select("table_name", F.col("is_new").alias("new_table"))
+            .join(offered, "table_name", "left").join(ragged, "table_name", "left").join(kept, "table_name", "left")
+            .fillna(0, ["offered", "refused", "ragged", "stored"])
+            .withColumn("rejected", F.col("refused") + F.col("ragged")))
+    return rows.select("table_name", "offered", "rejected", "stored",
+                       (F.col("offered") - F.col("rejected") - F.col("stored")).alias("duplicates"), "new_table")
 
 
 def title_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,18 +335,18 @@ def view_table(spark: SparkSession, folder: str, names: Sequence[str] | None = N
     return N.view_table(tables.read("table_catalog"), tables.read("table_rows"), names, columns)
 
 
-def list_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return N.list_tables(read_table(spark, folder, "table_catalog"))
+def list_tables(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return N.list_tables(StoredTables(spark, folder, state).read("table_catalog"))
 
 
-def describe_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return N.describe_tables(read_table(spark, folder, "table_catalog")).select(
+def describe_tables(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return N.describe_tables(StoredTables(spark, folder, state).read("table_catalog")).select(
         "table_name", F.col("position").cast("int"), "column_name")
 
 
-def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return N.table_row_counts(read_table(spark, folder, "table_catalog"),
-                              read_table(spark, folder, "table_rows"))
+def table_row_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    tables = StoredTables(spark, folder, state)
+    return N.table_row_counts(tables.read("table_catalog"), tables.read("table_rows"))
 
 
 def update_table_rows(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -383,15 +401,27 @@ def approx_distinct_rows_per_table(spark: SparkSession, folder: str) -> DataFram
                                   read_table(spark, folder, "table_rows"))
 
 
-def export_named_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_named_tables(spark: SparkSession, folder: str, output: str | None = None,
+                        state: str | None = None) -> DataFrame:
     """Write every catalog table as its own wide Parquet table."""
     from stokehold.operators.exports import export_named_tables as export
     root = resolve(spark, output) if output else fresh_dir(spark, "named-tables-export")
-    report = export(read_table(spark, folder, "table_catalog"),
-                    read_table(spark, folder, "table_rows"), root)
+    tables = StoredTables(spark, folder, state)
+    report = export(tables.read("table_catalog"), tables.read("table_rows"), root)
     return materialize(spark, report, "named-tables-export-report")
 
 
+def fault_playbook(spark: SparkSession, folder: str, symptoms: Sequence[str] = P.SYMPTOM_HEADERS,
+                   actions: Sequence[str] = P.ACTION_HEADERS, k: int = 3, state: str | None = None) -> DataFrame:
+    """For every symptom in the named tables, the ``k`` actions most often recorded for it.
+
+    ``symptoms`` and ``actions`` name the columns that hold them.
+    """
+    tables = StoredTables(spark, folder, state)
+    counts = P.symptom_actions(tables.read("table_catalog"), tables.read("table_rows"), symptoms, actions)
+    return P.most_frequent_actions(counts, k)
+
+
 # A fault question a boiler operator asks; the job ranks stored rows for it.
 DEFAULT_QUESTION = "급수펌프 소음 발생 원인과 조치"
 

@@ -173,8 +173,11 @@ kept AS (
   SELECT table_name, count(*) AS stored FROM inc
   WHERE (file_id, table_idx, row_idx) NOT IN (SELECT (file_id, table_idx, row_idx) FROM earlier_cover)
   GROUP BY table_name),
-offered AS (SELECT table_name, count(*) AS offered, count(*) FILTER (WHERE ragged) AS rejected
-            FROM dr GROUP BY table_name)
+offered AS (
+  SELECT tc.table_name, count(*) AS offered,
+         count(*) FILTER (WHERE tc.reason IS NOT NULL OR len(g.cells) <> len(tc.headers)) AS rejected
+  FROM g JOIN tc USING (file_id, table_idx)
+  WHERE g.row_idx >= 2 AND tc.n_rows >= 3 AND tc.table_name IS NOT NULL GROUP BY tc.table_name)
 SELECT sch.table_name, CAST(coalesce(offered, 0) AS BIGINT) AS offered,
        CAST(coalesce(rejected, 0) AS BIGINT) AS rejected, CAST(coalesce(stored, 0) AS BIGINT) AS stored,
        CAST(coalesce(offered, 0) - coalesce(rejected, 0) - coalesce(stored, 0) AS BIGINT) AS duplicates,
@@ -267,6 +270,36 @@ SELECT r.table_name, r.id, g.kept_id, CAST(g.copies AS BIGINT) AS copies
 FROM table_rows r JOIN g ON r.table_name = g.table_name AND r.cells IS NOT DISTINCT FROM g.cells
 WHERE r.id <> g.kept_id"""
 
+RELOAD_CHANGES = f"""
+WITH loaded AS ({FULL_REFRESH_ROWS}),
+schemas AS ({CATALOG_AFTER_LOAD}),
+sides AS (
+  SELECT 'removed' AS change, table_name, id, cells FROM table_rows
+  WHERE table_name IN (SELECT table_name FROM table_catalog)
+  UNION ALL SELECT 'added', table_name, id, cells FROM loaded),
+contents AS (
+  SELECT change, table_name, min(id) AS id, count(*) AS copies,
+         list_transform(range(1, len(headers) + 1), lambda i: cells[i]) AS cells
+  FROM sides JOIN schemas USING (table_name) GROUP BY ALL)
+SELECT table_name, id, change, cells, copies FROM contents c
+WHERE NOT EXISTS (SELECT 1 FROM contents o WHERE o.change <> c.change AND o.table_name = c.table_name
+                  AND o.cells IS NOT DISTINCT FROM c.cells)"""
+
+FAULT_PLAYBOOK = f"""
+WITH texts AS (
+  SELECT r.table_name, r.id, r.rowid AS entry, regexp_replace(headers[i], '_([2-9]|[1-9][0-9]+)$', '') AS kind,
+         {_strip("r.cells[i]")} AS text
+  FROM (SELECT *, row_number() OVER () AS rowid FROM table_rows) r JOIN table_catalog c USING (table_name),
+       unnest(range(1, len(c.headers) + 1)) AS u(i)),
+pairs AS (
+  SELECT DISTINCT s.entry, s.table_name, s.text AS symptom, a.text AS action
+  FROM texts s JOIN texts a ON a.entry = s.entry
+  WHERE s.kind IN ('증상', 'Symptom') AND a.kind IN ('조치', 'Action') AND s.text <> '' AND a.text <> ''),
+counts AS (
+  SELECT symptom, action, count(*) AS entries, count(DISTINCT table_name) AS tables FROM pairs GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symptom ORDER BY entries DESC, action) AS rank FROM counts)
+SELECT symptom, CAST(rank AS INTEGER) AS rank, action, entries, tables FROM ranked WHERE rank <= 3"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 ORACLES = {
     "strip_cells": STRIPPED_WORD_ROWS,
@@ -293,4 +326,6 @@ ORACLES = {
     "validate_named_tables": NAMED_ROW_PROBLEMS,
     "export_named_tables": NAMED_TABLE_EXPORT_COUNTS,
     "duplicate_stored_rows": DUPLICATE_STORED_ROWS,
+    "reload_changes": RELOAD_CHANGES,
+    "fault_playbook": FAULT_PLAYBOOK,
 }
