@@ -250,20 +250,31 @@ def number_landings(keys: DataFrame, files: DataFrame, counters: DataFrame | Non
     return continue_ids(ranked, issued, ["collection"]).select("path", "landed_at", "collection", "id")
 
 
+def stored_landings(uploads: DataFrame) -> DataFrame:
+    """The landings that some collection stores: path, landed_at, collection, content.
+
+    Exact repeated records count once. Other landings are dropped first, so
+    their bytes never cross the shuffle.
+    """
+    routed = route_uploads(uploads.select("path", "landed_at", "content"))
+    return distinct_landings(routed.where(F.col("collection").isNotNull()))
+
+
+def stored_files(ids: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored rows of numbered landings (path, landed_at, collection, id) with their bytes."""
+    return (ids.join(landed.select("path", "landed_at", "content"), ["path", "landed_at"])
+            .select("collection", "id", base_name("path").alias("file_name"), F.col("content").alias("file_data")))
+
+
 def ingest_uploads(uploads: DataFrame, files: DataFrame,
                    counters: DataFrame | None = None) -> DataFrame:
     """New stored rows for every landing routed to a collection.
 
-    Exact repeated records count once. Payloads cross one shuffle (the
-    de-duplication by landing); the numbering runs on keys and is joined back
-    on the same partitioning.
+    Payloads cross one shuffle (the de-duplication by landing); the numbering
+    runs on keys and is joined back on the same partitioning.
     """
-    landed = distinct_landings(uploads.select("path", "landed_at", "content"))
-    keys = route_uploads(landed.select("path", "landed_at")).where(F.col("collection").isNotNull())
-    ids = number_landings(keys, files, counters)
-    return (ids.join(landed, ["path", "landed_at"])
-            .select("collection", "id", base_name("path").alias("file_name"),
-                    F.col("content").alias("file_data")))
+    landed = stored_landings(uploads)
+    return stored_files(number_landings(landed.select("path", "landed_at", "collection"), files, counters), landed)
 
 
 def read_landed(uploads: DataFrame, ext: str, folder: str | None = None) -> DataFrame:

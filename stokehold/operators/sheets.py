@@ -89,7 +89,8 @@ def kept_rows(rows: DataFrame, meta: DataFrame) -> DataFrame:
             .where(F.col("row_idx") <= F.col("last_kept")))
 
 
-def _cell_class(kind: Column, value: Column) -> dict[str, Column]:
+def cell_class(kind: Column, value: Column) -> dict[str, Column]:
+    """What a cell counts as when a sheet is typed: missing, int, num, bool or dt."""
     missing = (kind.isin("blank", "error") | value.isNull()
                | (kind == "text") & value.isin(NA_TOKENS))
     numeric = kind.isin("number", "text") & value.rlike(DECIMAL_RE)
@@ -111,7 +112,7 @@ def infer_types(rows: DataFrame, meta: DataFrame) -> DataFrame:
     """
     cells = kept_rows(rows, meta).select(
         "file_id", F.posexplode("cells").alias("position", "cell"))
-    cls = _cell_class(F.col("cell.kind"), F.col("cell.value"))
+    cls = cell_class(F.col("cell.kind"), F.col("cell.value"))
     per_col = cells.groupBy("file_id", "position").agg(
         F.count_if(~cls["missing"]).alias("present"),
         F.count_if(cls["int"]).alias("ints"),
@@ -155,7 +156,7 @@ def typed_view(rows: DataFrame, meta: DataFrame, tmeta: DataFrame | None = None)
     cell = F.get(F.col("cells"), F.col("position"))
     kind, value = cell["kind"], cell["value"]
     dtype = F.get(F.col("types"), F.col("position"))
-    cls = _cell_class(F.coalesce(kind, F.lit("blank")), value)
+    cls = cell_class(F.coalesce(kind, F.lit("blank")), value)
     present = F.coalesce(~cls["missing"], F.lit(False))
     return grid.select(
         "file_id", "row_idx", F.col("position").cast("int").alias("position"), "column_name",

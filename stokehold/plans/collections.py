@@ -27,7 +27,7 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_store")
 
 
-def _write_files(tables: StoredTables, files: DataFrame, add: bool = False) -> DataFrame:
+def write_files(tables: StoredTables, files: DataFrame, add: bool = False) -> DataFrame:
     """Write stored files partitioned by collection, rows sorted by id.
 
     Sorting within the existing partitions (no shuffle) keeps each file's id
@@ -123,7 +123,7 @@ def ingest_uploads(spark: SparkSession, folder: str, state: str | None = None) -
     """
     tables = StoredTables(spark, folder, state)
     files, issued = tables.read("file_store"), tables.counters("file_counters")
-    added = _write_files(tables, FO.ingest_uploads(read_table(spark, folder, "uploads"), files, issued), add=True)
+    added = write_files(tables, FO.ingest_uploads(read_table(spark, folder, "uploads"), files, issued), add=True)
     tables.write({"file_counters": highest_ids("collection", issued, FO.collection_counters(files),
                                                FO.collection_counters(added))})
     tables.commit()
@@ -164,7 +164,7 @@ def delete_files(spark: SparkSession, folder: str, keys: DataFrame | None = None
         keys = files.where(F.col("file_data").isNull() | (F.length("file_data") == 0)).select(*FO.KEY)
     tables.write({"file_counters": highest_ids("collection", tables.counters("file_counters"),
                                                FO.collection_counters(files))})
-    kept = _write_files(tables, FO.delete_files(files, keys))
+    kept = write_files(tables, FO.delete_files(files, keys))
     tables.commit()
     return kept
 
@@ -204,7 +204,7 @@ def replace_payloads(spark: SparkSession, folder: str, updates: DataFrame | None
         updates = materialize(spark, normalized_workbooks(files), "fresh-workbooks")
     after, rejected = FO.replace_payloads(files, updates)
     tables.write({"rejected_payloads": rejected})
-    out = _write_files(tables, after)
+    out = write_files(tables, after)
     tables.commit()
     return out
 
@@ -217,7 +217,7 @@ def reset_collection(spark: SparkSession, folder: str, collection: str = MANUALS
     issued = highest_ids("collection", tables.counters("file_counters"), FO.collection_counters(files))
     kept, counters = FO.reset_collection(files, collection, issued)
     tables.write({"file_counters": counters})
-    out = _write_files(tables, kept)
+    out = write_files(tables, kept)
     tables.commit()
     return out
 

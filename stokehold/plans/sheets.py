@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from stokehold.operators import exports
 from stokehold.operators import sheets as S
+from stokehold.operators import workbooks as W
 from stokehold.operators.changes import changed_cells
 from stokehold.session import fresh_dir, read_table, ship_package
 from stokehold.sources import documents, writers
+from stokehold.sources.state import StoredTables
 from stokehold.sources.store import materialize, write_version
 
 
@@ -168,35 +170,20 @@ def export_typed_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def workbook_page(files: DataFrame, collection: str, ensure_date: bool) -> DataFrame:
     """Per stored workbook of one collection: status, viewing names, data rows."""
-    picked = files.where(F.col("collection") == collection).select("collection", "id", "file_name",
-                                                                 "file_data")
-    listing = picked.select("id", "file_name", F.col("file_data").isNull().alias("skipped"))
-    decoded = documents.first_sheets(picked.where(F.col("file_data").isNotNull()),
-                                     ["collection", "id"])
-    heads, body = S.decoded_to_sheets(decoded, ["collection", "id"])
-    heads = heads.select(F.col("id").alias("file_id"), "collection", F.lit("").alias("file_name"),
-                         F.coalesce("headers", F.array().cast("array<string>")).alias("headers"),
-                         "error")
-    body = body.withColumnRenamed("id", "file_id").drop("collection")
-    meta = S.sheet_meta(heads, body)
-    names = F.col("names")
-    if ensure_date:
-        names = F.when(F.array_contains("names", "date"), names).otherwise(
-            F.array_append("names", F.lit("date")))
-    info = meta.select(F.col("file_id").alias("id"), names.alias("column_names"),
-                       F.coalesce(F.col("last_kept") + 1, F.lit(0)).cast("long").alias("data_rows"))
-    errors = heads.where(F.col("error").isNotNull()).select(F.col("file_id").alias("id"),
-                                                           F.lit(True).alias("failed"))
-    return (listing.join(errors, "id", "left").join(info, "id", "left")
-            .select("id", "file_name",
-                    F.when(F.col("skipped"), F.lit("skipped"))
-                    .when(F.col("failed"), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-                    F.when(~F.col("skipped") & F.col("failed").isNull(),
-                           F.coalesce("column_names", F.array(*[F.lit("date")] * ensure_date).cast("array<string>")))
-                    .alias("column_names"),
-                    F.when(~F.col("skipped") & F.col("failed").isNull(),
-                           F.coalesce("data_rows", F.lit(0).cast("long")))
-                    .alias("data_rows")))
+    picked = files.where(F.col("collection") == collection)
+    heads, body = W.decoded_workbooks(picked)
+    info = W.viewing_names(S.sheet_meta(heads, body), ensure_date).select(
+        F.col("file_id").alias("id"), F.col("names").alias("column_names"),
+        F.coalesce(F.col("last_kept") + 1, F.lit(0)).cast("long").alias("data_rows"))
+    errors = heads.where(F.col("error").isNotNull()).select(F.col("file_id").alias("id"), F.lit("error").alias("failed"))
+    status = F.when(F.col("skipped"), "skipped").otherwise(F.coalesce("failed", F.lit("ok")))
+    # A readable workbook without any cell has no decoded rows.
+    nothing = F.array(*[F.lit("date")] * ensure_date).cast("array<string>")
+    return (picked.select("id", "file_name", F.col("file_data").isNull().alias("skipped"))
+            .join(errors, "id", "left").join(info, "id", "left").withColumn("status", status)
+            .select("id", "file_name", "status",
+                    F.when(F.col("status") == "ok", F.coalesce("column_names", nothing)).alias("column_names"),
+                    F.when(F.col("status") == "ok", F.coalesce("data_rows", F.lit(0).cast("long"))).alias("data_rows")))
 
 
 def view_inventory_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +192,27 @@ def view_inventory_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def view_checklists(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_page(read_table(spark, folder, "file_store"), "inspection_notes", ensure_date=True)
+
+
+def inventory_stock_report(spark: SparkSession, folder: str, item: str = "품목", quantity: str = "수량",
+                           price: str = "단가", state: str | None = None) -> DataFrame:
+    """One stock list over all stored inventory workbooks that name the three columns.
+
+    Workbooks that are left out are written as a table with the reason.
+    """
+    files = StoredTables(spark, folder, state).read("file_store").where(F.col("collection") == "inventory")
+    lines, left_out = W.named_cells(files, [item, quantity, price])
+    write_version(left_out, fresh_dir(spark, "left-out-workbooks") + "/data")
+    return W.stock_list(lines)
+
+
+def checklist_results(spark: SparkSession, folder: str, check: str = "점검항목", result: str = "결과",
+                      state: str | None = None) -> DataFrame:
+    """How often each result was recorded for each inspection point, over all stored checklists.
+
+    Workbooks that are left out are written as a table with the reason.
+    """
+    files = StoredTables(spark, folder, state).read("file_store").where(F.col("collection") == "inspection_notes")
+    lines, left_out = W.named_cells(files, [check, result], ensure_date=True)
+    write_version(left_out, fresh_dir(spark, "left-out-workbooks") + "/data")
+    return W.result_shares(lines)

@@ -75,7 +75,7 @@ def test_changes_count_only_once_committed(spark, folder):
 
 def test_written_files_open_as_a_collection(spark, folder):
     tables = StoredTables(spark, folder, fresh_dir(spark, "t-state"))
-    C._write_files(tables, tables.read("file_store"))
+    C.write_files(tables, tables.read("file_store"))
     assert _ids(C.open_collection(spark, folder, location=f"{tables.root}/file_store")) == [3]
     new = f"{tables.root}/none"
     assert C.open_collection(spark, folder, location=new).count() == 0 and os.path.isdir(new)
