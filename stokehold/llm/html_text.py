@@ -9,7 +9,9 @@ stays, and nothing inside a dropped menu comes back.
 
 The trees are trained on pages that mark their article. In half of the
 training rows the tokens are blanked, so that pages without telling names are
-judged by their shape.
+judged by their shape. Every training page is also read with a link put into
+each paragraph, as articles hold links and the pages at hand may not. Without
+any page that marks its article, the part with the most text stands in for it.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_PAGES = 400
-# An element named as an advert, a menu, comments and so on needs this much more evidence to be
-# kept, as training pages may hold no such element inside an article.
+# An element named as an advert, a menu, comments and so on, and all within it, needs this much more
+# evidence to be kept, as training pages may hold no such element inside an article.
 NAMED_ODDS = 8.0
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A quote opens a quoted value only right after an equals sign; elsewhere it is a plain character.
+MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 TOKEN = re.compile(r"[a-z]+")
+SECOND_WORD = re.compile(r"(<p\b[^>]*>\s*[^\s<]+\s+)([^\s<]+)", re.I)
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,6 +47,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "sup time tt u var wbr".split())
 # Elements that an element of the same name ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LINES = INLINE | SELF_ENDING | HEADINGS
 # Names and attribute tokens that mark the article, and those that mark what surrounds it.
 ARTICLE_TOKENS = frozenset("article main content post entry story body text".split())
 OTHER_TOKENS = frozenset("""nav menu header footer aside sidebar side ad ads advert advertisement banner promo sponsor
@@ -102,9 +108,22 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if stop > at:
                 pieces.append((open_at[-1], page[at:stop]))
             at = stop
+    _name_by_headings(nodes, pieces)
     return nodes, pieces
 
 
+def _name_by_headings(nodes: list[Node], pieces: list[tuple[int, str]]) -> None:
+    """Add the tokens of a short first heading, such as 'Comments', to those of the part it heads."""
+    begun = set()
+    for at, piece in pieces:
+        if piece.strip():
+            above = nodes[at].parent
+            words = TOKEN.findall(piece.lower()) if nodes[at].name in HEADINGS and above not in begun else []
+            if 0 < len(words) <= 3:
+                nodes[above] = nodes[above]._replace(tokens=nodes[above].tokens | OTHER_TOKENS.intersection(words))
+            begun |= {at, above}
+
+
 def features(nodes: list[Node], pieces: list[tuple[int, str]]) -> np.ndarray:
     """One row of numbers for each element."""
     n = len(nodes)
@@ -205,22 +224,50 @@ def marked_article(nodes: list[Node]) -> np.ndarray | None:
     return holds
 
 
+def densest_part(nodes: list[Node], pieces: list[tuple[int, str]]) -> np.ndarray:
+    """Which elements hold the part with most of the page's text, found by descending from the root."""
+    rows = features(nodes, pieces)
+    chars = np.where(rows[:, 13] + rows[:, 11] > 0, 0, np.expm1(rows[:, 0]) * (1 - rows[:, 3]))
+    at = 0
+    while True:
+        below = [i for i in range(at + 1, len(nodes)) if nodes[i].parent == at and nodes[i].name not in LINES]
+        best = max(below, key=lambda i: chars[i], default=at)
+        if best == at or chars[best] < 0.6 * chars[at]:
+            break
+        at = best
+    holds = np.zeros(len(nodes), bool)
+    holds[at] = True
+    for i in range(at + 1, len(nodes)):
+        holds[i] = holds[nodes[i].parent] and chars[i] > 0
+    while at > 0:
+        at = nodes[at].parent
+        holds[at] = True
+    return holds
+
+
 def train(pages: DataFrame, page: str = "html", key: str = "page_id", most: int = TRAINING_PAGES) -> Trees:
-    """Fit the trees on about ``most`` pages, chosen by a hash of the key, that mark their article."""
+    """Fit the trees on about ``most`` pages, chosen by a hash of the key.
+
+    If any of them marks its article, only such pages count.
+    """
     share = min(1.0, most / max(pages.count(), 1))
     chosen = pages.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
     def work(batches):
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                nodes, pieces = parse(text or "")
-                label = marked_article(nodes)
-                if label is not None:
-                    rows = np.column_stack([features(nodes, pieces), label])
+                for page in (text or "", SECOND_WORD.sub(r'\1<a href="#">\2</a>', text or "")):
+                    nodes, pieces = parse(page)
+                    label = marked_article(nodes)
+                    marked = label is not None
+                    rows = np.column_stack([features(nodes, pieces), np.full(len(nodes), marked),
+                                            label if marked else densest_part(nodes, pieces)])
                     yield pa.RecordBatch.from_arrays([pa.array(rows.tolist(), pa.list_(pa.float64()))], ["row"])
 
     rows = np.array([r.row for r in chosen.select(page).mapInArrow(work, "row array<double>").toLocalIterator()])
-    rows = rows.reshape(-1, 17)
+    rows = rows.reshape(-1, 18)
+    marked = rows[:, -2] > 0
+    rows = np.delete(rows[marked] if marked.any() else rows, -2, axis=1)
     x, y = rows[:, :-1], rows[:, -1]
     blank = x.copy()
     blank[:, TOKEN_FEATURES] = 0
@@ -228,15 +275,21 @@ def train(pages: DataFrame, page: str = "html", key: str = "page_id", most: int
 
 
 def decode(nodes: list[Node], odds: np.ndarray) -> np.ndarray:
-    """The most likely choice for all elements in which nothing is kept below a dropped one."""
+    """The most likely choice for all elements in which nothing is kept below a dropped one.
+
+    Elements inside a line, such as links, follow what holds them, unless
+    they are named as an advert or the like.
+    """
+    follows = np.array([x.name in INLINE and not x.tokens & OTHER_TOKENS for x in nodes])
+    odds = np.where(follows, 0, odds)
     keep, drop = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
     for i in range(len(nodes) - 1, 0, -1):
         above = nodes[i].parent
-        keep[above] += max(keep[i], drop[i])
+        keep[above] += keep[i] if follows[i] else max(keep[i], drop[i])
         drop[above] += drop[i]
     kept = keep > drop
     for i, x in enumerate(nodes[1:], 1):
-        kept[i] &= kept[x.parent] and x.name not in HIDDEN
+        kept[i] = (follows[i] or kept[i]) and kept[x.parent] and x.name not in HIDDEN
     return kept
 
 
@@ -244,7 +297,11 @@ def main_text(page: str, trees: Trees) -> str:
     """The text of the kept elements: blocks in page order, joined by one space."""
     nodes, pieces = parse(page)
     rows = features(nodes, pieces)
-    kept = decode(nodes, predict(trees, rows) - NAMED_ODDS * (rows[:, 13] > rows[:, 12]))
+    good, bad = rows[:, 12] > 0, rows[:, 13] > 0
+    named = bad & ~good
+    for i, x in enumerate(nodes[1:], 1):
+        named[i] |= named[x.parent] and not good[i]
+    kept = decode(nodes, predict(trees, rows) - NAMED_ODDS * named)
     text = "".join(piece if piece else "\n" for at, piece in pieces if kept[at] or not piece)
     return " ".join(html.unescape(text).split())
 

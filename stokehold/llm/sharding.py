@@ -46,12 +46,12 @@ def assign_shards(rows: DataFrame, key: str, group: Column, size: Column, shards
     mean = (groups.agg(F.sum("_total")).first()[0] or 0) / bins
     # Fewer than `bins` groups can be larger than the mean size of a bin.
     large = groups.where(F.col("_total") > mean).select("_group", F.col("_group").alias("_large"))
-    item = F.coalesce("_large", F.pmod("_group", F.lit(bins))).alias("item")
+    item = F.coalesce("_large", F.pmod("_group", F.lit(bins))).alias("_item")
     loads = groups.join(F.broadcast(large), "_group", "left").groupBy(item).agg(F.sum("_total").alias("load"))
-    placed = schedule({r.item: r.load for r in loads.collect()}, shards)
-    placed = spark.createDataFrame(list(placed.items()), "item long, shard int")
-    placed = (rows.join(F.broadcast(large), "_group", "left").withColumn("item", item)
-              .join(F.broadcast(placed), "item").drop("item", "_large", "_group", "_size"))
+    placed = schedule({r["_item"]: r["load"] for r in loads.collect()}, shards)
+    placed = spark.createDataFrame(list(placed.items()), "_item long, shard int")
+    placed = (rows.join(F.broadcast(large), "_group", "left").withColumn("_item", item)
+              .join(F.broadcast(placed), "_item").drop("_item", "_large", "_group", "_size"))
     return number_rows(placed, "shard", key)
 
 
