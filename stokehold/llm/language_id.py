@@ -25,16 +25,21 @@ BUCKETS = 1 << 16
 BLOCK = 1 << 19
 SHARPNESS = 6.0
 UNKNOWN = "und"
-FARTHEST = 0.15
+LEAST_STRENGTH = 0.5
+LEAST_TRIGRAMS = 10
 
 
 class LanguageModel(NamedTuple):
-    """Languages, their codewords (1 or -1), bit weights and classifier weights by trigram."""
+    """Languages, their codewords (1 or -1), bit weights and classifier weights by trigram.
+
+    ``strength`` is the mean size of the weights over all trigrams of the training texts.
+    """
 
     languages: list[str]
     codes: np.ndarray
     trust: np.ndarray
     weights: np.ndarray
+    strength: float
 
 
 def trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +92,7 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
         counts[r.language] = counts.get(r.language, 0) + np.array(r.counts)
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((0, BITS)), np.ones(BITS), np.zeros((BUCKETS, BITS), np.float32))
+        return LanguageModel([], np.zeros((0, BITS)), np.ones(BITS), np.zeros((BUCKETS, BITS), np.float32), 0.0)
     shares = np.array([(counts[x] + 0.5) / (counts[x].sum() + 0.5 * BUCKETS) for x in languages])
     codes = codewords(len(languages))
     ones, zeros = (codes > 0).T.astype(float), (codes < 0).T.astype(float)
@@ -97,7 +102,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     weights[~split] = 0
     trust = np.where(split, np.min(np.abs(shares @ weights.T), axis=0), 0)
     trust = trust / trust.sum() if trust.sum() else np.full(BITS, 1 / BITS)
-    return LanguageModel(languages, codes, trust, weights.T.astype(np.float32))
+    every = sum(counts.values())
+    return LanguageModel(languages, codes, trust, weights.T.astype(np.float32), float(every @ np.abs(weights).mean(axis=0) / max(every.sum(), 1)))
 
 
 def bit_margins(model: LanguageModel, texts: Texts) -> np.ndarray:
@@ -111,12 +117,6 @@ def bit_margins(model: LanguageModel, texts: Texts) -> np.ndarray:
     return sums / np.maximum(np.bincount(row, minlength=texts.rows), 1)[:, None]
 
 
-def codeword_losses(model: LanguageModel, texts: Texts) -> np.ndarray:
-    """How far each text's bits lie from every codeword: 0 is near, ln 2 what no known trigram gives."""
-    margins = bit_margins(model, texts)
-    return np.log1p(np.exp(-SHARPNESS * margins[:, None, :] * model.codes)) @ model.trust
-
-
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for each whole text.
 
@@ -131,7 +131,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         known = shared.value
         if not known.languages:
             return [pa.array([UNKNOWN] * texts.rows), pa.array(np.zeros(texts.rows)), pa.array([True] * texts.rows)]
-        losses = codeword_losses(known, texts)
+        margins = bit_margins(known, texts)
+        losses = np.log1p(np.exp(-SHARPNESS * margins[:, None, :] * known.codes)) @ known.trust
         near = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
         score = near.max(axis=1) / near.sum(axis=1)
         best = losses.argmin(axis=1)
@@ -145,24 +146,29 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         "ambiguous": F.when(letters, F.col("ambiguous")).otherwise(True)})
 
 
-def keep_identified(docs: DataFrame, labelled: DataFrame, text: str = "text", farthest: float = FARTHEST) -> DataFrame:
-    """The documents that are in one of the labelled languages, with their columns as they came.
+def keep_identified(docs: DataFrame, labelled: DataFrame, text: str = "text",
+                    least_strength: float = LEAST_STRENGTH) -> DataFrame:
+    """The documents that are in the labelled languages, with their columns as they came.
 
-    Texts without a letter go, null ones included, and so do texts that are
-    more than ``farthest`` from every codeword, such as random letters or
-    another script. Texts too short to hold a known trigram stay. Labelled
-    texts that were held out lay within 0.01 of a codeword. Without labels
-    there is no language to be far from, and all texts with letters stay.
+    Texts without a letter go, null ones included, and so do texts about which
+    the classifiers have little to say, such as random letters or another
+    script: their trigrams weigh less than ``least_strength`` times what those of
+    the training texts do. Texts that mix known languages stay, although they
+    lie between the codewords, and so do texts of fewer than ten trigrams.
+    Without labels there is nothing to compare, and all texts with letters stay.
     """
     docs = docs.where(F.col(text).rlike(r"\p{L}"))
     model = train(labelled)
     if not model.languages:
         return docs
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    mark = max(docs.columns, key=len) + "_far"  # longer than any name, so no column has it
+    weights = docs.sparkSession.sparkContext.broadcast(np.abs(model.weights).mean(axis=1))
+    least = least_strength * model.strength
+    mark = max(docs.columns, key=len) + "_unknown"  # longer than any name, so no column has it
 
     def compute(texts: Texts) -> list[pa.Array]:
-        nearest = codeword_losses(shared.value, texts).min(axis=1)
-        return [pa.array((nearest > farthest) & (nearest < np.log(2) - 1e-9))]
+        codes, row = trigrams(texts)
+        count = np.bincount(row, minlength=texts.rows)
+        said = np.bincount(row, weights.value[codes], texts.rows)
+        return [pa.array((count >= LEAST_TRIGRAMS) & (said < least * count))]
 
     return add_columns(docs, text, f"`{mark}` boolean", compute).where(~F.col(f"`{mark}`")).drop(mark)
