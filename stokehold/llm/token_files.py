@@ -41,6 +41,7 @@ PLAIN_BYTES = bytes(32 if 9 <= b <= 13 else b for b in range(256)).lower()
 RANK_BITS = 512
 BLOCK_IDS = 1 << 20
 FILE_IDS = 1 << 24
+WORD_CACHE_BYTES = 160 << 20
 PARTITION_BYTES = 256 << 20
 
 
@@ -169,7 +170,7 @@ class WordEncoder:
         self.model = self.library.model
         self.special = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
         self.character = {byte: character for character, byte in byte_characters().items()}
-        self.known = UnitCache(self._encode)
+        self.known = UnitCache(self._encode, WORD_CACHE_BYTES)
 
     def _encode(self, piece: str) -> Iterable[int]:
         if piece.isalpha() and piece == piece.lower() and is_normalized("NFC", piece):
