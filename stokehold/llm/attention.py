@@ -2,8 +2,8 @@
 
 Its output is a softmax in two levels: the commonest ids have outputs of their
 own, the others share one output for each group, and a second softmax tells
-the ids of a group apart. So every id has its own probability in every
-context, at the cost of some hundred outputs a token.
+the ids of a group apart. Groups of rare ids are larger. So every id has its own
+probability in every context, at the cost of some hundred outputs a token.
 """
 
 from __future__ import annotations
@@ -12,11 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CONTEXT = 16
-SCORED = 32
+CONTEXT = 8
+SCORED = 24
 WIDTH = 32
-ALONE = 160
-GROUP = 512
+ALONE = 64
+LARGEST_GROUP = 1024
+LIMIT = 60  # of an output before its exponential, so that no sum overflows or vanishes
+
+
+def group_borders(size: int) -> np.ndarray:
+    """Where the groups of rarer ids begin and end, by rank: an eighth of their rank each."""
+    borders = [min(ALONE, size)]
+    while borders[-1] < size:
+        step = min(max(borders[-1] // 8, ALONE), LARGEST_GROUP)
+        borders.append(min(borders[-1] + step, size))
+    return np.array(borders)
 
 
 def windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
@@ -39,7 +49,7 @@ def windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarra
 
 def softmax(z: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis; overwrites its argument."""
-    z -= z.max(-1, keepdims=True)
+    np.clip(z, -LIMIT, LIMIT, out=z)
     np.exp(z, out=z)
     z /= z.sum(-1, keepdims=True)
     return z
@@ -47,41 +57,37 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 def log_chosen(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log probability of one place in each row of a softmax; overwrites ``z``."""
-    z -= z.max(-1, keepdims=True)
+    np.clip(z, -LIMIT, LIMIT, out=z)
     own = z[np.arange(len(z)), chosen]
     return own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
 
 class Attention:
-    """One attention layer with a residual path; id 0 also stands for the start."""
+    """One attention layer with a residual path; id 0 also stands for the start.
+
+    ``counts`` says how often each id occurs. It deals the ids to outputs, and
+    the untrained model gives each id its share of the counts.
+    """
 
-    def __init__(self, size: int, seed: int = 0):
+    def __init__(self, counts: np.ndarray, seed: int = 0):
         rng = np.random.default_rng(seed)
-        length, shape = CONTEXT + SCORED, (WIDTH, WIDTH)
+        size, length, shape = len(counts), CONTEXT + SCORED, (WIDTH, WIDTH)
         draw = lambda *s: (rng.standard_normal(s) * 0.1).astype(np.float32)
-        groups = -(-max(size - ALONE, 0) // GROUP)
-        self.parts = {"embed": draw(size, WIDTH), "place": draw(length, WIDTH), "query": draw(*shape),
-                      "key": draw(*shape), "value": draw(*shape), "out": draw(WIDTH, ALONE + groups),
-                      "bias": np.zeros(ALONE + groups, np.float32),
-                      "inner": np.zeros((groups, WIDTH, GROUP), np.float32),
-                      "inner_bias": np.zeros((groups, GROUP), np.float32)}
-        self.mask = np.triu(np.full((length, length), -1e9, np.float32), 1)
-        self._arrange(np.zeros(size, np.int64))
-
-    def _arrange(self, counts: np.ndarray) -> None:
-        """Deal the ids to outputs by their counts, and start from these as probabilities."""
-        size, p = len(counts), self.parts
-        rank = np.empty(size, np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(size)
-        rest = np.maximum(rank - ALONE, 0)
-        self.output = np.where(rank < ALONE, rank, ALONE + rest // GROUP)
-        self.inner = np.where(rank < ALONE, -1, rest % GROUP)
+        self.borders = group_borders(size)
+        self.rank = np.empty(size, np.int64)
+        self.rank[np.argsort(-counts, kind="stable")] = np.arange(size)
+        group = np.searchsorted(self.borders, self.rank, "right") - 1
+        self.output = np.where(group < 0, self.rank, ALONE + group)
         usual = counts + 0.1
-        total = np.bincount(self.output, usual, len(p["bias"]))
-        p["bias"] = np.log(np.maximum(total, 1e-30) / usual.sum()).astype(np.float32)
-        p["inner_bias"][:] = -1e9  # the last group may have places without an id
-        tail = self.inner >= 0
-        p["inner_bias"][self.output[tail] - ALONE, self.inner[tail]] = np.log(usual[tail] / total[self.output[tail]])
+        total = np.bincount(self.output, usual)
+        tail = group >= 0
+        inner_bias = np.zeros(size - self.borders[0], np.float32)
+        inner_bias[self.rank[tail] - ALONE] = np.log(usual[tail] / total[self.output[tail]])
+        self.parts = {"embed": draw(size, WIDTH), "place": draw(length, WIDTH), "query": draw(*shape),
+                      "key": draw(*shape), "value": draw(*shape), "out": draw(WIDTH, len(total)),
+                      "bias": np.log(total / usual.sum()).astype(np.float32),
+                      "inner": np.zeros((len(inner_bias), WIDTH), np.float32), "inner_bias": inner_bias}
+        self.seen = np.tri(length, dtype=np.float32)
 
     def forward(self, before: np.ndarray) -> tuple[np.ndarray, ...]:
         """What the model knows at each place, and what training needs."""
@@ -89,22 +95,25 @@ class Attention:
         x = p["embed"][before] + p["place"]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
         a = (q / np.float32(np.sqrt(WIDTH))) @ k.transpose(0, 2, 1)
-        a += self.mask
-        a -= a.max(-1, keepdims=True)
+        np.clip(a, -LIMIT, LIMIT, out=a)
         np.exp(a, out=a)
-        a /= a.sum(-1, keepdims=True)
+        a *= self.seen
+        a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
         return x + a @ v, x, q, k, v, a
 
-    def _grouped(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each group among the target ids, with their places."""
-        tail = np.flatnonzero(self.inner[target] >= 0)
-        group = self.output[target[tail]] - ALONE
-        tail = tail[np.argsort(group, kind="stable")]
-        found, first = np.unique(np.sort(group), return_index=True)
-        yield from zip(found.tolist(), np.split(tail, first[1:]))
-
-    def gradients(self, before: np.ndarray, target: np.ndarray, scored: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean loss over the scored places."""
+    def _grouped(self, target: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each group among the target ids: its inner outputs, the places, and the output chosen at each."""
+        rank = self.rank[target]
+        tail = np.flatnonzero(rank >= ALONE)
+        tail = tail[np.argsort(rank[tail], kind="stable")]
+        cuts = np.searchsorted(rank[tail], self.borders)
+        for group in np.flatnonzero(np.diff(cuts)):
+            first, end = self.borders[group:group + 2]
+            at = tail[cuts[group]:cuts[group + 1]]
+            yield slice(first - ALONE, end - ALONE), at, rank[at] - first
+
+    def gradients(self, before: np.ndarray, target: np.ndarray, scored: np.ndarray) -> Iterator[tuple]:
+        """Gradients of the mean loss over the scored places: part, its rows concerned, and their values."""
         p = self.parts
         h, x, q, k, v, a = self.forward(before)
         own, target = h[scored], target[scored]
@@ -113,13 +122,13 @@ class Attention:
         dz[np.arange(len(dz)), self.output[target]] -= 1
         dz *= share
         down = dz @ p["out"].T
-        inner, inner_bias = np.zeros_like(p["inner"]), np.zeros_like(p["inner_bias"])
-        for group, at in self._grouped(target):
-            d = softmax(own[at] @ p["inner"][group] + p["inner_bias"][group])
-            d[np.arange(len(at)), self.inner[target[at]]] -= 1
+        inner = []
+        for group, at, chosen in self._grouped(target):
+            d = softmax(own[at] @ p["inner"][group].T + p["inner_bias"][group])
+            d[np.arange(len(at)), chosen] -= 1
             d *= share
-            down[at] += d @ p["inner"][group].T
-            inner[group], inner_bias[group] = own[at].T @ d, d.sum(0)
+            down[at] += d @ p["inner"][group]
+            inner += [("inner", group, d.T @ own[at]), ("inner_bias", group, d.sum(0))]
         dh = np.zeros_like(h)
         dh[scored] = down
         da = dh @ v.transpose(0, 2, 1)
@@ -127,39 +136,34 @@ class Attention:
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        embed = np.zeros_like(p["embed"])
-        np.add.at(embed, before.ravel(), flat(dx))
-        return {"embed": embed, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk),
-                "value": flat(x).T @ flat(dv), "out": own.T @ dz, "bias": dz.sum(0),
-                "inner": inner, "inner_bias": inner_bias}
-
-    def fit(self, ids: np.ndarray, offsets: np.ndarray, steps: int = 800, batch: int = 64) -> Attention:
-        """Train with Adam on random windows of the sequences."""
+        met, inverse = np.unique(before, return_inverse=True)
+        embed = np.zeros((len(met), WIDTH), np.float32)
+        np.add.at(embed, inverse.ravel(), flat(dx))
+        every = slice(None)
+        yield from inner
+        yield from [("embed", met, embed), ("place", every, dx.sum(0)), ("query", every, flat(x).T @ flat(dq)),
+                    ("key", every, flat(x).T @ flat(dk)), ("value", every, flat(x).T @ flat(dv)),
+                    ("out", every, own.T @ dz), ("bias", every, dz.sum(0))]
+
+    def fit(self, ids: np.ndarray, offsets: np.ndarray, steps: int, rate: float = 0.01, batch: int = 64) -> Attention:
+        """Train with Adam on random windows of the sequences; a step moves only what its windows concern."""
         before, at, scored = windows(ids, offsets, 0)
         if not len(before):
             return self
-        self._arrange(np.bincount(ids, minlength=len(self.output)))
         rng = np.random.default_rng(1)
         mean = {k: np.zeros_like(x) for k, x in self.parts.items()}
         square = {k: np.zeros_like(x) for k, x in self.parts.items()}
         for step in range(1, steps + 1):
             use = rng.integers(0, len(before), batch)
-            rate = np.float32(0.01 * (1 - step / (steps + 1)))
-            for k, g in self.gradients(before[use], ids[at[use]], scored[use]).items():
-                mean[k] *= np.float32(0.9)
-                mean[k] += np.float32(0.1) * g
-                g *= g
-                g *= np.float32(0.01)
-                square[k] *= np.float32(0.99)
-                square[k] += g
-                np.sqrt(square[k], out=g)
-                g += np.float32(1e-7)
-                np.divide(mean[k], g, out=g)
-                g *= rate * np.float32(np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
-                self.parts[k] -= g
+            pace = np.float32(rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
+            for name, rows, g in list(self.gradients(before[use], ids[at[use]], scored[use])):
+                m = mean[name][rows] * np.float32(0.9) + np.float32(0.1) * g
+                v = square[name][rows] * np.float32(0.99) + np.float32(0.01) * g * g
+                mean[name][rows], square[name][rows] = m, v
+                self.parts[name][rows] -= pace * m / (np.sqrt(v) + np.float32(1e-7))
         return self
 
-    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 32, turn: int = 256) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 48, turn: int = 256) -> np.ndarray:
         """The natural log probability of every id after those before it.
 
         Small batches stay in the processor's cache; groups are looked at once in a ``turn`` of them.
@@ -178,7 +182,8 @@ class Attention:
                 known.append((own, places))
             own, places = (np.concatenate(x) for x in zip(*known))
             target = ids[places]
-            for group, rows in self._grouped(target):
-                z = own[rows] @ p["inner"][group] + p["inner_bias"][group]
-                out[places[rows]] += log_chosen(z, self.inner[target[rows]])
+            for group, rows, chosen in self._grouped(target):
+                z = own[rows] @ p["inner"][group].T
+                z += p["inner_bias"][group]
+                out[places[rows]] += log_chosen(z, chosen)
         return out
