@@ -62,6 +62,18 @@ def log_chosen(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
 
+def product(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``x @ weights`` in blocks of 32 rows, which numpy does not share out among threads.
+
+    Several tasks run on a machine at a time, and threads that wait for each other take their cores.
+    """
+    out = np.empty((len(x), weights.shape[1]), np.float32)
+    whole = len(x) // 32 * 32
+    np.matmul(x[:whole].reshape(-1, 32, x.shape[1]), weights, out=out[:whole].reshape(-1, 32, weights.shape[1]))
+    np.matmul(x[whole:], weights, out=out[whole:])
+    return out
+
+
 class Attention:
     """One attention layer with a residual path; id 0 also stands for the start.
 
@@ -176,14 +188,14 @@ class Attention:
             for i in range(first, min(first + batch * turn, len(before)), batch):
                 use = scored[i:i + batch]
                 own, places = self.forward(before[i:i + batch])[0][use], at[i:i + batch][use]
-                z = own @ p["out"]
+                z = product(own, p["out"])
                 z += p["bias"]
                 out[places] = log_chosen(z, self.output[ids[places]])
                 known.append((own, places))
             own, places = (np.concatenate(x) for x in zip(*known))
             target = ids[places]
             for group, rows, chosen in self._grouped(target):
-                z = own[rows] @ p["inner"][group].T
+                z = product(own[rows], np.ascontiguousarray(p["inner"][group].T))
                 z += p["inner_bias"][group]
                 out[places[rows]] += log_chosen(z, chosen)
         return out
