@@ -308,6 +308,13 @@ def edit_conflicts(meta: DataFrame, edits: DataFrame) -> DataFrame:
                     F.coalesce("deleted", F.lit(False)).alias("deleted")))
 
 
+def filled_cells(cells: Column) -> Column:
+    """A row's cells up to its last value; blank cells and empty texts before that are blank."""
+    filled = lambda c: (c["kind"] != "blank") & c["value"].isNotNull() & (c["value"] != "")
+    last = F.array_max(F.transform(cells, lambda c, i: F.when(filled(c), i + 1)))
+    return F.slice(F.transform(cells, lambda c: F.when(filled(c), c).otherwise(blank_cell())), 1, F.coalesce(last, F.lit(0)))
+
+
 def decoded_to_sheets(decoded: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split read-back sheets (row 0 = header) into header and row frames.
 

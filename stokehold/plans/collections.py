@@ -23,8 +23,9 @@ from stokehold.sources.store import materialize, open_table
 MANUALS = "pdf_files"
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "file_store")
+def _files(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The stored files, as the last job with this ``state`` left them."""
+    return StoredTables(spark, folder, state).read("file_store")
 
 
 def write_files(tables: StoredTables, files: DataFrame, add: bool = False) -> DataFrame:
@@ -45,10 +46,10 @@ def open_collection(spark: SparkSession, folder: str, on_mismatch: str = "raise"
                       create=True)
 
 
-def export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_files(spark: SparkSession, folder: str, output: str | None = None, state: str | None = None) -> DataFrame:
     """Write every stored payload back out under its name, one folder per key."""
     root = resolve(spark, output) if output else fresh_dir(spark, "exported-files")
-    return materialize(spark, writers.export_files(_files(spark, folder), root), "export-report")
+    return materialize(spark, writers.export_files(_files(spark, folder, state), root), "export-report")
 
 
 def payload_base64(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +61,12 @@ def pdf_embed_html(spark: SparkSession, folder: str, collection: str = MANUALS,
     return FO.pdf_embed_html(_files(spark, folder), collection, typed)
 
 
-def render_inspection_pdfs(spark: SparkSession, folder: str) -> DataFrame:
-    return FO.render_inspection_pdfs(_files(spark, folder))
+def render_inspection_pdfs(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return FO.render_inspection_pdfs(_files(spark, folder, state))
 
 
-def render_manual_pdf(spark: SparkSession, folder: str, file_id: int = 1) -> DataFrame:
-    return FO.render_manual_pdf(_files(spark, folder), file_id)
+def render_manual_pdf(spark: SparkSession, folder: str, file_id: int = 1, state: str | None = None) -> DataFrame:
+    return FO.render_manual_pdf(_files(spark, folder, state), file_id)
 
 
 def dedupe_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,12 +131,13 @@ def ingest_uploads(spark: SparkSession, folder: str, state: str | None = None) -
     return added
 
 
-def list_files(spark: SparkSession, folder: str, collection: str = MANUALS) -> DataFrame:
-    return FO.list_files(_files(spark, folder), collection)
+def list_files(spark: SparkSession, folder: str, collection: str = MANUALS, state: str | None = None) -> DataFrame:
+    return FO.list_files(_files(spark, folder, state), collection)
 
 
-def get_file(spark: SparkSession, folder: str, collection: str = MANUALS, file_id: int = 1) -> DataFrame:
-    return FO.get_file(_files(spark, folder), collection, file_id)
+def get_file(spark: SparkSession, folder: str, collection: str = MANUALS, file_id: int = 1,
+             state: str | None = None) -> DataFrame:
+    return FO.get_file(_files(spark, folder, state), collection, file_id)
 
 
 def valid_payloads(spark: SparkSession, folder: str, allow_empty: bool | None = None) -> DataFrame:
@@ -191,6 +193,16 @@ def _rewrite_workbook(table):
                                       ("file_data", pa.binary())]))
 
 
+def replace_stored(tables: StoredTables, updates: DataFrame) -> DataFrame:
+    """Put new payloads (collection, id, file_data) into the stored files; returns all files.
+
+    They become current with the next commit; updates that give a key twice are written as rejected.
+    """
+    after, rejected = FO.replace_payloads(tables.read("file_store"), updates)
+    tables.write({"rejected_payloads": rejected})
+    return write_files(tables, after)
+
+
 def replace_payloads(spark: SparkSession, folder: str, updates: DataFrame | None = None,
                      state: str | None = None) -> DataFrame:
     """Replace payloads by ``updates`` (collection, id, file_data); returns all files.
@@ -199,12 +211,9 @@ def replace_payloads(spark: SparkSession, folder: str, updates: DataFrame | None
     its first sheet only. Updates are written once before they are compared.
     """
     tables = StoredTables(spark, folder, state)
-    files = tables.read("file_store")
     if updates is None:
-        updates = materialize(spark, normalized_workbooks(files), "fresh-workbooks")
-    after, rejected = FO.replace_payloads(files, updates)
-    tables.write({"rejected_payloads": rejected})
-    out = write_files(tables, after)
+        updates = materialize(spark, normalized_workbooks(tables.read("file_store")), "fresh-workbooks")
+    out = replace_stored(tables, updates)
     tables.commit()
     return out
 

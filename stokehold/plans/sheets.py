@@ -16,7 +16,9 @@ from stokehold.operators import exports
 from stokehold.operators import sheets as S
 from stokehold.operators import workbooks as W
 from stokehold.operators.changes import changed_cells
-from stokehold.session import fresh_dir, read_table, ship_package
+from stokehold.operators.files import WORKBOOK_COLLECTIONS
+from stokehold.plans.collections import export_files, ingest_uploads, replace_stored
+from stokehold.session import fresh_dir, read_table, resolve, ship_package
 from stokehold.sources import documents, writers
 from stokehold.sources.state import StoredTables
 from stokehold.sources.store import materialize, write_version
@@ -93,7 +95,7 @@ def _encode_sheet(table: pa.Table, root: str | None) -> pa.Table:
     rows = [r for r, keep in zip(d["cells"], d["present"]) if keep]
     data = writers.workbook_bytes(names, rows)
     if root is not None:
-        writers.write_file(root, f"{file_id}/{writers.folder_name(file_name)}", data)
+        writers.write_file(root, f"{file_id}/{file_name.rsplit('/', 1)[-1]}", data)
     return pa.table({"file_id": [file_id], "file_name": [file_name], "headers": [names],
                      "rows_written": [len(rows)], "file_data": [data]},
                     schema=pa.schema([("file_id", pa.int64()), ("file_name", pa.string()),
@@ -152,19 +154,63 @@ def write_sheets(spark: SparkSession, folder: str) -> DataFrame:
         F.length("file_data").cast("long").alias("bytes"), F.sha2("file_data", 256).alias("sha256"))
 
 
-def save_sheet_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Save edited sheets as fresh workbooks; the new bytes replace the old."""
-    headers, rows = _sheets(spark, folder)
-    root = fresh_dir(spark, "saved-sheets")
-    out = materialize(spark, write_edited_sheets(headers, rows, read_table(spark, folder, "sheet_edits"),
-                                                 root), "saved-sheets")
-    write_version(out.select("file_id", "file_name", "file_data"), f"{root}/payloads")
-    return out.select("file_id", "file_name", "headers", "rows_written")
-
+def save_sheet_edits(spark: SparkSession, folder: str, state: str | None = None, output: str | None = None) -> DataFrame:
+    """Save edited sheets as fresh workbooks, which replace the stored files of the same collection and id.
 
-def export_typed_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    The workbooks are also written to the ``output`` folder.
+    """
+    headers, rows = _sheets(spark, folder)
+    root = resolve(spark, output) if output else fresh_dir(spark, "saved-sheets")
+    saved = materialize(spark, write_edited_sheets(headers, rows, read_table(spark, folder, "sheet_edits"), root),
+                        "saved-sheets")
+    tables = StoredTables(spark, folder, state)
+    replace_stored(tables, saved.join(headers.select("file_id", "collection"), "file_id")
+                   .select("collection", F.col("file_id").alias("id"), "file_data"))
+    tables.commit()
+    return saved.select("file_id", "file_name", "headers", "rows_written")
+
+
+def update_stored_workbooks(spark: SparkSession, folder: str, state: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Store new uploads, save edits into the stored workbooks, and read back what all of them then hold.
+
+    An edit names a stored file by the id and collection that ``sheet_headers``
+    has for it; edits of other files and of unreadable ones do nothing. All
+    files are exported to ``output`` as they are now stored, and workbooks that
+    cannot be read are written as a table with the reason. Returns one row for
+    each sheet row that holds a value.
+    """
+    state = state or fresh_dir(spark, "workbook-state")
+    ingest_uploads(spark, folder, state)
+    tables = StoredTables(spark, folder, state)
+    edits = read_table(spark, folder, "sheet_edits")
+    edited = (read_table(spark, folder, "sheet_headers").where(F.col("collection").isin(*WORKBOOK_COLLECTIONS))
+              .join(edits, "file_id", "left_semi").select("collection", F.col("file_id").alias("id")))
+    books = tables.read("file_store").join(edited, ["collection", "id"], "left_semi").where("file_data is not null")
+    heads, body = W.decoded_workbooks(books)
+    # A readable workbook without any cell has no decoded rows, but edits may fill it.
+    heads = (books.select(F.col("id").alias("file_id"), "collection", "file_name")
+             .join(heads.select("file_id", "headers", "error"), "file_id", "left")
+             .withColumn("headers", F.coalesce("headers", F.array().cast("array<string>"))))
+    saved = materialize(spark, write_edited_sheets(heads, body, edits, None), "saved-sheets")
+    stored = replace_stored(tables, saved.withColumnRenamed("file_id", "id").join(edited, "id")
+                            .select("collection", "id", "file_data"))
+    tables.commit()
+    export_files(spark, folder, output, state)
+    decoded = documents.first_sheets(stored.where(F.col("collection").isin(*WORKBOOK_COLLECTIONS) & F.col(
+        "file_data").isNotNull()), ["collection", "id", "file_name"])
+    decoded = materialize(spark, decoded, "stored-sheets")
+    write_version(decoded.where("error is not null").select("collection", "id", "file_name", "error"),
+                  fresh_dir(spark, "unreadable-workbooks") + "/data")
+    return (decoded.where("error is null").select("collection", "id", "file_name", F.col("row_idx").cast("long").alias("row_idx"),
+                                                  S.filled_cells(F.col("cells")).alias("cells"))
+            .where(F.size("cells") > 0))
+
+
+def export_typed_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every good sheet as a typed table below ``output``."""
     headers, rows = _sheets(spark, folder)
-    root = fresh_dir(spark, "typed-sheets")
+    root = resolve(spark, output) if output else fresh_dir(spark, "typed-sheets")
     return materialize(spark, exports.export_typed_sheets(headers, rows, root), "typed-sheets-report")
 
 
@@ -186,12 +232,12 @@ def workbook_page(files: DataFrame, collection: str, ensure_date: bool) -> DataF
                     F.when(F.col("status") == "ok", F.coalesce("data_rows", F.lit(0).cast("long"))).alias("data_rows")))
 
 
-def view_inventory_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return workbook_page(read_table(spark, folder, "file_store"), "inventory", ensure_date=False)
+def view_inventory_workbooks(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return workbook_page(StoredTables(spark, folder, state).read("file_store"), "inventory", ensure_date=False)
 
 
-def view_checklists(spark: SparkSession, folder: str) -> DataFrame:
-    return workbook_page(read_table(spark, folder, "file_store"), "inspection_notes", ensure_date=True)
+def view_checklists(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    return workbook_page(StoredTables(spark, folder, state).read("file_store"), "inspection_notes", ensure_date=True)
 
 
 def inventory_stock_report(spark: SparkSession, folder: str, item: str = "품목", quantity: str = "수량",

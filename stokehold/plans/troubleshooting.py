@@ -359,6 +359,24 @@ def update_table_rows(spark: SparkSession, folder: str, state: str | None = None
     return rows
 
 
+def edit_then_load_tables(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Apply the submitted row edits, then add the extracted rows that the edited tables still lack.
+
+    Returns all stored rows. Refused edits, tables and rows are written with
+    their reasons. Both steps become current together.
+    """
+    tables = StoredTables(spark, folder, state)
+    catalog, stored, issued = _named_tables(tables)
+    after, rejected = N.update_rows(catalog, stored, read_table(spark, folder, "row_updates"))
+    edited, _ = tables.write({"table_rows": after, "rejected_updates": rejected})
+    plan, inserted = L.load(read_table(spark, folder, "word_grids"), catalog, edited, clear_first=False, issued=issued)
+    added = tables.write({"table_rows": inserted.select(*L.ROW_COLUMNS)}, add=True)[0]
+    tables.write({"table_catalog": plan.catalog_after, "table_counters": _issued_ids(issued, edited, added),
+                  "table_quarantine": L.rejects(plan)})
+    tables.commit()
+    return tables.read("table_rows")
+
+
 def clear_tables(spark: SparkSession, folder: str, names: Sequence[str] | None = None,
                  state: str | None = None) -> DataFrame:
     """Clear the named tables, or every catalog table; returns the rows that stay."""

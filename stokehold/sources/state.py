@@ -33,7 +33,7 @@ class StoredTables:
     def __init__(self, spark: SparkSession, folder: str, location: str | None = None):
         self.spark, self.folder = spark, folder.rstrip("/")
         self.location = resolve(spark, location).rstrip("/") if location else None
-        self.number, self.parts, self.root = 0, {}, None
+        self.number, self.parts, self.root, self.writes = 0, {}, None, 0
         if self.location:
             jvm = spark.sparkContext._jvm
             pattern = jvm.org.apache.hadoop.fs.Path(f"{self.location}/current/*/_SUCCESS")
@@ -68,9 +68,10 @@ class StoredTables:
         if self.root is None:
             self.root = f"{self.location}/data-{uuid.uuid4().hex[:12]}" if self.location else fresh_dir(self.spark, "tables")
         written = []
+        self.writes += 1
         for name, df in tables.items():
             before = self.parts.get(name, [(f"{self.folder}/{name}.parquet", df.schema.json())]) if add else []
-            part = (f"{self.root}/{name}", df.schema.json())
+            part = (f"{self.root}/{self.writes}/{name}", df.schema.json())
             self.parts[name] = [*before, part]
             written.append((df, part))
         write_versions([(df, path, partition_by) for df, (path, _) in written])

@@ -8,7 +8,6 @@ report row per file it wrote, and the report is the job's result.
 
 from __future__ import annotations
 
-import urllib.parse
 from functools import partial
 
 import pyarrow as pa
@@ -27,11 +26,6 @@ def _fs(root: str) -> tuple[pafs.FileSystem, str]:
     return pafs.LocalFileSystem(), root
 
 
-def folder_name(text: str) -> str:
-    """A reversible, path-safe folder name for free text (percent-encoding)."""
-    return urllib.parse.quote(text, safe="") or "%00empty"
-
-
 def _write_bytes(fs: pafs.FileSystem, path: str, data: bytes) -> None:
     fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
     with fs.open_output_stream(path) as out:
