@@ -69,9 +69,10 @@ class StoredTables:
             self.root = f"{self.location}/data-{uuid.uuid4().hex[:12]}" if self.location else fresh_dir(self.spark, "tables")
         written = []
         self.writes += 1
+        again = f"-{self.writes}" if self.writes > 1 else ""  # one job may write a table several times
         for name, df in tables.items():
             before = self.parts.get(name, [(f"{self.folder}/{name}.parquet", df.schema.json())]) if add else []
-            part = (f"{self.root}/{self.writes}/{name}", df.schema.json())
+            part = (f"{self.root}/{name}{again}", df.schema.json())
             self.parts[name] = [*before, part]
             written.append((df, part))
         write_versions([(df, path, partition_by) for df, (path, _) in written])
