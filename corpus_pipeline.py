@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from stokehold.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id
 from stokehold.llm.queries import vocabulary_path
-from stokehold.session import read_table, ship_package
+from stokehold.session import bound_batches, read_table, ship_package
 from stokehold.sources.store import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be named; learned from their labels."""
     ship_package(spark)
+    bound_batches(spark)
     return language_id.keep_identified(docs, docs)
 
 
@@ -39,6 +40,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
+    bound_batches(spark)
     encoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary_path()), vocabulary_path())
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))

@@ -25,6 +25,7 @@ BUCKETS = 1 << 16
 BLOCK = 1 << 19
 SHARPNESS = 6.0
 UNKNOWN = "und"
+FARTHEST = 0.15
 LEAST_STRENGTH = 0.5
 LEAST_TRIGRAMS = 10
 
@@ -32,13 +33,15 @@ LEAST_TRIGRAMS = 10
 class LanguageModel(NamedTuple):
     """Languages, their codewords (1 or -1), bit weights and classifier weights by trigram.
 
-    ``strength`` is the mean size of the weights over all trigrams of the training texts.
+    ``known`` marks the trigrams of the training texts; ``strength`` is the mean
+    size of the weights over all of them.
     """
 
     languages: list[str]
     codes: np.ndarray
     trust: np.ndarray
     weights: np.ndarray
+    known: np.ndarray
     strength: float
 
 
@@ -92,7 +95,8 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
         counts[r.language] = counts.get(r.language, 0) + np.array(r.counts)
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((0, BITS)), np.ones(BITS), np.zeros((BUCKETS, BITS), np.float32), 0.0)
+        return LanguageModel([], np.zeros((0, BITS)), np.ones(BITS), np.zeros((BUCKETS, BITS), np.float32),
+                             np.zeros(BUCKETS, bool), 0.0)
     shares = np.array([(counts[x] + 0.5) / (counts[x].sum() + 0.5 * BUCKETS) for x in languages])
     codes = codewords(len(languages))
     ones, zeros = (codes > 0).T.astype(float), (codes < 0).T.astype(float)
@@ -103,12 +107,12 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", key:
     trust = np.where(split, np.min(np.abs(shares @ weights.T), axis=0), 0)
     trust = trust / trust.sum() if trust.sum() else np.full(BITS, 1 / BITS)
     every = sum(counts.values())
-    return LanguageModel(languages, codes, trust, weights.T.astype(np.float32), float(every @ np.abs(weights).mean(axis=0) / max(every.sum(), 1)))
+    strength = float(every @ np.abs(weights).mean(axis=0) / max(every.sum(), 1))
+    return LanguageModel(languages, codes, trust, weights.T.astype(np.float32), every > 0, strength)
 
 
-def bit_margins(model: LanguageModel, texts: Texts) -> np.ndarray:
+def bit_margins(model: LanguageModel, texts: Texts, codes: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The mean weight of each text's trigrams for every bit."""
-    codes, row = trigrams(texts)
     sums = np.zeros((texts.rows, BITS))
     for at in range(0, len(codes), BLOCK):
         rows = row[at:at + BLOCK]
@@ -117,58 +121,78 @@ def bit_margins(model: LanguageModel, texts: Texts) -> np.ndarray:
     return sums / np.maximum(np.bincount(row, minlength=texts.rows), 1)[:, None]
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for each whole text.
+def codeword_losses(model: LanguageModel, margins: np.ndarray) -> np.ndarray:
+    """How far each text's bits lie from every codeword: 0 is near, ln 2 is what no evidence gives."""
+    return np.log1p(np.exp(-SHARPNESS * margins[:, None, :] * model.codes)) @ model.trust
+
+
+def in_no_language(model: LanguageModel, margins: np.ndarray, codes: np.ndarray, row: np.ndarray,
+                   farthest: float, least_strength: float) -> np.ndarray:
+    """Which texts are far from every codeword and don't mix known languages either.
+
+    A mixture lies between codewords, but its trigrams weigh about as much as
+    those of the training texts. Trigrams that no training text holds are no
+    evidence: their weights only tell how much text each language had.
+    """
+    count = np.bincount(row, minlength=len(margins))
+    new = np.bincount(row, ~model.known[codes], len(margins)) / np.maximum(count, 1)
+    if not model.known.all():
+        margins = margins - new[:, None] * model.weights[np.argmin(model.known)]
+    size = np.where(model.known, np.abs(model.weights).mean(axis=1), 0)
+    weak = np.bincount(row, size[codes], len(margins)) < least_strength * model.strength * count
+    return (count >= LEAST_TRIGRAMS) & weak & (codeword_losses(model, margins).min(axis=1) > farthest)
+
+
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "",
+             farthest: float = FARTHEST, least_strength: float = LEAST_STRENGTH) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (0 to 1), ``ambiguous`` and ``foreign`` for each whole text.
 
     A null text, or one without any letter, is ``und`` with score 0, as is
     every text if the model knows no language. Texts of equal distance to two
     codewords get the first language in order and are marked ambiguous.
-    Existing columns of the added names are replaced.
+    Foreign texts are in none of the languages: they are further than
+    ``farthest`` from every codeword, and their trigrams weigh less than
+    ``least_strength`` times what those of the training texts do. Texts of fewer
+    than ten trigrams are never called foreign. The added names begin with
+    ``prefix``; existing columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    language, score, ambiguous, foreign = (prefix + c for c in ("lang_pred", "score", "ambiguous", "foreign"))
 
     def compute(texts: Texts) -> list[pa.Array]:
         known = shared.value
         if not known.languages:
-            return [pa.array([UNKNOWN] * texts.rows), pa.array(np.zeros(texts.rows)), pa.array([True] * texts.rows)]
-        margins = bit_margins(known, texts)
-        losses = np.log1p(np.exp(-SHARPNESS * margins[:, None, :] * known.codes)) @ known.trust
+            return [pa.array([UNKNOWN] * texts.rows), pa.array(np.zeros(texts.rows)), pa.array([True] * texts.rows),
+                    pa.array([False] * texts.rows)]
+        codes, row = trigrams(texts)
+        margins = bit_margins(known, texts, codes, row)
+        losses = codeword_losses(known, margins)
         near = np.exp(2 * (losses.min(axis=1, keepdims=True) - losses))
-        score = near.max(axis=1) / near.sum(axis=1)
-        best = losses.argmin(axis=1)
-        return [pa.array(np.array(known.languages, object)[best]), pa.array(score), pa.array(score < 0.6)]
+        sure = near.max(axis=1) / near.sum(axis=1)
+        return [pa.array(np.array(known.languages, object)[losses.argmin(axis=1)]), pa.array(sure), pa.array(sure < 0.6),
+                pa.array(in_no_language(known, margins, codes, row, farthest, least_strength))]
 
-    found = add_columns(docs, text, "lang_pred string, score double, ambiguous boolean", compute)
+    found = add_columns(docs, text, f"`{language}` string, `{score}` double, `{ambiguous}` boolean, `{foreign}` boolean", compute)
     letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    own = lambda name: F.col(f"`{name}`")
     return found.withColumns({
-        "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNKNOWN),
-        "score": F.when(letters, F.col("score")).otherwise(0.0),
-        "ambiguous": F.when(letters, F.col("ambiguous")).otherwise(True)})
+        language: F.when(letters, own(language)).otherwise(UNKNOWN),
+        score: F.when(letters, own(score)).otherwise(0.0),
+        ambiguous: F.when(letters, own(ambiguous)).otherwise(True)})
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, text: str = "text",
-                    least_strength: float = LEAST_STRENGTH) -> DataFrame:
-    """The documents that are in the labelled languages, with their columns as they came.
-
-    Texts without a letter go, null ones included, and so do texts about which
-    the classifiers have little to say, such as random letters or another
-    script: their trigrams weigh less than ``least_strength`` times what those of
-    the training texts do. Texts that mix known languages stay, although they
-    lie between the codewords, and so do texts of fewer than ten trigrams.
+                    farthest: float = FARTHEST, least_strength: float = LEAST_STRENGTH) -> DataFrame:
+    """The documents that :func:`identify` finds in the labelled languages, with their columns as they came.
+
+    Texts without a letter go, null ones included, and so do foreign texts, such
+    as random letters or another script. Texts that mix known languages stay.
     Without labels there is nothing to compare, and all texts with letters stay.
     """
-    docs = docs.where(F.col(text).rlike(r"\p{L}"))
     model = train(labelled)
     if not model.languages:
-        return docs
-    weights = docs.sparkSession.sparkContext.broadcast(np.abs(model.weights).mean(axis=1))
-    least = least_strength * model.strength
-    mark = max(docs.columns, key=len) + "_unknown"  # longer than any name, so no column has it
-
-    def compute(texts: Texts) -> list[pa.Array]:
-        codes, row = trigrams(texts)
-        count = np.bincount(row, minlength=texts.rows)
-        said = np.bincount(row, weights.value[codes], texts.rows)
-        return [pa.array((count >= LEAST_TRIGRAMS) & (said < least * count))]
-
-    return add_columns(docs, text, f"`{mark}` boolean", compute).where(~F.col(f"`{mark}`")).drop(mark)
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    prefix = max(docs.columns, key=len) + "_"  # longer than any name, so no column begins with it
+    found = identify(docs, model, text, prefix, farthest, least_strength)
+    kept = found.where((F.col(f"`{prefix}lang_pred`") != UNKNOWN) & ~F.col(f"`{prefix}foreign`"))
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -67,6 +67,18 @@ def test_language_stage_drops_far_texts_and_changes_no_column(spark, folder):
     assert language_id.keep_identified(docs, docs.limit(0)).count() == len(rows) - 3
 
 
+def test_language_stage_keeps_what_lies_near_a_codeword(spark):
+    rows = _rows()
+    quoting = rows[1][1] + " Привет, насос и котёл проверены сегодня" * 9  # German, with a long quotation
+    mixed = rows[0][1] + " " + rows[1][1]
+    junk = "qzx wvkj xqpz jjvw kxqz " * 9
+    docs = spark.createDataFrame([*rows, (50, quoting, *rows[1][2:]), (51, mixed, *rows[1][2:]), (52, junk, *rows[1][2:])], SCHEMA)
+    labelled = docs.where("doc_id < 50")
+    found = {r["doc_id"]: r for r in language_id.identify(docs, language_id.train(labelled)).collect()}
+    assert found[50]["lang_pred"] == "de" and [found[i]["foreign"] for i in (50, 51, 52)] == [False, False, True]
+    assert {r["doc_id"] for r in language_id.keep_identified(docs, labelled).collect()} == {r[0] for r in rows} | {50, 51}
+
+
 def test_each_stage_keeps_one_of_each_and_clean_documents(spark, folder):
     rows = _rows()
     near = (50, rows[0][1] + " extra", *rows[0][2:])
