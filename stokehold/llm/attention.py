@@ -47,17 +47,21 @@ def windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarra
     return before, np.clip(at, 0, max(len(ids) - 1, 0)), scored
 
 
+def bound(z: np.ndarray) -> np.ndarray:
+    """Keep outputs within the limit, in place; two passes are far quicker than ``np.clip``."""
+    return np.maximum(np.minimum(z, np.float32(LIMIT), out=z), np.float32(-LIMIT), out=z)
+
+
 def softmax(z: np.ndarray) -> np.ndarray:
     """Probabilities along the last axis; overwrites its argument."""
-    np.clip(z, -LIMIT, LIMIT, out=z)
-    np.exp(z, out=z)
+    np.exp(bound(z), out=z)
     z /= z.sum(-1, keepdims=True)
     return z
 
 
 def log_chosen(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The log probability of one place in each row of a softmax; overwrites ``z``."""
-    np.clip(z, -LIMIT, LIMIT, out=z)
+    bound(z)
     own = z[np.arange(len(z)), chosen]
     return own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], np.float32))
 
@@ -107,8 +111,7 @@ class Attention:
         x = p["embed"][before] + p["place"]
         q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
         a = (q / np.float32(np.sqrt(WIDTH))) @ k.transpose(0, 2, 1)
-        np.clip(a, -LIMIT, LIMIT, out=a)
-        np.exp(a, out=a)
+        np.exp(bound(a), out=a)
         a *= self.seen
         a /= (a @ np.ones(a.shape[-1], np.float32))[..., None]
         return x + a @ v, x, q, k, v, a
@@ -148,9 +151,9 @@ class Attention:
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh
         dx = dh + dq @ p["query"].T + dk @ p["key"].T + dv @ p["value"].T
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        met, inverse = np.unique(before, return_inverse=True)
-        embed = np.zeros((len(met), WIDTH), np.float32)
-        np.add.at(embed, inverse.ravel(), flat(dx))
+        order = np.argsort(before, axis=None, kind="stable")
+        met, first = np.unique(before.ravel()[order], return_index=True)
+        embed = np.add.reduceat(flat(dx)[order], first, axis=0)
         every = slice(None)
         yield from inner
         yield from [("embed", met, embed), ("place", every, dx.sum(0)), ("query", every, flat(x).T @ flat(dq)),
@@ -158,21 +161,13 @@ class Attention:
                     ("out", every, own.T @ dz), ("bias", every, dz.sum(0))]
 
     def fit(self, ids: np.ndarray, offsets: np.ndarray, steps: int, rate: float = 0.01, batch: int = 64) -> Attention:
-        """Train with Adam on random windows of the sequences; a step moves only what its windows concern."""
+        """Train on random windows of the sequences, with steps that get smaller."""
         before, at, scored = windows(ids, offsets, 0)
-        if not len(before):
-            return self
-        rng = np.random.default_rng(1)
-        mean = {k: np.zeros_like(x) for k, x in self.parts.items()}
-        square = {k: np.zeros_like(x) for k, x in self.parts.items()}
-        for step in range(1, steps + 1):
-            use = rng.integers(0, len(before), batch)
-            pace = np.float32(rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
-            for name, rows, g in list(self.gradients(before[use], ids[at[use]], scored[use])):
-                m = mean[name][rows] * np.float32(0.9) + np.float32(0.1) * g
-                v = square[name][rows] * np.float32(0.99) + np.float32(0.01) * g * g
-                mean[name][rows], square[name][rows] = m, v
-                self.parts[name][rows] -= pace * m / (np.sqrt(v) + np.float32(1e-7))
+        if len(before):
+            rng, descent = np.random.default_rng(1), Descent(self)
+            for step in range(1, steps + 1):
+                use = rng.integers(0, len(before), batch)
+                descent.step(before[use], ids[at[use]], scored[use], rate * (1 - step / (steps + 1)))
         return self
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, batch: int = 48, turn: int = 256) -> np.ndarray:
@@ -199,3 +194,30 @@ class Attention:
                 z += p["inner_bias"][group]
                 out[places[rows]] += log_chosen(z, chosen)
         return out
+
+
+class Descent:
+    """Training of a model by Adam; a step moves only what its windows concern."""
+
+    def __init__(self, model: Attention):
+        self.model, self.steps = model, 0
+        self.mean = {k: np.zeros_like(x) for k, x in model.parts.items()}
+        self.square = {k: np.zeros_like(x) for k, x in model.parts.items()}
+
+    def step(self, before: np.ndarray, target: np.ndarray, scored: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        pace = np.float32(rate * np.sqrt(1 - 0.99 ** self.steps) / (1 - 0.9 ** self.steps))
+        for name, rows, g in list(self.model.gradients(before, target, scored)):
+            m = self.mean[name][rows] * np.float32(0.9) + np.float32(0.1) * g
+            v = self.square[name][rows] * np.float32(0.99) + np.float32(0.01) * g * g
+            self.mean[name][rows], self.square[name][rows] = m, v
+            self.model.parts[name][rows] -= pace * m / (np.sqrt(v) + np.float32(1e-7))
+
+    def see_all(self, ids: np.ndarray, offsets: np.ndarray, rate: float, batch: int) -> int:
+        """Train once on every window of the sequences, in random order; gives their number."""
+        before, at, scored = windows(ids, offsets, 0)
+        order = np.random.default_rng(self.steps).permutation(len(before))
+        for first in range(0, len(order), batch):
+            use = order[first:first + batch]
+            self.step(before[use], ids[at[use]], scored[use], rate / np.sqrt(1 + self.steps / 1000))
+        return len(order)

@@ -50,9 +50,11 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a string column into runs of rows of about ``limit`` bytes.
 
     A null counts as an empty text. A text longer than the limit gets a slice
-    of its own and stays whole.
+    of its own and stays whole. A column of type large_binary, which must hold
+    no null, is cut in the same way.
     """
-    column = column.fill_null("").cast(pa.large_string())
+    if not pa.types.is_large_binary(column.type):
+        column = column.fill_null("").cast(pa.large_string())
     if not len(column):
         return
     _, bounds, data = column.buffers()

@@ -4,21 +4,26 @@ A causal self-attention model predicts every subword of a text from those
 before it; the product over all of them is the probability of the text. Word
 counts alone give a probability to compare with.
 
-The model learns in two steps. A first one is fitted on a sample of bounded
-size. Then every task goes on from it with its own share of the training
-texts, and the mean of all these models is used, so that more texts teach it
-more. Only the counts of the commonest words are sent to every task. The other
-words of a text meet their counts in a join.
+The model learns from every training text. A starting point is fitted on some of
+them. Then every task goes on from it with all of its own training texts, once
+each, and the mean of these models is used. How often each id occurs, which
+deals the ids to outputs, is counted over all training texts too. Texts are
+encoded once, and their ids kept for training and scoring. Only the counts of
+the commonest words are sent to every task. The other words of a text meet
+their counts in a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stokehold.llm.attention import SCORED, Attention
+from stokehold.llm.attention import Attention, Descent
 from stokehold.llm.bpe import load_codec
 from stokehold.llm.flat import SPACES, Texts, Words, lists, lower_ascii, ragged, text_slices, words
 from stokehold.sources.store import materialize
@@ -26,7 +31,9 @@ from stokehold.sources.store import materialize
 FIRST_TEXTS = 2000
 SAMPLED_IDS = 2048
 FIRST_STEPS = 800
-BATCH = 64  # windows in a training step
+BATCH = 64  # windows in a training step of the starting point
+LATER_BATCH = 256  # and in one of all texts
+LATER_RATE = 0.004
 PARTS = 16  # pieces in which models are added up
 SENT_WORDS = 1 << 18
 END_CODE = 1  # stands for the end of a text among the word hashes
@@ -105,50 +112,66 @@ def _add(left: tuple, right: tuple) -> tuple:
     return left[0] + right[0], left[1] + right[1]
 
 
-def train(docs: DataFrame, texts: int, vocabulary: str, first_texts: int | None = FIRST_TEXTS,
-          share: float = 1 / 32) -> Attention:
-    """A model of the subwords of all texts, by their ``key``.
+def _id_slices(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of rows of stored ids: the first row, the ids of all rows, and where each row begins."""
+    kind = np.min_scalar_type(size)
+    for rows in text_slices(column.cast(pa.large_binary())):
+        yield rows.first, rows.data.view(kind).astype(np.int32), rows.offsets // kind.itemsize
+
+
+def count_ids(encoded: DataFrame, size: int) -> np.ndarray:
+    """How often each of ``size`` ids occurs in all encoded texts."""
+
+    def work(batches):
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for _, ids, _ in _id_slices(batch.column(0), size):
+                counts += np.bincount(ids, minlength=size)
+        met = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["id", "n"])
+
+    found = encoded.select("ids").mapInArrow(work, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[found.column("id").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def train(docs: DataFrame, encoded: DataFrame, texts: int, vocabulary: str,
+          first_texts: int | None = FIRST_TEXTS) -> Attention:
+    """A model of the subwords of all texts, given by ``key`` and ``text`` and as stored ``ids``.
 
-    The first model sees parts of about ``first_texts`` texts (None: of all).
-    Every task then continues with ``share`` of its texts (1: all of them),
-    chosen by another hash of the key, and each of these models counts by the
-    windows it has seen. ``texts`` is the number of ``docs``.
+    The starting point sees parts of about ``first_texts`` texts (None: of all).
+    Every task then continues with all of its texts, and each of these models
+    counts by the windows it has seen. ``texts`` is the number of ``docs``.
     """
     context, size = docs.sparkSession.sparkContext, load_codec(vocabulary).size + 1
     rows = sampled_ids(docs, vocabulary, 1.0 if first_texts is None else min(1.0, first_texts / max(texts, 1)))
     offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
-    sample = context.broadcast((np.concatenate([*rows, np.zeros(0, np.int32)]), offsets))
+    sample = context.broadcast((count_ids(encoded, size), np.concatenate([*rows, np.zeros(0, np.int32)]), offsets))
 
     def begin(_) -> Attention:
-        ids, offsets = sample.value
-        return Attention(np.bincount(ids, minlength=size)).fit(ids, offsets, FIRST_STEPS, batch=BATCH)
+        counts, ids, offsets = sample.value
+        return Attention(counts).fit(ids, offsets, FIRST_STEPS, batch=BATCH)
 
     # In a task numpy keeps to one core, which is quicker for matrices this small than sharing them out.
     model = context.parallelize([0], 1).map(begin).first()
     shared = context.broadcast(model)
 
     def go_on(batches):
-        taken, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        first, own, seen = shared.value.parts, copy(shared.value), 0
+        own.parts = {k: x.copy() for k, x in first.items()}  # the worker may take another task
+        descent = Descent(own)
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                _, ids, parts, offsets = subwords(texts, vocabulary)
-                taken.append(ids.astype(np.int32))
-                sizes.append(np.add.reduceat(parts, offsets[:-1]))
-        sizes = np.concatenate(sizes)
-        seen = int((-(-sizes // SCORED)).sum())
+            for _, ids, offsets in _id_slices(batch.column(0), size):
+                seen += descent.see_all(ids, offsets, LATER_RATE, LATER_BATCH)
         if not seen:
             return
-        own = shared.value
-        before = {k: x.copy() for k, x in own.parts.items()}
-        own.fit(np.concatenate(taken).astype(np.int32), np.concatenate([[0], np.cumsum(sizes)]), -(-seen // BATCH), 0.002, BATCH)
-        moved = np.concatenate([(own.parts[k] - before[k]).ravel() for k in sorted(before)]) * np.float32(seen)
-        own.parts = before  # the worker may take another task
+        moved = np.concatenate([(own.parts[k] - first[k]).ravel() for k in sorted(first)]) * np.float32(seen)
         for part, piece in enumerate(np.array_split(moved, PARTS)):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part]), pa.array([float(seen)]), pa.array([piece.tobytes()])], ["part", "seen", "moved"])
 
-    chosen = docs.where(F.pmod(F.xxhash64("key", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    pieces = dict(chosen.select("text").mapInArrow(go_on, "part long, seen double, moved binary").rdd
+    pieces = dict(encoded.select("ids").mapInArrow(go_on, "part long, seen double, moved binary").rdd
                   .map(lambda r: (r.part, (r.seen, np.frombuffer(r.moved, np.float32)))).reduceByKey(_add, PARTS).collect())
     if pieces:
         step = np.concatenate([pieces[part][1] / np.float32(pieces[part][0]) for part in range(PARTS)])
@@ -173,13 +196,13 @@ def _commonest(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "doc_id", text: str = "text",
-                first_texts: int | None = FIRST_TEXTS, share: float = 1 / 32) -> DataFrame:
+                first_texts: int | None = FIRST_TEXTS) -> DataFrame:
     """The log10 probability of each whole text under the model and under word counts.
 
     ``training`` says which rows are learned from. Tokens are words in lower
     case (A to Z only) and one end for each text; null and empty texts are an
-    end alone. Counts cover all training rows; :func:`train` says which of
-    them the attention model sees. Returns the key, ``held_out``,
+    end alone. Counts and the attention model cover all training rows;
+    ``first_texts`` bounds only the starting point of :func:`train`. Returns the key, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` and ``score``. Without training rows no token is known.
     """
@@ -190,12 +213,11 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "
     counts = count_words(rows.where("training"))
     tokens, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(
         F.sum(F.when(F.col("code") == END_CODE, F.col("n"))), F.lit(0))).first()
-    model = train(rows.where("training"), ends, vocabulary, first_texts, share)
-    shared = spark.sparkContext.broadcast((model, *_commonest(counts)))
-    divisor = tokens + 0.1 * (distinct + 1)
+    common = spark.sparkContext.broadcast(_commonest(counts))
+    divisor, size = tokens + 0.1 * (distinct + 1), load_codec(vocabulary).size + 1
 
-    def work(batches):
-        model, code, seen = shared.value
+    def encode(batches):
+        code, seen = common.value
         code, seen = np.append(code, np.iinfo(np.int64).max), np.append(seen, 0)
         for batch in batches:
             for texts in text_slices(batch.column("text")):
@@ -206,21 +228,35 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "
                 at = np.minimum(np.searchsorted(code, own), len(code) - 1)
                 sent = (code[at] == own) & (seen[at] > 0)
                 base = np.log10((seen[at][sent] + 0.1) / divisor)
-                borders = np.append(np.cumsum(parts) - parts, len(ids))[offsets]
-                score = np.add.reduceat(model.log_probabilities(ids, borders), borders[:-1]) / np.log(10)
+                stored = ids.astype(np.min_scalar_type(size))
+                borders = np.append(np.cumsum(parts) - parts, len(ids))[offsets] * stored.itemsize
                 part = batch.slice(texts.first, texts.rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("key"), part.column("training"), pa.array(sizes),
                      pa.array(np.bincount(row[sent], minlength=texts.rows).astype(np.int64)),
-                     pa.array(np.bincount(row[sent], base, texts.rows)), pa.array(score),
-                     lists(own[~sent], np.bincount(row[~sent], minlength=texts.rows))],
-                    ["key", "training", "n_tokens", "n_known", "base_score", "score", "others"])
+                     pa.array(np.bincount(row[sent], base, texts.rows)),
+                     lists(own[~sent], np.bincount(row[~sent], minlength=texts.rows)),
+                     pa.Array.from_buffers(pa.binary(), texts.rows, [
+                         None, pa.py_buffer(borders.astype(np.int32)), pa.py_buffer(stored)])],
+                    ["key", "training", "n_tokens", "n_known", "base_score", "others", "ids"])
+
+    encoded = rows.mapInArrow(encode, f"key {kind}, training boolean, n_tokens long, n_known long, "
+                                      "base_score double, others array<long>, ids binary")
+    encoded = materialize(spark, encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    shared = spark.sparkContext.broadcast(
+        train(rows.where("training"), encoded.where("training"), ends, vocabulary, first_texts))
+
+    def score(batches):
+        for batch in batches:
+            for first, ids, offsets in _id_slices(batch.column("ids"), size):
+                found = np.add.reduceat(shared.value.log_probabilities(ids, offsets), offsets[:-1]) / np.log(10)
+                rest = batch.slice(first, len(found)).drop_columns(["ids"])
+                yield rest.append_column("score", pa.array(found))
 
-    scored = rows.mapInArrow(work, f"key {kind}, training boolean, n_tokens long, n_known long, "
-                                   "base_score double, score double, others array<long>")
-    scored = materialize(spark, scored.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scored = encoded.drop("others").mapInArrow(score, f"key {kind}, training boolean, n_tokens long, n_known long, "
+                                                      "base_score double, row long, score double")
     seen = F.coalesce("n", F.lit(0))
-    others = (scored.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
+    others = (encoded.select("row", F.explode("others").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
               .join(counts.select("code", "n"), "code", "left").groupBy("row").agg(
                   F.sum(F.when(seen > 0, F.col("times"))).alias("more_known"),
                   F.sum(F.col("times") * F.log10((seen + 0.1) / F.lit(float(divisor)))).alias("more_base")))

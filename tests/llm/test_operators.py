@@ -280,6 +280,31 @@ def test_training_sample_takes_copies_one_by_one_and_parts_of_long_texts(spark):
     assert [len(x) for x in lm_scoring.sampled_ids(long, VOCABULARY, 1.0)] == [lm_scoring.SAMPLED_IDS]
 
 
+def test_model_learns_from_every_training_text(spark):
+    import numpy as np
+
+    from stokehold.llm.attention import Attention
+    own = np.arange(1000, 1060)  # each text repeats an id of its own
+    rows = [(int(i), "text", np.full(30, i, np.uint16).tobytes()) for i in own]
+    encoded = spark.createDataFrame(rows, "key long, text string, ids binary").repartition(3)
+    size = bpe.load_codec(VOCABULARY).size + 1
+    assert lm_scoring.count_ids(encoded, size)[own].tolist() == [30] * len(own)
+    model = lm_scoring.train(encoded, encoded, len(rows), VOCABULARY, first_texts=1)
+    moved = np.abs(model.parts["embed"] - Attention(np.zeros(size)).parts["embed"]).max(axis=1) > 0
+    assert moved[own].all() and not moved[2000:].any()
+
+
+def test_training_on_all_windows_meets_every_place_once(monkeypatch):
+    import numpy as np
+
+    from stokehold.llm.attention import Attention, Descent
+    met = []
+    monkeypatch.setattr(Descent, "step", lambda self, before, target, scored, rate: met.extend(target[scored].tolist()))
+    ids, offsets = np.arange(1, 1001), np.array([0, 1, 90, 90, 1000])
+    Descent(Attention(np.ones(1001))).see_all(ids, offsets, 0.01, batch=7)
+    assert sorted(met) == ids.tolist()
+
+
 def test_page_text_leaves_out_menus_and_adverts(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(rng.choice(["water", "pump", "valve", "noise."]) for _ in range(n))
