@@ -39,10 +39,15 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text.
+
+    The ids are written before they are decoded. In one go every task would
+    hold two Python workers, each with its own vocabulary and known words.
+    """
     bound_batches(spark)
-    encoded = bpe.decode_ids(bpe.encode_texts(docs, vocabulary_path()), vocabulary_path())
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
+    encoded = materialize(spark, bpe.encode_texts(docs, vocabulary_path()), "token-ids")
+    decoded = bpe.decode_ids(encoded, vocabulary_path())
+    return decoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 

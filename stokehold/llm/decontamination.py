@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stokehold.llm.flat import (
+    ROW_SLICE_BYTES,
     Words,
     bit_table,
     grams,
@@ -82,7 +83,7 @@ def _anchors(df: DataFrame, key: str, text: str, span: int, gram: int,
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), ROW_SLICE_BYTES):
                 found = words(texts._replace(data=lower_ascii(texts.data)), BREAKS)
                 counts = np.bincount(found.row, minlength=texts.rows)
                 first = np.cumsum(counts) - counts

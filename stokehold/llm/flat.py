@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
+# For results that don't depend on the slices: these take no longer, and a Python worker keeps less memory.
+ROW_SLICE_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
@@ -169,7 +171,7 @@ def add_columns(df: DataFrame, source: str, added: str,
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(at)):
+            for texts in text_slices(batch.column(at), ROW_SLICE_BYTES):
                 rows = batch.slice(texts.first, texts.rows)
                 yield pa.RecordBatch.from_arrays([*(rows.column(i) for i in keep), *compute(texts)], names)
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from stokehold.llm.components import connected_components
 from stokehold.llm.flat import (
+    ROW_SLICE_BYTES,
     SPACES,
     Texts,
     bit_table,
@@ -70,7 +71,7 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches):
         totals = np.zeros(1 << COUNTER_BITS, np.int64)
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), ROW_SLICE_BYTES):
                 codes = np.concatenate([*shingle_sets(texts), np.zeros(0, np.uint64)])
                 totals += np.bincount((codes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(totals))
         parts = len(totals) // PART
@@ -117,7 +118,7 @@ def _index(docs: DataFrame, key: str, text: str, classes, percent: int) -> DataF
 
     def work(batches):
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), ROW_SLICE_BYTES):
                 sizes, digests, rare, codes, marks = [], [], [], [], []
                 for own in shingle_sets(texts):
                     order = classes.value[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
@@ -150,7 +151,7 @@ def _whole_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> Data
     def work(batches):
         for batch in batches:
             batch = batch.filter(pa.array(in_table(table, batch.column(2).to_numpy())))
-            for texts in text_slices(batch.column(1)):
+            for texts in text_slices(batch.column(1), ROW_SLICE_BYTES):
                 sets = list(shingle_sets(texts))
                 marks = [parity_marks(x, max(64, 1 << len(x).bit_length())) for x in sets]
                 yield pa.RecordBatch.from_arrays(

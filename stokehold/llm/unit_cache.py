@@ -56,7 +56,7 @@ class UnitCache(dict):
             before = len(numbers)
             numbers.extend(map(self.__getitem__, units))
             counts.append(len(numbers) - before)
-        numbers, ends, ids = (np.array(x) for x in (numbers, self.ends, self.ids))
+        numbers, ends, ids = (np.asarray(x) for x in (numbers, self.ends, self.ids))  # views, not copies
         starts = ends[numbers] if len(numbers) else np.zeros(0, np.int64)
         sizes = (ends[numbers + 1] - starts) if len(numbers) else starts
         upto = np.concatenate([[0], np.cumsum(sizes)])

@@ -94,6 +94,12 @@ def test_each_stage_keeps_one_of_each_and_clean_documents(spark, folder):
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_no_task_of_a_stage_needs_two_python_workers(spark, folder):
+    docs = spark.createDataFrame(_rows(), SCHEMA)
+    plan = corpus_pipeline.encode(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_the_pipeline_applies_all_stages(spark, folder):
     rows = _rows()
     spark.createDataFrame([*rows, (40, *rows[5][1:])], SCHEMA).write.parquet(f"{folder}/documents.parquet")
