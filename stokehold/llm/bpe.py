@@ -176,10 +176,6 @@ class BytePairCodec:
         """Token ids of all texts in a row, and the number of tokens of each text."""
         return self.known.texts(map(self.units, texts))
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words without spaces, each as it is encoded after a space."""
-        return self.known.texts((word,) for word in words)
-
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts of consecutive runs of token ids; bytes that are no UTF-8 become U+FFFD."""
         sizes = self.sizes[ids]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from stokehold.llm.attention import Attention, Descent
 from stokehold.llm.bpe import load_codec
 from stokehold.llm.flat import SPACES, Texts, Words, lists, lower_ascii, ragged, text_slices, words
+from stokehold.llm.word_merges import load_merges
 from stokehold.sources.store import materialize
 
 FIRST_TEXTS = 2000
@@ -53,9 +54,7 @@ def subwords(texts: Texts, vocabulary: str) -> tuple[Words, np.ndarray, np.ndarr
     """
     lowered, found = _words(texts)
     _, first, inverse = np.unique(found.hash, return_index=True, return_inverse=True)
-    data = lowered.tobytes()
-    ids, sizes = load_codec(vocabulary).encode_words(
-        [data[a:b].decode() for a, b in zip(found.start[first].tolist(), found.end[first].tolist())])
+    ids, sizes = load_merges(vocabulary).encode(lowered, found.start[first], found.end[first])
     ids, sizes = np.append(ids.astype(np.int64) + 1, 0), np.append(sizes, 1).astype(np.int64)
     offsets = np.concatenate([[0], np.cumsum(np.bincount(found.row, minlength=texts.rows) + 1)])
     unit = np.full(offsets[-1], len(first))

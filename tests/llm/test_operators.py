@@ -192,6 +192,26 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert language_id.identify(docs, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_words_encoded_side_by_side_equal_the_library():
+    import numpy as np
+    from tokenizers import Tokenizer
+
+    from stokehold.llm.word_merges import load_merges
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz" * 9 + "éàß'''''1234.,;!-_ 　́Ж中\U0001f600\x1c"
+    words = ["".join(rng.choices(letters, k=rng.randint(1, 14))) for _ in range(3000)]  # made up for this test
+    words += ["it's", "don't!", "'s", "aaaaaaaa", "international", "x" * 50, "中" * 20]
+    data = [w.encode() for w in words]
+    sizes = np.array([len(d) for d in data])
+    ends = np.cumsum(sizes)
+    merges = load_merges(VOCABULARY)
+    ids, counts = merges.encode(np.frombuffer(b"".join(data), np.uint8), ends - sizes, ends)
+    library = Tokenizer.from_file(VOCABULARY)
+    for word, found in zip(words, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert found.tolist() == library.encode(f" {word}", add_special_tokens=False).ids
+    assert not len(merges.encode(np.zeros(0, np.uint8), ends[:0], ends[:0])[1])
+
+
 def test_line_tokens_add_up(docs):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(VOCABULARY)
